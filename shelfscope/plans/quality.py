@@ -20,6 +20,18 @@ def _asc(*columns):
     return [F.asc_nulls_last(c) for c in columns]
 
 
+def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Distinct raw sheet rows per workbook with their number of ``copies``.
+
+    Nulls (and NaN) compare equal. Counts merge by summing, so partial
+    results of several batches combine into the result of their union.
+    """
+    return rows.groupBy("source_file", *SHEET_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("received_at").alias("received_at"),
+    )
+
+
 def sales_quality_report(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Per delivered workbook: rows, loaded rows, rejections and defects.
 
@@ -27,10 +39,11 @@ def sales_quality_report(rows: DataFrame, headers: DataFrame) -> DataFrame:
     multiplicity (one shuffle, combined map-side); every count is then a sum
     over those distinct rows, and repeated_rows is rows minus distinct rows.
     """
-    distinct_rows = rows.groupBy("source_file", *SHEET_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("received_at").alias("received_at"),
-    )
+    return quality_from_distinct_rows(distinct_sheet_rows(rows), headers)
+
+
+def quality_from_distinct_rows(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The quality report from :func:`distinct_sheet_rows` output."""
     good_period = parse_period(F.col("period")).isNotNull()
 
     def rows_where(cond):
@@ -72,10 +85,20 @@ def late_rows_report(typed: DataFrame) -> DataFrame:
     Sales are reduced to (workbook, month) first; the workbook month is then
     a window maximum over that small table.
     """
-    monthly = typed.groupBy("source_file", month_start(F.col("period")).alias("month")).agg(
+    return late_rows_from_monthly(workbook_months(typed))
+
+
+def workbook_months(typed: DataFrame) -> DataFrame:
+    """Rows and exact amount per (workbook, month); merges by summing."""
+    return typed.groupBy("source_file", month_start(F.col("period")).alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("row_count"),
-        F.coalesce(exact_sum(F.col("amount")), F.lit(0)).cast("double").alias("amount"),
+        F.coalesce(exact_sum(F.col("amount")), F.lit(0)).alias("amount_exact"),
     )
+
+
+def late_rows_from_monthly(monthly: DataFrame) -> DataFrame:
+    """The late-rows report from :func:`workbook_months` output."""
+    monthly = monthly.withColumn("amount", F.col("amount_exact").cast("double"))
     w = Window.partitionBy("source_file")
     return (monthly.withColumn("workbook_month", F.max("month").over(w))
             .filter(F.col("month") < F.col("workbook_month"))

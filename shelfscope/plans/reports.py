@@ -200,10 +200,26 @@ def scorecard(clean: DataFrame, keys: list[str],
       margin rows whose key equals the group exactly
 
     The fact table is reduced once to group x period sums; the anchor and the
-    grand total are one-row scalar subqueries over that reduction, and the
-    distinct product count is its own two-stage aggregation.
+    grand total are one-row scalar subqueries, and the distinct product count
+    is its own two-stage aggregation keyed by (group, product).
     """
-    totals = period_totals(clean, keys).withColumn("_month", month_start(F.col("period")))
+    totals = period_totals(clean, keys)
+    products = (group_distinct_count(clean, keys, "product_id")
+                if with_product_count else None)
+    return scorecard_from_totals(totals, keys, products, margin, margin_key, windows)
+
+
+def scorecard_from_totals(totals: DataFrame, keys: list[str],
+                          product_counts: DataFrame | None = None,
+                          margin: DataFrame | None = None, margin_key: str | None = None,
+                          windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """The scorecard from exact group x period sums (see :func:`scorecard`).
+
+    ``totals`` has keys, ``period``, ``amount_exact`` and ``units_exact``;
+    ``product_counts`` has keys and ``product_count``. Streaming jobs keep
+    exactly these two tables as state.
+    """
+    totals = totals.withColumn("_month", month_start(F.col("period")))
     anchor = anchor_scalar(totals, "_month", windows)
     grand = totals.agg(F.bround(F.coalesce(F.sum("amount_exact"), F.lit(0)), 0)
                        .cast("double")).scalar()
@@ -217,13 +233,13 @@ def scorecard(clean: DataFrame, keys: list[str],
     ).withColumn("sales_share", F.try_divide(F.col("total_amount"), grand))
     columns = [*keys, "total_amount", "total_units", "avg_amount", "avg_units",
                "latest_amount"]
+    if product_counts is not None:
+        core = null_safe_join(core, product_counts, keys, "left")
     if margin is not None:
         core = attach_value(core, margin, keys[0], margin_key,
                             points_to_ratio(F.col("margin_actual")), "margin")
         columns.append("margin")
-    if with_product_count:
-        products = group_distinct_count(clean, keys, "product_id")
-        core = null_safe_join(core, products, keys, "left")
+    if product_counts is not None:
         columns.append("product_count")
     columns += ["sales_share", *CHANGE_COLUMNS]
     return core.select(*columns).orderBy(F.desc_nulls_last("total_amount"), *_asc(*keys))
