@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import month_index, month_start
-from shelfscope.functions.numbers import relative_change
+from shelfscope.functions.numbers import exact_sum, relative_change
 
 
 class Windows(NamedTuple):
@@ -41,15 +41,22 @@ DEFAULT_WINDOWS = Windows()
 
 
 def anchor_table(totals: DataFrame, month: str = "month",
-                 windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+                 windows: Windows = DEFAULT_WINDOWS, total_of: str | None = None) -> DataFrame:
     """One row describing the comparison months of ``totals``.
 
     Columns: latest_month, previous_month, year_ago_month, quarter_covered,
     semester_covered, months, and the internal ``latest_index``. The set of
-    distinct months is bounded by the calendar span of the data.
+    distinct months is bounded by the calendar span of the data, so the
+    partial aggregate of every task is small. With ``total_of`` the row also
+    carries ``grand_total``, the exact sum of that column rounded half-even,
+    from the same pass.
     """
     idx = F.array_distinct(F.collect_set(month_index(F.col(month))))
-    base = totals.agg(idx.alias("_months"))
+    extra = []
+    if total_of is not None:
+        extra.append(F.bround(F.coalesce(exact_sum(F.col(total_of)), F.lit(0)), 0)
+                     .cast("double").alias("grand_total"))
+    base = totals.agg(idx.alias("_months"), *extra)
     latest = F.array_max("_months")
 
     def covered(lo: int, hi: int) -> Column:
@@ -69,6 +76,7 @@ def anchor_table(totals: DataFrame, month: str = "month",
         covered(*windows.semester).alias("semester_covered"),
         F.size("_months").cast("long").alias("months"),
         latest.alias("latest_index"),
+        *([F.col("grand_total")] if total_of is not None else []),
     )
 
 
@@ -117,9 +125,9 @@ def variation_columns(value: Column, windows: Windows = DEFAULT_WINDOWS) -> list
 
 
 def anchor_scalar(totals: DataFrame, month: str = "month",
-                  windows: Windows = DEFAULT_WINDOWS) -> Column:
+                  windows: Windows = DEFAULT_WINDOWS, total_of: str | None = None) -> Column:
     """The anchor as a scalar subquery: one struct, computed once per query."""
-    anchor = anchor_table(totals, month, windows)
+    anchor = anchor_table(totals, month, windows, total_of)
     return anchor.select(F.struct(*anchor.columns).alias("anchor")).scalar()
 
 

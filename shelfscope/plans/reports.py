@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
 from shelfscope.functions.dates import month_start
 from shelfscope.functions.formatting import format_percent, format_scaled, format_thousands
-from shelfscope.functions.numbers import exact_sum, points_to_ratio, round_half_even
+from shelfscope.functions.numbers import (
+    MEASURE_DECIMAL,
+    exact_sum,
+    points_to_ratio,
+    round_half_even,
+)
 from shelfscope.operators.aggregates import (
     approx_quantiles,
     describe_periods,
@@ -117,9 +122,18 @@ def brand_statistics(clean: DataFrame) -> DataFrame:
 # --- brand reports ----------------------------------------------------------
 
 def brand_average_sales(clean: DataFrame) -> DataFrame:
-    """Average period sales per brand, ascending by amount."""
-    return (period_average(period_totals(clean, ["brand"]), ["brand"])
-            .orderBy(*_asc("avg_amount", "brand")))
+    """Average period sales per brand, ascending by amount.
+
+    The mean of per-period sums is the total over the number of distinct
+    periods, so one aggregation with a bounded set of periods suffices.
+    """
+    n_periods = F.size(F.collect_set("period"))
+    out = clean.groupBy("brand").agg(
+        F.try_divide(F.coalesce(exact_sum(F.col("amount")), F.lit(0)).cast("double"), n_periods)
+        .alias("avg_amount"),
+        F.try_divide(F.coalesce(exact_sum(F.col("units")), F.lit(0)).cast("double"), n_periods)
+        .alias("avg_units"))
+    return out.orderBy(*_asc("avg_amount", "brand"))
 
 
 def brand_totals(clean: DataFrame) -> DataFrame:
@@ -177,11 +191,16 @@ def variation_anchor(clean: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Da
 
 def group_variations(clean: DataFrame, keys: list[str],
                      windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Latest-month sales and four relative changes per group."""
-    totals = period_totals(clean, keys, by_month=True)
-    anchor = anchor_scalar(totals, "month", windows)
-    out = (with_offsets(totals, "month", anchor).groupBy(*keys)
-           .agg(*variation_columns(F.col("amount_exact"), windows)))
+    """Latest-month sales and four relative changes per group.
+
+    One aggregation over clean rows: every measure is a conditional sum by
+    months-before-anchor, and the months present in a baseline window are a
+    set of at most six offsets. The anchor is a one-row scalar subquery.
+    """
+    rows = clean.withColumn("_month", month_start(F.col("period")))
+    anchor = anchor_scalar(rows, "_month", windows)
+    out = (with_offsets(rows, "_month", anchor).groupBy(*keys)
+           .agg(*variation_columns(F.col("amount").cast(MEASURE_DECIMAL), windows)))
     return out.select(*keys, *VARIATION_COLUMNS).orderBy(*_asc(*keys))
 
 
@@ -192,21 +211,49 @@ def scorecard(clean: DataFrame, keys: list[str],
     """Totals, period averages, latest month, growth, share and margin per group.
 
     * total_amount: sum of amount rounded half-even; total_units: sum of units
-    * avg_amount, avg_units: mean of the group's per-period sums
+    * avg_amount, avg_units: mean of the group's per-period sums, i.e. its
+      total over its number of distinct period dates
     * latest_amount and the four changes, against the global anchor month
     * product_count: distinct non-null product codes over all time
     * sales_share: total_amount over the rounded grand total (null if 0)
     * margin: margin_actual / 100 rounded half-even to 3 decimals, from the
       margin rows whose key equals the group exactly
 
-    The fact table is reduced once to group x period sums; the anchor and the
-    grand total are one-row scalar subqueries, and the distinct product count
-    is its own two-stage aggregation keyed by (group, product).
+    The whole card is one aggregation over clean rows: sums are additive,
+    the distinct periods and window months are bounded sets, and the distinct
+    product count is rewritten by Spark into a two-stage aggregation keyed by
+    (group, product). The anchor month, window coverage and grand total come
+    from one scalar subquery over the same rows.
     """
-    totals = period_totals(clean, keys)
-    products = (group_distinct_count(clean, keys, "product_id")
-                if with_product_count else None)
-    return scorecard_from_totals(totals, keys, products, margin, margin_key, windows)
+    rows = clean.withColumn("_month", month_start(F.col("period")))
+    anchor = anchor_scalar(rows, "_month", windows, total_of="amount")
+    amount = F.col("amount").cast(MEASURE_DECIMAL)
+    n_periods = F.size(F.collect_set("period"))
+    aggs = [
+        F.bround(F.coalesce(exact_sum(F.col("amount")), F.lit(0)), 0).cast("double")
+        .alias("total_amount"),
+        F.coalesce(exact_sum(F.col("units")), F.lit(0)).cast("double").alias("total_units"),
+        F.try_divide(F.coalesce(exact_sum(F.col("amount")), F.lit(0)).cast("double"), n_periods)
+        .alias("avg_amount"),
+        F.try_divide(F.coalesce(exact_sum(F.col("units")), F.lit(0)).cast("double"), n_periods)
+        .alias("avg_units"),
+        *variation_columns(amount, windows),
+    ]
+    if with_product_count:
+        aggs.append(F.count_distinct(F.col("product_id")).cast("long").alias("product_count"))
+    core = (with_offsets(rows, "_month", anchor).groupBy(*keys).agg(*aggs)
+            .withColumn("sales_share", F.try_divide(F.col("total_amount"),
+                                                    anchor["grand_total"])))
+    columns = [*keys, "total_amount", "total_units", "avg_amount", "avg_units",
+               "latest_amount"]
+    if margin is not None:
+        core = attach_value(core, margin, keys[0], margin_key,
+                            points_to_ratio(F.col("margin_actual")), "margin")
+        columns.append("margin")
+    if with_product_count:
+        columns.append("product_count")
+    columns += ["sales_share", *CHANGE_COLUMNS]
+    return core.select(*columns).orderBy(F.desc_nulls_last("total_amount"), *_asc(*keys))
 
 
 def scorecard_from_totals(totals: DataFrame, keys: list[str],

@@ -72,12 +72,14 @@ def ingest_new_workbooks(spark: SparkSession, rows: DataFrame, headers: DataFram
 
 
 def _committed_part(spark: SparkSession, table: str, part: str) -> DataFrame | None:
-    runs = _commits(spark, table).select("run_id").distinct()
-    try:
-        data = spark.read.parquet(f"{table.rstrip('/')}/{part}")
-    except AnalysisException:
+    """Rows written by committed runs only; folders of runs that never
+    committed are not even listed. The run list is one id per run."""
+    table = table.rstrip("/")
+    runs = sorted(r[0] for r in _commits(spark, table).select("run_id").distinct().collect())
+    if not runs:
         return None
-    return data.join(runs.withColumnRenamed("run_id", "run"), "run", "left_semi")
+    return (spark.read.option("basePath", f"{table}/{part}")
+            .parquet(*[f"{table}/{part}/run={r}" for r in runs]))
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

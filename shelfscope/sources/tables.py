@@ -10,9 +10,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file is split by row group, so one large single-group file is
+    read by one task, and every per-row step before the first shuffle
+    (period parsing, typing, cleaning, map-side aggregation) would run in that
+    task. A delivery of many files or row groups already has enough splits
+    and is left as it is. Planning the scan to count its splits runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sales_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales sheet rows as decoded from the workbooks, one row per sheet row."""
-    return read_table(spark, folder, "sellout_rows")
+    return spread(read_table(spark, folder, "sellout_rows"))
 
 
 def workbook_headers(spark: SparkSession, folder: str) -> DataFrame:
