@@ -1,6 +1,6 @@
 """Column expressions: dates, exact numbers, codes and display formats."""
 
-from shelfscope.functions.dates import month_index, month_start, parse_period
+from shelfscope.functions.dates import month_index, month_offset, month_start, parse_period
 from shelfscope.functions.numbers import (
     exact_sum,
     nan_to_null,
@@ -18,6 +18,7 @@ from shelfscope.functions.formatting import (
 
 __all__ = [
     "month_index",
+    "month_offset",
     "month_start",
     "parse_period",
     "exact_sum",

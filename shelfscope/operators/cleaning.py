@@ -38,6 +38,13 @@ def select_typed(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 
 
+def project_columns(df: DataFrame, keep: Iterable[str] | None = None,
+                    drop: Iterable[str] = ()) -> DataFrame:
+    """Keep ``keep`` in that order (all columns when None), then drop ``drop``."""
+    out = df.select(*keep) if keep is not None else df
+    return out.drop(*drop)
+
+
 def exclude_values(df: DataFrame, excluded: Mapping[str, Iterable]) -> DataFrame:
     """Drop rows whose column equals one of the listed values exactly.
 

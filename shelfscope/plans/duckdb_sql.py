@@ -341,6 +341,21 @@ SELECT g.brand, g.month, coalesce(m.amount, 0) AS amount, coalesce(m.units, 0) A
 FROM grid g LEFT JOIN monthly m
   ON g.brand IS NOT DISTINCT FROM m.brand AND g.month = m.month"""
 
+BRAND_CUMULATIVE_SALES_SQL = "WITH" + CLEAN_SALES_CTE + f""",
+monthly AS (
+    SELECT brand, CAST(date_trunc('month', period) AS DATE) AS month,
+           sum(CAST(amount AS {_DEC})) AS a, sum(CAST(units AS {_DEC})) AS u
+    FROM clean GROUP BY ALL
+)
+SELECT brand, month, CAST(a AS DOUBLE) AS amount,
+       CAST(sum(a) OVER (PARTITION BY brand ORDER BY month
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           AS cumulative_amount,
+       CAST(sum(u) OVER (PARTITION BY brand ORDER BY month
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+           AS cumulative_units
+FROM monthly"""
+
 BRAND_LIST_SQL = "WITH" + TYPED_SALES_CTE + """
 SELECT DISTINCT brand FROM typed WHERE brand IS NOT NULL"""
 
@@ -532,6 +547,7 @@ def duckdb_queries() -> dict[str, str]:
         "brand_totals": BRAND_TOTALS_SQL,
         "brand_monthly_sales": BRAND_MONTHLY_SALES_SQL,
         "brand_month_gap_fill": BRAND_MONTH_GAP_FILL_SQL,
+        "brand_cumulative_sales": BRAND_CUMULATIVE_SALES_SQL,
         "product_drilldown_all": PRODUCT_DRILLDOWN_ALL_SQL,
         "brand_statistics": BRAND_STATISTICS_SQL,
         "product_scorecard": PRODUCT_SCORECARD_SQL,

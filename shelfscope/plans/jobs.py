@@ -133,6 +133,10 @@ def run_brand_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.brand_monthly_sales(load_clean_sales(spark, folder))
 
 
+def run_brand_cumulative_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.brand_cumulative_sales(load_clean_sales(spark, folder))
+
+
 def run_brand_month_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return reports.brand_month_pivot(load_clean_sales(spark, folder))
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
 from shelfscope.functions.dates import month_start
@@ -157,6 +158,23 @@ def brand_monthly_sales(clean: DataFrame) -> DataFrame:
     ).orderBy(*_asc("brand", "month"))
 
 
+def brand_cumulative_sales(clean: DataFrame) -> DataFrame:
+    """Running total of clean sales per brand by calendar month.
+
+    Built on the brand x month sums; the running window is partitioned by
+    brand, so a partition holds one brand's months, never its fact rows.
+    """
+    monthly = period_totals(clean, ["brand"], by_month=True)
+    w = (Window.partitionBy("brand").orderBy("month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (monthly.select(
+        "brand", "month",
+        F.col("amount_exact").cast("double").alias("amount"),
+        F.sum("amount_exact").over(w).cast("double").alias("cumulative_amount"),
+        F.sum("units_exact").over(w).cast("double").alias("cumulative_units"))
+        .orderBy(*_asc("brand", "month")))
+
+
 def brand_month_pivot(clean: DataFrame) -> DataFrame:
     """One row per brand, one column of monthly sales per month."""
     return month_pivot(clean, "brand").orderBy(*_asc("brand"))
