@@ -106,8 +106,14 @@ def variation_columns(value: Column, windows: Windows = DEFAULT_WINDOWS) -> list
         return F.sum(F.when(k == offset, value)).cast("double")
 
     def window_mean(lo: int, hi: int, flag: str) -> Column:
+        # Months present in the window, as a bitmask of their offsets: a plain
+        # hash aggregate (no per-group set) that works for windows up to 62
+        # months back.
+        if not 0 <= lo <= hi <= 62:
+            raise ValueError("baseline windows must lie within 62 months of the anchor")
         inside = k.between(lo, hi)
-        months_present = F.size(F.collect_set(F.when(inside, k)))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), k.cast("int"))
+        months_present = F.bit_count(F.bit_or(F.when(inside, bit)))
         mean = F.try_divide(F.sum(F.when(inside, value)).cast("double"),
                             months_present)
         return F.when(F.max(F.col(flag)), mean)

@@ -128,7 +128,7 @@ def brand_average_sales(clean: DataFrame) -> DataFrame:
     The mean of per-period sums is the total over the number of distinct
     periods, so one aggregation with a bounded set of periods suffices.
     """
-    n_periods = F.size(F.collect_set("period"))
+    n_periods = F.count_distinct(F.col("period"))
     out = clean.groupBy("brand").agg(
         F.try_divide(F.coalesce(exact_sum(F.col("amount")), F.lit(0)).cast("double"), n_periods)
         .alias("avg_amount"),
@@ -246,7 +246,7 @@ def scorecard(clean: DataFrame, keys: list[str],
     rows = clean.withColumn("_month", month_start(F.col("period")))
     anchor = anchor_scalar(rows, "_month", windows, total_of="amount")
     amount = F.col("amount").cast(MEASURE_DECIMAL)
-    n_periods = F.size(F.collect_set("period"))
+    n_periods = F.count_distinct(F.col("period"))
     aggs = [
         F.bround(F.coalesce(exact_sum(F.col("amount")), F.lit(0)), 0).cast("double")
         .alias("total_amount"),

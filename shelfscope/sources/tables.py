@@ -19,10 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     task. A delivery of many files or row groups already has enough splits
     and is left as it is. Planning the scan to count its splits runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def sales_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
