@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
 from shelfscope.plans import quality, reports
 from shelfscope.sources.headers import validate_headers
-from shelfscope.sources.margins import MarginTables, load_margin_tables, margin_rows
+from shelfscope.sources.margins import (
+    MarginTables,
+    load_margin_sheet,
+    load_margin_tables,
+    margin_rows,
+)
 from shelfscope.sources.sales import load_sales
 from shelfscope.sources.tables import sales_sheet_rows, workbook_headers
 
@@ -41,6 +46,10 @@ def load_margins(spark: SparkSession, folder: str) -> MarginTables:
     return load_margin_tables(spark, folder)
 
 
+def load_margin(spark: SparkSession, folder: str, level: str) -> DataFrame:
+    return load_margin_sheet(spark, folder, level)
+
+
 # --- load and validation ---------------------------------------------------------
 
 def run_sales_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,22 +79,22 @@ def run_hierarchy_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_business_margins(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.business_margins(load_margins(spark, folder).business)
+    return reports.business_margins(load_margin(spark, folder, "business"))
 
 
 def run_business_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.business_summary(load_clean_sales(spark, folder),
-                                    load_margins(spark, folder).business)
+                                    load_margin(spark, folder, "business"))
 
 
 def run_business_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.business_summary(load_clean_sales(spark, folder),
-                                    load_margins(spark, folder).business, approx_median=True)
+                                    load_margin(spark, folder, "business"), approx_median=True)
 
 
 def run_business_summary_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     clean = reports.clean_sales_as_coded(load_typed_sales(spark, folder))
-    return reports.business_summary(clean, load_margins(spark, folder).business)
+    return reports.business_summary(clean, load_margin(spark, folder, "business"))
 
 
 def run_business_summary_display(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +103,7 @@ def run_business_summary_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_business_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.business_scorecard(load_clean_sales(spark, folder),
-                                      load_margins(spark, folder).business)
+                                      load_margin(spark, folder, "business"))
 
 
 def run_business_sales_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,12 +118,12 @@ def run_business_period_variations(spark: SparkSession, folder: str) -> DataFram
 
 def run_brand_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.brand_scorecard(load_clean_sales(spark, folder),
-                                   load_margins(spark, folder).brand)
+                                   load_margin(spark, folder, "brand"))
 
 
 def run_brand_scorecard_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     clean = reports.clean_sales_as_coded(load_typed_sales(spark, folder))
-    return reports.brand_scorecard(clean, load_margins(spark, folder).brand)
+    return reports.brand_scorecard(clean, load_margin(spark, folder, "brand"))
 
 
 def run_brand_scorecard_display(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +194,7 @@ def run_category_period_variations(spark: SparkSession, folder: str) -> DataFram
 
 def run_product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_scorecard(load_clean_sales(spark, folder),
-                                     load_margins(spark, folder).product)
+                                     load_margin(spark, folder, "product"))
 
 
 def run_product_sales_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,15 +211,15 @@ def run_product_amount_quartiles_approx(spark: SparkSession, folder: str) -> Dat
 
 def run_product_drilldown(spark: SparkSession, folder: str,
                           brands: Iterable[str] = DEFAULT_DRILLDOWN_BRANDS) -> DataFrame:
-    margins = load_margins(spark, folder)
-    return reports.product_drilldown(load_typed_sales(spark, folder), margins.product,
-                                     margins.brand, brands)
+    return reports.product_drilldown(load_typed_sales(spark, folder),
+                                     load_margin(spark, folder, "product"),
+                                     load_margin(spark, folder, "brand"), brands)
 
 
 def run_product_drilldown_all(spark: SparkSession, folder: str) -> DataFrame:
-    margins = load_margins(spark, folder)
-    return reports.product_drilldown(load_typed_sales(spark, folder), margins.product,
-                                     margins.brand, None)
+    return reports.product_drilldown(load_typed_sales(spark, folder),
+                                     load_margin(spark, folder, "product"),
+                                     load_margin(spark, folder, "brand"), None)
 
 
 def run_product_drilldown_display(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,27 +239,27 @@ def run_variation_anchor(spark: SparkSession, folder: str) -> DataFrame:
 # --- margins ---------------------------------------------------------------------------
 
 def run_brand_margin_fences(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.brand_margin_fences(load_margins(spark, folder).brand)
+    return reports.brand_margin_fences(load_margin(spark, folder, "brand"))
 
 
 def run_product_margin_fences(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_margin_fences(load_margins(spark, folder).product)
+    return reports.product_margin_fences(load_margin(spark, folder, "product"))
 
 
 def run_brand_margins_typical(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.brand_margins_typical(load_margins(spark, folder).brand)
+    return reports.brand_margins_typical(load_margin(spark, folder, "brand"))
 
 
 def run_margin_outlier_brands(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.margin_outlier_brands(load_margins(spark, folder).brand)
+    return reports.margin_outlier_brands(load_margin(spark, folder, "brand"))
 
 
 def run_product_margins_typical(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_margins_typical(load_margins(spark, folder).product)
+    return reports.product_margins_typical(load_margin(spark, folder, "product"))
 
 
 def run_product_margin_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_margin_outliers(load_margins(spark, folder).product)
+    return reports.product_margin_outliers(load_margin(spark, folder, "product"))
 
 
 def run_margin_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

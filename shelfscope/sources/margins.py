@@ -43,20 +43,28 @@ def type_margin_sheet(sheet: DataFrame, sheet_name: str,
     )
 
 
+def load_margin_sheet(spark: SparkSession, folder: str, level: str) -> DataFrame:
+    """Read and type one margin sheet (``business``, ``brand`` or ``product``)
+    stored as ``<table>.parquet``; a missing sheet fails with its name."""
+    from shelfscope.sources.tables import read_table
+
+    for sheet_name, table, sheet_level, names in MARGIN_SHEETS:
+        if sheet_level == level:
+            try:
+                raw = read_table(spark, folder, table)
+            except Exception as exc:
+                raise ValueError(f"margin sheet {sheet_name} is missing ({folder})") from exc
+            return type_margin_sheet(raw, sheet_name, names)
+    raise ValueError(f"unknown margin level {level}")
+
+
 def load_margin_tables(spark: SparkSession, folder: str) -> MarginTables:
     """Read and type the three margin sheets stored as ``<table>.parquet``.
 
     A missing sheet fails with its name before any job runs.
     """
-    tables = []
-    for sheet_name, table, _level, names in MARGIN_SHEETS:
-        path = f"{folder.rstrip('/')}/{table}.parquet"
-        try:
-            raw = spark.read.parquet(path)
-        except Exception as exc:
-            raise ValueError(f"margin sheet {sheet_name} is missing ({path})") from exc
-        tables.append(type_margin_sheet(raw, sheet_name, names))
-    return MarginTables(*tables)
+    return MarginTables(*[load_margin_sheet(spark, folder, level)
+                          for _sheet, _table, level, _names in MARGIN_SHEETS])
 
 
 def margin_rows(margins: MarginTables) -> DataFrame:

@@ -3,11 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+# Schemas of tables already read in this process, by path. Inferring a
+# Parquet schema runs a small job over the file footers; a table read again
+# (every report reads the sales rows) reuses the schema found the first time.
+_SCHEMAS: dict[str, StructType] = {}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``.
+
+    The schema is inferred on the first read of a path and reused afterwards,
+    as a catalog would keep it; a table is not expected to change its columns
+    while a process runs.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    known = _SCHEMAS.get(path)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _SCHEMAS[path] = df.schema
+    return df
 
 
 def spread(df: DataFrame) -> DataFrame:
