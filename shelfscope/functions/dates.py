@@ -23,15 +23,14 @@ def parse_period(text: Column) -> Column:
     spreadsheet day number such as ``45413`` (days after 1899-12-30).
     Anything else, impossible dates such as ``2024-13-01`` included, is null.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    # Surrounding white space (the characters of the regular-expression class
+    # \s) is trimmed; the shape checks below make the casts strict.
+    t = F.trim(text, F.lit(" \t\n\r\f\u000b"))
     epoch_day = F.unix_date(F.lit(SPREADSHEET_EPOCH).cast("date"))
-    day_number = F.when(
-        t.rlike(_DAY_NUMBER), t.try_cast("int")
-    )
+    day_number = F.when(t.rlike(_DAY_NUMBER), t.try_cast("int"))
     return (
-        F.when(t.rlike(_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
-        .when(t.rlike(_DATETIME_TEXT),
-              F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
+        F.when(t.rlike(_DATE_TEXT), t.try_cast("date"))
+        .when(t.rlike(_DATETIME_TEXT), t.try_cast("timestamp_ntz").cast("date"))
         .when(day_number <= _MAX_DAY_NUMBER,
               F.date_from_unix_date(epoch_day + day_number))
     )

@@ -17,7 +17,8 @@ def strip_numeric_suffix(code: Column) -> Column:
     Codes typed into numeric cells come out of the sheet as ``10003466.0``;
     the product code is ``10003466``. Anything else is kept as written.
     """
-    return F.regexp_replace(code, r"(\d)\.0$", "$1")
+    return F.when(code.endswith(".0"), F.regexp_replace(code, r"(\d)\.0$", "$1")) \
+        .otherwise(code)
 
 
 _WHITE_SPACE = re.compile(r"\s+")

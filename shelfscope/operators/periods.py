@@ -51,12 +51,16 @@ def anchor_table(totals: DataFrame, month: str = "month",
     carries ``grand_total``, the exact sum of that column rounded half-even,
     from the same pass.
     """
-    idx = F.array_distinct(F.collect_set(month_index(F.col(month))))
+    # Reduce to one row per month first (a plain hash aggregation), then
+    # gather the months present, which the calendar bounds.
+    per_month = totals.groupBy(month_index(F.col(month)).alias("_idx")).agg(
+        exact_sum(F.col(total_of)).alias("_total") if total_of is not None
+        else F.count(F.lit(1)).alias("_rows"))
     extra = []
     if total_of is not None:
-        extra.append(F.bround(F.coalesce(exact_sum(F.col(total_of)), F.lit(0)), 0)
+        extra.append(F.bround(F.coalesce(F.sum("_total"), F.lit(0)), 0)
                      .cast("double").alias("grand_total"))
-    base = totals.agg(idx.alias("_months"), *extra)
+    base = per_month.agg(F.array_distinct(F.collect_set("_idx")).alias("_months"), *extra)
     latest = F.array_max("_months")
 
     def covered(lo: int, hi: int) -> Column:
