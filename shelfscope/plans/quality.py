@@ -109,13 +109,16 @@ def late_rows_from_monthly(monthly: DataFrame) -> DataFrame:
 def duplicate_sales_rows(typed: DataFrame) -> DataFrame:
     """Sheet rows occurring more than once, with copies and workbooks.
 
-    Grouping treats nulls as equal. A group of copies that holds a large
-    share of all rows is counted map-side, and its distinct workbooks are
-    found by a second aggregation keyed by (row, workbook).
+    Grouping treats nulls as equal. Rows are first counted per (row,
+    workbook), combined map-side, so a group of copies that holds a large
+    share of all rows arrives as one partial count per task; the second
+    aggregation sums the copies and counts the workbooks.
     """
-    return (typed.groupBy(*SHEET_COLUMNS)
-            .agg(F.count(F.lit(1)).cast("long").alias("copies"),
-                 F.count_distinct("source_file").cast("long").alias("workbooks"))
+    per_workbook = typed.groupBy(*SHEET_COLUMNS, "source_file").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (per_workbook.groupBy(*SHEET_COLUMNS)
+            .agg(F.sum("n").cast("long").alias("copies"),
+                 F.count(F.lit(1)).cast("long").alias("workbooks"))
             .filter(F.col("copies") >= 2))
 
 
