@@ -76,20 +76,42 @@ def describe_periods(totals: DataFrame, keys: list[str],
     """Statistics of each group's period totals.
 
     total, mean, stddev (sample; null for one period), median (mean of the
-    two middle values for an even count), min and max. The exact median holds
-    one group's distinct period totals in memory, which is bounded by the
-    number of periods; ``approx_median`` uses a mergeable sketch instead.
+    two middle values for an even count), min and max.
+
+    The exact form sorts each group's period totals (one value per period,
+    so the list is bounded by the calendar) and derives every statistic from
+    that sorted list in a fixed order: reruns give bit-identical results,
+    which merging partial moments across tasks would not. ``approx_median``
+    keeps no list: a mergeable sketch gives the median and partial moments
+    the standard deviation.
     """
     v = F.col(value).cast("double")
-    median = (F.percentile_approx(v, 0.5, accuracy) if approx_median
-              else F.median(v))
-    return totals.groupBy(*keys).agg(
-        F.sum(F.col(value)).cast("double").alias("total"),
-        F.try_divide(F.sum(F.col(value)).cast("double"), F.count(F.lit(1))).alias("mean"),
-        F.stddev_samp(v).alias("stddev"),
-        median.cast("double").alias("median"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
+    total = F.sum(F.col(value)).cast("double")
+    n = F.count(F.lit(1))
+    if approx_median:
+        return totals.groupBy(*keys).agg(
+            total.alias("total"),
+            F.try_divide(total, n).alias("mean"),
+            F.stddev_samp(v).alias("stddev"),
+            F.percentile_approx(v, 0.5, accuracy).cast("double").alias("median"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+        )
+    grouped = totals.groupBy(*keys).agg(
+        total.alias("total"), n.alias("_n"), F.array_sort(F.collect_list(v)).alias("_v"))
+    count = F.col("_n")
+    mean = F.try_divide(F.col("total"), count)
+    squares = F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    half = (count / 2).cast("int")
+    median = F.when(count % 2 == 1, F.element_at("_v", half + 1)).otherwise(
+        (F.element_at("_v", half) + F.element_at("_v", half + 1)) / 2)
+    return grouped.select(
+        *keys, "total",
+        mean.alias("mean"),
+        F.when(count > 1, F.sqrt(squares / (count - 1))).alias("stddev"),
+        median.alias("median"),
+        F.element_at("_v", 1).alias("min"),
+        F.element_at("_v", -1).alias("max"),
     )
 
 

@@ -61,6 +61,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    # Sums are exact decimals; only the standard deviation is a floating-point
-    # reduction whose last bits follow the partitioning.
-    assert not compare_rows(before, after, rel=1e-12)
+    # Sums are exact decimals and statistics are taken over sorted period
+    # totals, so results are identical bit for bit.
+    assert not compare_rows(before, after, rel=0.0)
