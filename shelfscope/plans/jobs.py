@@ -296,3 +296,23 @@ def run_product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.name_variants(load_typed_sales(spark, folder))
+
+
+# --- per-delivery refresh ------------------------------------------------------------
+
+def run_analysis_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh every output for the delivery in ``folder`` and return the
+    published brand scorecard.
+
+    Outputs go below the session's shared folder (``spark.checkpoint.dir``),
+    in ``shelfscope/analysis``; each call publishes a new complete run.
+    """
+    from pyspark.sql import functions as F
+
+    from shelfscope.plans import refresh
+    from shelfscope.session import shared_folder
+
+    output = f"{shared_folder(spark)}/shelfscope/analysis"
+    run_id = refresh.refresh(spark, folder, output)
+    return (refresh.read_output(spark, output, "brand_scorecard", run_id)
+            .orderBy(F.desc_nulls_last("total_amount"), F.asc_nulls_last("brand")))

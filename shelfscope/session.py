@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # runtime sizes (a side is broadcast only once its measured size is below the
-# threshold), coalesces small shuffle partitions and splits skewed ones.
+# threshold), coalesces small shuffle partitions towards the advisory size and
+# splits skewed ones; fact shuffles start from many partitions so that each
+# stays well inside executor memory on large inputs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
