@@ -211,3 +211,17 @@ def test_rounding_and_formats(spark):
     assert (r.s9, r.s8, r.s6) == ("2.5 M mill", "25.0 mill", "2500.0 mill")
     assert r.t == "1.234.568" and r.neg == "-1.234"
     assert r.null_pct is None
+
+
+def test_display_formats_round_ties_to_even(spark):
+    df = spark.createDataFrame([(2.5, 3.5, 0.0025, 0.0035, 2.5e8, 1e6 * 2.25)],
+                               "a double, b double, p double, q double, big double, m double")
+    r = df.select(
+        format_thousands(F.col("a")).alias("a"), format_thousands(F.col("b")).alias("b"),
+        format_percent(F.col("p")).alias("p"), format_percent(F.col("q")).alias("q"),
+        format_scaled(F.col("big"), 1e9, " M mill").alias("big"),
+        format_scaled(F.col("m"), 1e6, " mill").alias("m"),
+    ).collect()[0]
+    assert (r.a, r.b) == ("2", "4")
+    assert (r.p, r.q) == ("0.2%", "0.4%")
+    assert (r.big, r.m) == ("0.2 M mill", "2.2 mill")
