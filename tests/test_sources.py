@@ -9,7 +9,14 @@ from shelfscope.config import REQUIRED_HEADERS
 from shelfscope.functions.dates import parse_period
 from shelfscope.sources.headers import validate_headers
 from shelfscope.sources.margins import type_margin_sheet
-from shelfscope.sources.sales import BAD_PERIOD, MISSING_HEADER, load_sales, require_columns
+from shelfscope.sources.sales import (
+    BAD_PERIOD,
+    MISSING_HEADER,
+    load_sales,
+    read_typed_sales,
+    require_columns,
+    write_sales,
+)
 
 RAW_SCHEMA = ("source_file string, period string, product_id string, product_name string, "
               "ean string, plu string, business string, category string, subcategory string, "
@@ -107,3 +114,20 @@ def test_margin_sheet_must_be_four_columns(spark):
     r = type_margin_sheet(ok, "margen_marca", ["brand_id", "brand", "margin_actual",
                                                "margin_budget"]).collect()[0]
     assert r.brand is None and r.margin_actual is None and r.margin_budget == 2.0
+
+
+def test_typed_sales_are_written_by_month_and_read_back(spark, tmp_path):
+    import os
+
+    headers = headers_df(spark, {"ok.xlsx": REQUIRED_HEADERS})
+    rows = spark.createDataFrame([raw_row("ok.xlsx", "2024-05-01"), raw_row("ok.xlsx", "45444"),
+                                  raw_row("ok.xlsx", "n/d")], RAW_SCHEMA)
+    load = load_sales(rows, headers)
+    write_sales(load, str(tmp_path / "typed"), str(tmp_path / "quarantine"))
+    months = sorted(d for d in os.listdir(tmp_path / "typed") if d.startswith("month="))
+    assert months == ["month=2024-05-01", "month=2024-06-01"]
+    back = read_typed_sales(spark, str(tmp_path / "typed"))
+    assert back.columns == load.typed.columns
+    assert sorted(r.period for r in back.collect()) == [dt.date(2024, 5, 1), dt.date(2024, 6, 1)]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == \
+        [BAD_PERIOD]

@@ -87,6 +87,10 @@ def test_stream_ingest_equals_batch_ingest(spark, landed):
                             batch.typed.collect(), rel=0.0)
     assert not compare_rows(streams.read_sales_ingest_quarantine(spark, root).collect(),
                             batch.quarantine.collect(), rel=0.0)
+    # Output of a batch the checkpoint never committed stays invisible.
+    (batch.typed.limit(3).withColumn("month", batch.typed.period).write.partitionBy("month")
+     .parquet(f"{root}/typed/batch=9999"))
+    assert streams.read_sales_ingest(spark, root).count() == batch.typed.count()
 
 
 def test_stream_monthly_totals_equal_batch(spark, landed):
