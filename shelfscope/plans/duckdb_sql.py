@@ -529,6 +529,42 @@ SELECT p.source_file, p.received_at, coalesce(p.accepted, false) AS accepted, p.
 FROM per_file p"""
 
 
+def _thousands(x: str) -> str:
+    return f"replace(format('{{:,.0f}}', {x}), ',', '.')"
+
+
+def _percent(x: str) -> str:
+    return f"format('{{:.1f}}%', {x} * 100)"
+
+
+def _scaled(x: str, divisor: str, suffix: str) -> str:
+    return f"format('{{:.1f}}{suffix}', {x} / {divisor})"
+
+
+BRAND_SCORECARD_DISPLAY_SQL = f"""
+SELECT brand, {_thousands('total_amount')} AS total_amount,
+       {_thousands('total_units')} AS total_units, {_thousands('avg_amount')} AS avg_amount,
+       {_thousands('avg_units')} AS avg_units, {_thousands('latest_amount')} AS latest_amount,
+       {_percent('margin')} AS margin, product_count, {_percent('sales_share')} AS sales_share,
+       {_percent('change_year')} AS change_year, {_percent('change_month')} AS change_month,
+       {_percent('change_quarter')} AS change_quarter,
+       {_percent('change_semester')} AS change_semester
+FROM ({BRAND_SCORECARD_SQL})"""
+
+BUSINESS_SUMMARY_DISPLAY_SQL = f"""
+SELECT business, {_scaled('total', '1e9', ' M mill')} AS total,
+       {_scaled('mean', '1e6', ' mill')} AS mean, {_scaled('stddev', '1e6', ' mill')} AS stddev,
+       {_scaled('median', '1e6', ' mill')} AS median, {_scaled('min', '1e9', ' M mill')} AS min,
+       {_scaled('max', '1e9', ' M mill')} AS max, margin_points
+FROM ({BUSINESS_SUMMARY_SQL})"""
+
+PRODUCT_DRILLDOWN_DISPLAY_SQL = f"""
+SELECT product_id, product_name, plu, business, category, brand,
+       {_thousands('avg_amount')} AS avg_amount, {_thousands('avg_units')} AS avg_units,
+       {_percent('product_margin')} AS product_margin, {_percent('brand_margin')} AS brand_margin
+FROM ({PRODUCT_DRILLDOWN_SQL})"""
+
+
 def duckdb_queries() -> dict[str, str]:
     """SQL per job name; stream jobs end in the same rows as their batch job."""
     out = {
@@ -566,6 +602,9 @@ def duckdb_queries() -> dict[str, str]:
         "margin_outlier_brands": MARGIN_OUTLIER_BRANDS_SQL,
         "product_drilldown": PRODUCT_DRILLDOWN_SQL,
         "brand_scorecard_as_coded": BRAND_SCORECARD_AS_CODED_SQL,
+        "brand_scorecard_display": BRAND_SCORECARD_DISPLAY_SQL,
+        "business_summary_display": BUSINESS_SUMMARY_DISPLAY_SQL,
+        "product_drilldown_display": PRODUCT_DRILLDOWN_DISPLAY_SQL,
         "brand_list": BRAND_LIST_SQL,
         "sales_grand_total": SALES_GRAND_TOTAL_SQL,
         "name_variants": NAME_VARIANTS_SQL,
