@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm import decontamination, line_templates, mixing, simhash, toxicity
+from shelfscope.llm import (
+    decontamination, line_templates, mixing, page_text, passages, secrets, simhash, sketches, toxicity)
 
 #: Labelled rows that the toxicity lexicon is learned from.
 LABELLED_ROWS = 20_000
@@ -68,3 +69,35 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose template occurred before in another document or line, with where it stays."""
     return line_templates.recurring_lines(_table(spark, folder, "documents"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys in every document: their numbers by kind and their places."""
+    found = F.col("found")
+    place = lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])
+    count = lambda kind: F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("bigint")
+    patterned = F.filter(found, lambda s: s["kind"] != "novel")
+    return (_table(spark, folder, "documents")
+            .select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+            .select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                    count("hex").alias("n_hex"),
+                    F.sha2(F.array_join(F.transform(patterned, place), ","), 256).alias("base_sha256"),
+                    F.array_join(F.transform(found, place), ",").alias("spans"),
+                    count("novel").alias("n_novel")))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that occurred in an earlier one, with their offsets."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return (_table(spark, folder, "pages")
+            .select("page_id", "url", page_text.extract_main_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("bigint")))
+
+
+def compare_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a version with its last third replaced, and their likeness."""
+    return sketches.compare_with_next(_table(spark, folder, "documents"), sketches.replace_last_third)

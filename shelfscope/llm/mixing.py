@@ -21,7 +21,7 @@ GOLDEN = 0.6180339887498949
 #: Parts of each source's shuffled order; each part is summed up on its own.
 PARTS = 4096
 #: Slots that are ranked together.
-SLOT_RUN = 1 << 16
+SLOT_RUN = 1 << 13
 #: Cells of the unit interval by which slots find their source.
 CELLS = 1024
 #: More slots than the targets need, so that a source that got a few slots less still reaches its target.

@@ -176,9 +176,9 @@ def learn_lexicon(labelled: DataFrame, least_texts: int = 4, least_weight: float
                  batch.column(1)], names=["total", "rate", "toxic"])
 
     held = (rows.where("part = 0").select("text", "toxic")
-            .mapInArrow(measure, "total double, rate double, toxic int").orderBy("total", "rate", "toxic").collect())
+            .mapInArrow(measure, "total double, rate double, toxic int").collect())
     if len({row.toxic for row in held}) == 2:
-        table = np.array([(row.total, row.rate, row.toxic) for row in held])
+        table = np.array(sorted((row.total, row.rate, row.toxic) for row in held))
         lexicon.line = _fitted_line(table[:, :2], table[:, 2])
     return lexicon
 
