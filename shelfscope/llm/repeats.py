@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +35,28 @@ LARGEST_GROUP = 8192
 COMPARED_AT_ONCE = 8192
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes along the last axis, put together from those of half the length."""
+    part, size = data.astype(np.uint64) + np.uint64(1), 1
+    whole, done = None, 0
+    while True:
+        if length & size:
+            count = data.shape[-1] - done - size + 1
+            following = part[..., done:done + count]
+            whole = following if whole is None else whole[..., :count] * np.uint64(pow(MULTIPLIER, size, WORD)) + following
+            done += size
+        if done == length:
+            return whole
+        part = part[..., :-size] * np.uint64(pow(MULTIPLIER, size, WORD)) + part[..., size:]
+        size *= 2
+
+
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all strings of ``length`` bytes in a text."""
     window = length - ANCHOR + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    size = 1
-    while size < ANCHOR:
-        hashes = hashes[:-size] * np.uint64(pow(MULTIPLIER, size, WORD)) + hashes[size:]
-        size *= 2
+    hashes = string_hashes(np.frombuffer(data, np.uint8), ANCHOR)
     order = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     smallest = order & ~LOW | np.arange(order.size, dtype=np.uint64)  # equal hashes: the first
     size = 1
@@ -110,75 +123,90 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         last = anchor[-1], digest[-1]
 
 
-def _ranks(values: np.ndarray) -> np.ndarray:
-    """The rank of each value among the distinct ones."""
-    order = np.argsort(values, axis=None)
-    ranked = values.ravel()[order]
-    ranks = np.empty(order.size, np.int64)
-    ranks[order] = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-    return ranks.reshape(values.shape)
-
-
 def _repeated_prefixes(pieces: list[bytes], length: int) -> Iterator[list[tuple[int, int]]]:
-    """Runs of (piece, offset) whose next ``length`` bytes are equal, unless all can be extended to the left."""
+    """Suffixes (piece, offset) by their first ``length`` bytes, where several agree in them.
+
+    Left out are those of which all can be extended to the left by the same byte.
+    """
     width = 2 * length - ANCHOR
-    sizes = np.array([len(p) for p in pieces])
     table = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
-    ranks, depth = np.zeros((len(pieces), width - 7), np.uint64), 8
-    for i in range(8):
-        ranks = ranks << np.uint64(8) | table[:, i:width - 7 + i]
-    ranks = _ranks(ranks)
-    while depth < length:
-        step = min(depth, length - depth)
-        ranks = _ranks(ranks[:, :-step] * ranks.size + ranks[:, step:])
-        depth += step
-    offsets = np.arange(ranks.shape[1])
-    inside = (offsets[None, :] + length <= sizes[:, None]).ravel()
-    previous = np.concatenate([np.full((len(pieces), 1), -1), table[:, :ranks.shape[1] - 1]], axis=1).ravel()
-    suffixes = np.flatnonzero(inside)
-    suffixes = suffixes[np.argsort(ranks.ravel()[suffixes])]
+    prefixes = string_hashes(table, length)
+    columns = prefixes.shape[1]
+    sizes = np.array([len(p) for p in pieces])
+    suffixes = np.flatnonzero((np.arange(columns)[None, :] + length <= sizes[:, None]).ravel())
     if not suffixes.size:
         return
-    ranked, previous = ranks.ravel()[suffixes], previous[suffixes]
-    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    low, high = np.minimum.reduceat(previous, starts), np.maximum.reduceat(previous, starts)
+    prefixes = prefixes.ravel()[suffixes]
+    order = np.argsort(prefixes)
+    suffixes, prefixes = suffixes[order], prefixes[order]
+    previous = np.where(suffixes % columns, table[suffixes // columns, suffixes % columns - 1].astype(np.int64), -1)
+    starts = np.flatnonzero(np.concatenate([[True], prefixes[1:] != prefixes[:-1]]))
     ends = np.append(starts[1:], suffixes.size)
-    for start, end in zip(starts[(ends - starts > 1) & ((low < high) | (low < 0))],
-                          ends[(ends - starts > 1) & ((low < high) | (low < 0))]):
-        yield [divmod(int(s), ranks.shape[1]) for s in suffixes[start:end]]
+    low, high = np.minimum.reduceat(previous, starts), np.maximum.reduceat(previous, starts)
+    wanted = (ends - starts > 1) & ((low < high) | (low < 0))
+    for start, end in zip(starts[wanted].tolist(), ends[wanted].tolist()):
+        yield [divmod(s, columns) for s in suffixes[start:end].tolist()]
 
 
-def maximal_repeats(pieces: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Length and all occurrences (piece, offset) of each repeat of at least ``length`` bytes.
+class Repeat(NamedTuple):
+    """A repeat that can't be extended to either side.
 
-    Only repeats that some occurrences extend differently to the left and to
-    the right are given; the start of a piece counts as different.
+    An occurrence is the number of a piece and an offset. ``later`` are those
+    for which this is the longest repeat that occurred before. All occurrences
+    are the suffixes from ``left`` to ``right`` of ``suffixes``, which end with
+    the same two numbers.
     """
+
+    size: int
+    first: tuple[int, int]
+    later: list[tuple[int, int]]
+    suffixes: list[tuple[bytes, int, int]]
+    left: int
+    right: int
+
+
+def maximal_repeats(pieces: list[bytes], places: list[tuple], length: int) -> Iterator[Repeat]:
+    """The maximal repeats of at least ``length`` bytes; ``places`` says where each piece begins (text, offset).
+
+    Scans the common prefixes of neighbours in suffix order with a stack of
+    open intervals. An interval is a repeat if its occurrences follow different
+    bytes; the start of a piece differs from everything.
+    """
+    mixed = object()
     for run in _repeated_prefixes(pieces, length):
         suffixes = sorted((pieces[piece][offset:], piece, offset) for piece, offset in run)
-        common = []
-        for (a, _, _), (b, _, _) in zip(suffixes, suffixes[1:]):
-            size = min(len(a), len(b))
-            different = int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])
-            common.append(size - (different.bit_length() + 7) // 8)
-        stack: list[tuple[int, int]] = []  # common prefix and first suffix of the open intervals
-        for right, now in enumerate([*common, 0]):
-            left = right
-            while stack and stack[-1][0] > now:
-                size, left = stack.pop()
-                members = [(piece, offset) for _, piece, offset in suffixes[left:right + 1]]
-                before = {pieces[piece][offset - 1] if offset else -1 - piece for piece, offset in members}
-                if len(before) > 1:
-                    yield size, members
-            if now and (not stack or stack[-1][0] < now):
-                stack.append((now, left))
+        where = [(*places[piece][:-1], places[piece][-1] + offset) for _, piece, offset in suffixes]
+        stack: list[list] = []  # common prefix, first suffix, earliest suffix, byte before, suffixes with an earlier one
+        for i, (text, piece, offset) in enumerate(suffixes):
+            common = 0
+            if i + 1 < len(suffixes):
+                size = min(len(text), len(suffixes[i + 1][0]))
+                different = int.from_bytes(text[:size]) ^ int.from_bytes(suffixes[i + 1][0][:size])
+                common = size - (different.bit_length() + 7) // 8
+                common = common if common >= length else 0
+            left, earliest, before = i, i, pieces[piece][offset - 1] if offset else mixed
+            while stack and stack[-1][0] >= common and stack[-1][0]:
+                top = stack[-1]
+                later, top[2] = (earliest, top[2]) if where[top[2]] <= where[earliest] else (top[2], earliest)
+                top[3] = before if top[3] == before else mixed
+                if where[later] != where[top[2]]:
+                    top[4].append(later)
+                if top[0] == common:
+                    break
+                size, left, earliest, before, found = stack.pop()
+                if before is mixed and found:
+                    yield Repeat(size, suffixes[earliest][1:], [suffixes[n][1:] for n in found], suffixes, left, i)
+            else:
+                if common:
+                    stack.append([common, left, earliest, before, []])
 
 
 def repeat_groups(documents: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """Maximal repeats among different surroundings: ``repeat``, ``size``, ``doc_id``, ``begin`` and ``first``.
+    """Strings that occurred before, among different surroundings: ``repeat``, ``occurrences``, ``size``, ``doc_id``, ``begin``.
 
-    Offsets are in bytes. ``repeat`` is a digest of the repeated bytes, and
-    ``first`` marks the earliest of the occurrences that met.
+    Offsets are in bytes. ``repeat`` is a digest of the repeated bytes, which
+    occur ``occurrences`` times where they were compared. Every place is listed
+    once, with the longest repeat of which it isn't the first occurrence.
     """
     id_type = documents.schema["doc_id"].dataType
     name, arrow_id = id_type.simpleString(), to_arrow_type(id_type)
@@ -224,22 +252,23 @@ def repeat_groups(documents: DataFrame, shared: DataFrame, length: int) -> DataF
             yield found_in(held)
 
     def found_in(rows: list[tuple]) -> pa.RecordBatch:
-        out: tuple[list, ...] = ([], [], [], [], [])
+        out: dict[tuple, tuple] = {}
         texts = [row[5] for row in rows]
-        for size, members in maximal_repeats(texts, length):
-            places = sorted((rows[piece][3], rows[piece][4] + offset) for piece, offset in members)
-            piece, offset = members[0]
-            repeat = xxhash.xxh64_intdigest(texts[piece][offset:offset + size]) - (1 << 63)
-            for number, (doc_id, begin) in enumerate(dict.fromkeys(places)):
-                for column, value in zip(out, (repeat, size, doc_id, begin, number == 0)):
-                    column.append(value)
+        for found in maximal_repeats(texts, [row[3:5] for row in rows], length):
+            piece, offset = found.first
+            repeat = xxhash.xxh64_intdigest(texts[piece][offset:offset + found.size]) - (1 << 63)
+            for piece, offset in found.later:
+                place = rows[piece][3], rows[piece][4] + offset
+                if place not in out or out[place][2] < found.size:
+                    out[place] = repeat, found.right - found.left + 1, found.size, *place
+        columns = list(zip(*out.values())) or [()] * 5
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), arrow_id, pa.int32(), pa.bool_()))],
-            names=["repeat", "size", "doc_id", "begin", "first"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), arrow_id, pa.int32()))],
+            names=["repeat", "occurrences", "size", "doc_id", "begin"])
 
     keys = ["anchor", "low", "high"]
     return (pieces.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(compare, f"repeat bigint, size int, doc_id {name}, begin int, first boolean"))
+            .mapInArrow(compare, f"repeat bigint, occurrences int, size int, doc_id {name}, begin int"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "doc_id",
@@ -266,7 +295,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     whole = shared.where("again").select(
         "doc_id", F.greatest(F.col("position") + ANCHOR - length, F.lit(0)).alias("begin"),
         (F.col("position") + length).alias("end"))
-    partial = (repeat_groups(texts, shared, length).where("not first")
+    partial = (repeat_groups(texts, shared, length)
                .select("doc_id", "begin", (F.col("begin") + F.col("size")).alias("end")))
     spans = whole.unionByName(partial).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("found"))
     joined = texts.join(spans, "doc_id", "left").select("doc_id", "text", "found")
