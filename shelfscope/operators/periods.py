@@ -164,23 +164,18 @@ def fill_missing_months(monthly: DataFrame, key: str, month: str = "month",
 
     ``monthly`` has one row per (key, month) with summed measures. Months run
     from the earliest to the latest month of the input (or ``start``/``end``).
-    ``filled`` marks the added cells. The grid is built per key by exploding
-    the month sequence, then matched to the sums with a null-safe join on the
-    key, so a null key is one group.
+    ``filled`` marks the added cells. Each key's months, a few hundred at most,
+    are gathered in a map and laid over the calendar; a null key is one group.
     """
     bounds = monthly.agg(F.min(month).alias("lo"), F.max(month).alias("hi"))
     span = bounds.select(F.struct("lo", "hi")).scalar()
     lo = start if start is not None else span["lo"]
     hi = end if end is not None else span["hi"]
-    grid = (monthly.select(key).distinct()
-            .select(key, F.explode(F.sequence(lo, hi, F.expr("interval 1 month")))
-                    .alias(month)))
-    cells = monthly.select(F.col(key).alias("_k"), F.col(month).alias("_m"),
-                           *[F.col(m) for m in measures])
-    joined = grid.join(cells, grid[key].eqNullSafe(cells["_k"]) & (grid[month] == cells["_m"]),
-                       "left")
-    return joined.select(
-        grid[key], grid[month],
-        *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures],
-        F.col("_m").isNull().alias("filled"),
-    )
+    sold = monthly.groupBy(key).agg(F.map_from_entries(F.collect_list(
+        F.struct(F.col(month), F.struct(*measures)))).alias("_sold"))
+    calendar = sold.select(key, "_sold", F.explode(
+        F.sequence(lo, hi, F.expr("interval 1 month"))).alias(month))
+    cell = F.try_element_at("_sold", F.col(month))
+    return calendar.select(
+        key, month, *[F.coalesce(cell[m], F.lit(0.0)).alias(m) for m in measures],
+        cell.isNull().alias("filled"))

@@ -20,8 +20,11 @@ from shelfscope.sources.margins import (
     load_margin_sheet,
     load_margin_tables,
     margin_rows,
+    read_margin_tables,
+    write_margin_tables,
 )
-from shelfscope.sources.sales import load_sales
+from shelfscope.session import new_folder, shared_folder
+from shelfscope.sources.sales import load_sales, read_typed_sales, write_by_month, write_sales
 from shelfscope.sources.tables import sales_sheet_rows, workbook_headers
 
 
@@ -53,7 +56,11 @@ def load_margin(spark: SparkSession, folder: str, level: str) -> DataFrame:
 # --- load and validation ---------------------------------------------------------
 
 def run_sales_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return load_typed_sales(spark, folder)
+    """Write the typed sales by month and the rejected rows; returns the typed table."""
+    output = new_folder(spark, "sales")
+    load = load_sales(sales_sheet_rows(spark, folder), workbook_headers(spark, folder))
+    write_sales(load, f"{output}/typed", f"{output}/quarantine")
+    return read_typed_sales(spark, f"{output}/typed")
 
 
 def run_sales_header_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +68,17 @@ def run_sales_header_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_margin_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return margin_rows(load_margins(spark, folder))
+    """Write the three margin tables; returns all their rows."""
+    output = new_folder(spark, "margins")
+    write_margin_tables(load_margins(spark, folder), output)
+    return margin_rows(read_margin_tables(spark, output))
 
 
 def run_sales_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    return load_clean_sales(spark, folder)
+    """Write the clean sales by month; returns them."""
+    output = new_folder(spark, "clean-sales")
+    write_by_month(load_clean_sales(spark, folder), output)
+    return read_typed_sales(spark, output)
 
 
 # --- business reports -------------------------------------------------------------
@@ -310,7 +323,6 @@ def run_analysis_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from shelfscope.plans import refresh
-    from shelfscope.session import shared_folder
 
     output = f"{shared_folder(spark)}/shelfscope/analysis"
     run_id = refresh.refresh(spark, folder, output)

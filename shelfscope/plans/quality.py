@@ -161,31 +161,34 @@ def name_variants(typed: DataFrame) -> DataFrame:
 
 
 def unmatched_margin_keys(clean: DataFrame, margins: MarginTables) -> DataFrame:
-    """Keys present in clean sales or a margin table but not both."""
+    """Keys present in clean sales or a margin table but not both.
+
+    Each sales row counts for its business, brand and product at once, so the
+    sales are read and summed in one pass.
+    """
     levels = [
         ("business", "business", margins.business, "business"),
         ("brand", "brand", margins.brand, "brand"),
         ("product", "product_id", margins.product, "product_id"),
     ]
-    parts = []
-    for level, sales_key, table, margin_key in levels:
-        sales_keys = (clean.filter(F.col(sales_key).isNotNull())
-                      .groupBy(F.col(sales_key).alias("key_value"))
-                      .agg(F.coalesce(exact_sum(F.col("amount")), F.lit(0))
-                           .cast("double").alias("amount")))
-        margin_keys = (table.select(F.col(margin_key).alias("key_value"))
-                       .filter(F.col("key_value").isNotNull()).distinct())
-        sales_only = sales_keys.join(margin_keys, "key_value", "left_anti").select(
-            F.lit(level).alias("level"), "key_value", F.lit("sales_only").alias("side"),
-            "amount")
-        margin_only = margin_keys.join(sales_keys, "key_value", "left_anti").select(
-            F.lit(level).alias("level"), "key_value", F.lit("margin_only").alias("side"),
-            F.lit(None).cast("double").alias("amount"))
-        parts += [sales_only, margin_only]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("level", "key_value")
+    keys = F.array(*[F.struct(F.lit(level).alias("level"), F.col(key).alias("key_value"))
+                     for level, key, _, _ in levels])
+    sold = (clean.select("amount", F.inline(keys)).filter(F.col("key_value").isNotNull())
+            .groupBy("level", "key_value")
+            .agg(F.coalesce(exact_sum(F.col("amount")), F.lit(0)).cast("double").alias("amount"))
+            .withColumn("sold", F.lit(True)))
+    listed = None
+    for level, _, table, key in levels:
+        part = table.select(F.lit(level).alias("level"), F.col(key).alias("key_value"))
+        listed = part if listed is None else listed.unionByName(part)
+    listed = (listed.filter(F.col("key_value").isNotNull()).distinct()
+              .withColumn("listed", F.lit(True)))
+    return (sold.join(listed, ["level", "key_value"], "full")
+            .filter(F.col("sold").isNull() | F.col("listed").isNull())
+            .select("level", "key_value",
+                    F.when(F.col("sold"), "sales_only").otherwise("margin_only").alias("side"),
+                    "amount")
+            .orderBy("level", "key_value"))
 
 
 def _levels(margins: MarginTables):

@@ -18,20 +18,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS, TYPED_SALES_COLUMNS
-from shelfscope.functions.dates import month_start
+from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
 from shelfscope.plans import reports
 from shelfscope.sources.incremental import new_run_id
-from shelfscope.sources.margins import MarginTables, load_margin_tables, write_margin_tables
-from shelfscope.sources.sales import load_sales, read_typed_sales
+from shelfscope.sources.margins import load_margin_tables, read_margin_tables, write_margin_tables
+from shelfscope.sources.sales import load_sales, read_typed_sales, write_by_month, write_sales
 from shelfscope.sources.tables import sales_sheet_rows, workbook_headers
 
 
-def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
 def refresh(spark: SparkSession, folder: str, output: str,
@@ -41,19 +37,15 @@ def refresh(spark: SparkSession, folder: str, output: str,
     run_id = run_id or new_run_id()
     base = f"{output.rstrip('/')}/runs/{run_id}"
     load = load_sales(sales_sheet_rows(spark, folder), workbook_headers(spark, folder))
-    _write(load.typed.withColumn("month", month_start(F.col("period"))),
-           f"{base}/typed_sales", "month")
-    _write(load.quarantine, f"{base}/quarantine")
+    write_sales(load, f"{base}/typed_sales", f"{base}/quarantine")
     typed = read_typed_sales(spark, f"{base}/typed_sales")
 
     margins = load_margin_tables(spark, folder)
     write_margin_tables(margins, f"{base}/margins")
-    margins = MarginTables(*[spark.read.parquet(f"{base}/margins/{t}")
-                             for t in ("margin_business", "margin_brand", "margin_product")])
+    margins = read_margin_tables(spark, f"{base}/margins")
 
-    _write(reports.clean_sales(typed).withColumn("month", month_start(F.col("period"))),
-           f"{base}/clean_sales", "month")
-    clean = spark.read.parquet(f"{base}/clean_sales").select(*TYPED_SALES_COLUMNS)
+    write_by_month(reports.clean_sales(typed), f"{base}/clean_sales")
+    clean = read_typed_sales(spark, f"{base}/clean_sales")
 
     outputs = {
         "business_monthly_trend": reports.business_monthly_trend(clean),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
@@ -34,16 +38,22 @@ def build_session(app_name: str = "shelfscope", master: str | None = None,
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, for written tables.
 
-    Jobs that write intermediate or output tables put them below this folder,
-    so every executor can reach them and they outlive a lost executor.
+    Jobs put intermediate and output tables below it, so every executor can
+    reach them and they outlive a lost executor. A local session without the
+    setting gets a new temporary folder; on a cluster that is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="shelfscope-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for one run of a job, below the shared folder."""
+    return f"{shared_folder(spark)}/shelfscope/{name}-{uuid.uuid4().hex}"

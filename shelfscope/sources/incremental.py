@@ -8,8 +8,8 @@ The typed table lives in a folder with three parts:
   and quarantine are completely written
 
 A run ingests every workbook of the input that has no commit row yet, then
-appends its commit rows. Readers take only data of committed runs, so a run
-that stops midway leaves nothing visible, and the next run ingests those
+appends its commit rows. Readers take only rows whose workbook and run have a
+commit row, so a run that stops midway leaves no uncommitted workbook visible, and the next run ingests those
 workbooks again under a new run id. A committed workbook is never ingested
 again, even if its rows are delivered again.
 """
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from shelfscope.config import TYPED_SALES_COLUMNS
-from shelfscope.functions.dates import month_start
-from shelfscope.sources.sales import load_sales
+from shelfscope.sources.sales import QUARANTINE_SCHEMA, TYPED_SALES_SCHEMA, load_sales, write_by_month
 
 COMMIT_SCHEMA = StructType([
     StructField("source_file", StringType()),
@@ -60,9 +59,7 @@ def ingest_new_workbooks(spark: SparkSession, rows: DataFrame, headers: DataFram
     committed = _commits(spark, table).select("source_file").distinct()
     pending = rows.join(committed, "source_file", "left_anti")
     load = load_sales(pending, headers)
-    (load.typed.withColumn("month", month_start(F.col("period")))
-     .write.mode("overwrite").partitionBy("month")
-     .parquet(f"{table}/data/run={run_id}"))
+    write_by_month(load.typed, f"{table}/data/run={run_id}")
     load.quarantine.write.mode("overwrite").parquet(f"{table}/quarantine/run={run_id}")
     (pending.select("source_file").distinct()
      .withColumn("run_id", F.lit(run_id))
@@ -71,25 +68,28 @@ def ingest_new_workbooks(spark: SparkSession, rows: DataFrame, headers: DataFram
     return run_id
 
 
-def _committed_part(spark: SparkSession, table: str, part: str) -> DataFrame | None:
-    """Rows written by committed runs only; folders of runs that never
-    committed are not even listed. The run list is one id per run."""
+def _committed_part(spark: SparkSession, table: str, part: str, schema: str) -> DataFrame:
+    """Rows of workbooks that the run which wrote them has committed.
+
+    Folders of runs that never committed are not even listed. The run list is
+    one id per run.
+    """
     table = table.rstrip("/")
-    runs = sorted(r[0] for r in _commits(spark, table).select("run_id").distinct().collect())
+    commits = _commits(spark, table).select("source_file", "run_id").distinct()
+    runs = sorted(r[0] for r in commits.select("run_id").distinct().collect())
     if not runs:
-        return None
-    return (spark.read.option("basePath", f"{table}/{part}")
+        return spark.createDataFrame([], schema)
+    rows = (spark.read.schema(f"{schema}, run string").option("basePath", f"{table}/{part}")
             .parquet(*[f"{table}/{part}/run={r}" for r in runs]))
+    return (rows.join(commits.withColumnRenamed("run_id", "run"), ["source_file", "run"], "left_semi")
+            .select(*[c for c in rows.columns if c != "run"]))
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """Typed rows of all committed runs."""
-    data = _committed_part(spark, table, "data")
-    if data is None:
-        raise ValueError(f"nothing ingested under {table}")
-    return data.select(*TYPED_SALES_COLUMNS)
+    """Typed rows of all committed workbooks; none yet gives an empty table."""
+    return _committed_part(spark, table, "data", TYPED_SALES_SCHEMA).select(*TYPED_SALES_COLUMNS)
 
 
-def read_ingested_quarantine(spark: SparkSession, table: str) -> DataFrame | None:
-    data = _committed_part(spark, table, "quarantine")
-    return None if data is None else data.drop("run")
+def read_ingested_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected rows of all committed workbooks, with their reason."""
+    return _committed_part(spark, table, "quarantine", QUARANTINE_SCHEMA)

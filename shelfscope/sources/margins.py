@@ -92,3 +92,9 @@ def write_margin_tables(margins: MarginTables, folder: str, mode: str = "overwri
     """Write the business, brand and product margin tables."""
     for (_sheet, table, _level, _names), df in zip(MARGIN_SHEETS, margins):
         df.write.mode(mode).parquet(f"{folder.rstrip('/')}/{table}")
+
+
+def read_margin_tables(spark: SparkSession, folder: str) -> MarginTables:
+    """Read the tables written by :func:`write_margin_tables`."""
+    return MarginTables(*[spark.read.parquet(f"{folder.rstrip('/')}/{table}")
+                          for _sheet, table, _level, _names in MARGIN_SHEETS])

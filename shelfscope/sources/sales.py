@@ -30,6 +30,12 @@ BAD_PERIOD = "bad period"
 
 _CODE_COLUMNS = ("ean", "product_id")
 
+#: A table without rows has no Parquet files to take its columns from.
+TYPED_SALES_SCHEMA = ", ".join(
+    f"{name} {'date' if name == 'period' else 'double' if name in MEASURES else 'string'}"
+    for name in TYPED_SALES_COLUMNS[:-1]) + ", received_at timestamp_ntz"
+QUARANTINE_SCHEMA = TYPED_SALES_SCHEMA.replace("period date", "period string") + ", reason string"
+
 
 class SalesLoad(NamedTuple):
     typed: DataFrame
@@ -124,17 +130,27 @@ def load_sales(rows: DataFrame, headers: DataFrame) -> SalesLoad:
     return SalesLoad(typed_sales(annotated), quarantined_sales(annotated))
 
 
-def write_sales(load: SalesLoad, typed_path: str, quarantine_path: str,
-                mode: str = "overwrite") -> None:
+def write_by_month(sales: DataFrame, path: str) -> None:
+    """Write sales rows partitioned by month, replacing the whole table.
+
+    Months that the new rows lack go, whatever the session's overwrite mode.
+    Rows are brought together by month first, so that a month is a few large
+    files; a month too large for one task is split.
+    """
+    (sales.withColumn("month", month_start(F.col("period"))).hint("rebalance", F.col("month"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("month").parquet(path))
+
+
+def write_sales(load: SalesLoad, typed_path: str, quarantine_path: str) -> None:
     """Write typed sales partitioned by month, and the quarantine.
 
     Partitioning by month lets period filters prune whole folders.
     """
-    (load.typed.withColumn("month", month_start(F.col("period")))
-     .write.mode(mode).partitionBy("month").parquet(typed_path))
-    load.quarantine.write.mode(mode).parquet(quarantine_path)
+    write_by_month(load.typed, typed_path)
+    load.quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_typed_sales(spark, path: str) -> DataFrame:
-    """Read a typed sales table written by :func:`write_sales`."""
-    return spark.read.parquet(path).select(*TYPED_SALES_COLUMNS)
+    """Read a typed sales table written by :func:`write_by_month`; it may be empty."""
+    return spark.read.schema(TYPED_SALES_SCHEMA).parquet(path).select(*TYPED_SALES_COLUMNS)

@@ -3,52 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-
-# Schemas of tables already read in this process, by path. Inferring a
-# Parquet schema runs a small job over the file footers; a table read again
-# (every report reads the sales rows) reuses the schema found the first time.
-_SCHEMAS: dict[str, StructType] = {}
+#: Session setting: number of partitions the sales rows are dealt to after reading.
+SCAN_PARTITIONS = "spark.shelfscope.scanPartitions"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
+    """Read ``<folder>/<name>.parquet`` with the columns it has now."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-    The schema is inferred on the first read of a path and reused afterwards,
-    as a catalog would keep it; a table is not expected to change its columns
-    while a process runs.
-    """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    known = _SCHEMAS.get(path)
-    if known is not None:
-        return spark.read.schema(known).parquet(path)
-    df = spark.read.parquet(path)
-    _SCHEMAS[path] = df.schema
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A Parquet file is split by row group, so one large single-group file is
-    read by one task, and every per-row step before the first shuffle
-    (period parsing, typing, cleaning, map-side aggregation) would run in that
-    task. A delivery of many files or row groups already has enough splits
-    and is left as it is. Planning the scan to count its splits runs no job.
+
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal the rows out evenly to ``partitions``, or leave them as read.
+
+    Spark splits a Parquet file by row group, so a large file with a single
+    one is read by one task. Only for such deliveries is the extra shuffle
+    worth it; tables of many files or row groups have enough splits.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(partitions) if partitions else df
 
 
 def sales_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales sheet rows as decoded from the workbooks, one row per sheet row."""
-    return spread(read_table(spark, folder, "sellout_rows"))
+    """Sales sheet rows as decoded from the workbooks, one row per sheet row.
+
+    They are dealt out to as many partitions as the session's
+    ``spark.shelfscope.scanPartitions`` says; unset, they stay as read.
+    """
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return spread(read_table(spark, folder, "sellout_rows"), int(partitions) if partitions else None)
 
 
 def workbook_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from shelfscope.config import SHEET_COLUMNS, TYPED_SALES_COLUMNS
@@ -30,7 +31,13 @@ from shelfscope.functions.numbers import exact_sum
 from shelfscope.operators.aggregates import period_totals
 from shelfscope.plans import quality, reports
 from shelfscope.sources.margins import type_margin_sheet
-from shelfscope.sources.sales import annotate_sales, quarantined_sales, typed_sales
+from shelfscope.sources.sales import (
+    TYPED_SALES_SCHEMA,
+    annotate_sales,
+    quarantined_sales,
+    typed_sales,
+    write_by_month,
+)
 from shelfscope.streaming.state import (
     SHEET_ROW_SCHEMA,
     batch_path,
@@ -41,6 +48,10 @@ from shelfscope.streaming.state import (
 )
 
 
+#: Files of one micro-batch, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
+
+
 def _paths(root: str) -> dict[str, str]:
     root = root.rstrip("/")
     return {name: f"{root}/{name}" for name in
@@ -69,7 +80,7 @@ def _touched_workbooks(batch: DataFrame) -> list[str]:
 # --- ingest ------------------------------------------------------------------------
 
 def start_sales_ingest(spark: SparkSession, landing: str, headers_path: str, root: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       max_files_per_trigger: int | None = FILES_PER_BATCH, available_now: bool = True,
                        processing_time: str = "1 minute") -> StreamingQuery:
     """Validate and type arriving rows; append them to the typed table (by
     month) or to the quarantine with their reason."""
@@ -77,9 +88,7 @@ def start_sales_ingest(spark: SparkSession, landing: str, headers_path: str, roo
 
     def process(batch: DataFrame, batch_id: int) -> None:
         annotated = _annotated(batch, headers_path)
-        (typed_sales(annotated).withColumn("month", month_start(F.col("period")))
-         .write.mode("overwrite").partitionBy("month")
-         .parquet(batch_path(paths["typed"], batch_id)))
+        write_by_month(typed_sales(annotated), batch_path(paths["typed"], batch_id))
         (quarantined_sales(annotated).write.mode("overwrite")
          .parquet(batch_path(paths["quarantine"], batch_id)))
 
@@ -90,7 +99,8 @@ def start_sales_ingest(spark: SparkSession, landing: str, headers_path: str, roo
 def read_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed sales appended by committed batches."""
     paths = _paths(root)
-    typed = read_committed(spark, paths["typed"], paths["checkpoint"])
+    typed = read_committed(spark, paths["typed"], paths["checkpoint"],
+                           StructType.fromDDL(f"{TYPED_SALES_SCHEMA}, batch int"))
     return typed.select(*TYPED_SALES_COLUMNS)
 
 
@@ -102,7 +112,7 @@ def read_sales_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # --- monthly totals -------------------------------------------------------------------
 
 def start_monthly_totals(spark: SparkSession, landing: str, headers_path: str, root: str,
-                         max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = FILES_PER_BATCH,
                          available_now: bool = True,
                          processing_time: str = "1 minute") -> StreamingQuery:
     """Running clean sales per (month, business), late rows included."""
@@ -133,7 +143,7 @@ def read_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def start_brand_scorecard(spark: SparkSession, landing: str, headers_path: str,
                           margin_brand_path: str, root: str,
-                          max_files_per_trigger: int | None = None,
+                          max_files_per_trigger: int | None = FILES_PER_BATCH,
                           available_now: bool = True,
                           processing_time: str = "1 minute") -> StreamingQuery:
     """Brand scorecard republished after every batch.
@@ -191,7 +201,7 @@ def _latest_per_workbook(results: DataFrame) -> DataFrame:
 
 
 def start_file_quality(spark: SparkSession, landing: str, headers_path: str, root: str,
-                       max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = FILES_PER_BATCH,
                        available_now: bool = True,
                        processing_time: str = "1 minute") -> StreamingQuery:
     """Per-workbook quality counts that grow as the workbook's rows arrive."""
@@ -200,9 +210,10 @@ def start_file_quality(spark: SparkSession, landing: str, headers_path: str, roo
     def process(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         touched = _touched_workbooks(batch)
-        (quality.distinct_sheet_rows(batch).write.mode("overwrite").partitionBy("source_file")
+        rows = quality.distinct_sheet_rows(batch)
+        (rows.write.mode("overwrite").partitionBy("source_file")
          .parquet(batch_path(paths["state"], batch_id)))
-        history = (read_upto(spark_, paths["state"], batch_id)
+        history = (read_upto(spark_, paths["state"], batch_id, rows.schema)
                    .filter(F.col("source_file").isin(touched)))
         merged = history.groupBy("source_file", *SHEET_COLUMNS).agg(
             F.sum("copies").alias("copies"), F.min("received_at").alias("received_at"))
@@ -220,7 +231,7 @@ def read_file_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_late_rows(spark: SparkSession, landing: str, headers_path: str, root: str,
-                    max_files_per_trigger: int | None = None,
+                    max_files_per_trigger: int | None = FILES_PER_BATCH,
                     available_now: bool = True,
                     processing_time: str = "1 minute") -> StreamingQuery:
     """Late rows per workbook and month, where a workbook's month is the
@@ -231,9 +242,10 @@ def start_late_rows(spark: SparkSession, landing: str, headers_path: str, root:
         spark_ = batch.sparkSession
         touched = _touched_workbooks(batch)
         typed = typed_sales(_annotated(batch, headers_path))
-        (quality.workbook_months(typed).write.mode("overwrite").partitionBy("source_file")
+        months = quality.workbook_months(typed)
+        (months.write.mode("overwrite").partitionBy("source_file")
          .parquet(batch_path(paths["state"], batch_id)))
-        history = (read_upto(spark_, paths["state"], batch_id)
+        history = (read_upto(spark_, paths["state"], batch_id, months.schema)
                    .filter(F.col("source_file").isin(touched)))
         monthly = history.groupBy("source_file", "month").agg(
             F.sum("row_count").alias("row_count"), F.sum("amount_exact").alias("amount_exact"))
@@ -259,13 +271,16 @@ def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("source_file", "month"))
 
 
-def read_upto(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
-    """Partial aggregates of batches up to and including ``batch_id``."""
+def read_upto(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Partial aggregates of batches up to and including ``batch_id``.
+
+    A batch whose rows were all rejected has none.
+    """
     from shelfscope.streaming.state import list_batches
 
     batches = [b for b in list_batches(spark, folder) if b <= batch_id]
-    return (spark.read.option("basePath", folder)
-            .parquet(*[batch_path(folder, b) for b in batches]).drop("batch"))
+    return (spark.read.schema(schema).option("basePath", folder)
+            .parquet(*[batch_path(folder, b) for b in batches]).select(*schema.names))
 
 
 __all__ = [

@@ -96,14 +96,20 @@ def merge_state(spark: SparkSession, folder: str, batch_id: int, partial: DataFr
 def read_committed(spark: SparkSession, folder: str, checkpoint: str,
                    schema: StructType | None = None) -> DataFrame:
     """All ``batch=<id>`` folders up to the last committed batch, with a
-    ``batch`` column."""
+    ``batch`` column.
+
+    Batches written by partition can hold no file at all, if all their rows
+    were rejected; give their ``schema`` (``batch`` included), so that they
+    read as empty.
+    """
     last = last_committed_batch(spark, checkpoint)
     batches = [b for b in list_batches(spark, folder) if last is not None and b <= last]
     if not batches:
         if schema is None:
             raise ValueError(f"no committed batch under {folder}")
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
-    return (spark.read.option("basePath", folder)
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return (reader.option("basePath", folder)
             .parquet(*[batch_path(folder, b) for b in batches]))
 
 

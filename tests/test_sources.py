@@ -131,3 +131,57 @@ def test_typed_sales_are_written_by_month_and_read_back(spark, tmp_path):
     assert sorted(r.period for r in back.collect()) == [dt.date(2024, 5, 1), dt.date(2024, 6, 1)]
     assert [r.reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == \
         [BAD_PERIOD]
+
+
+def test_a_smaller_delivery_leaves_no_old_month(spark, tmp_path):
+    headers = headers_df(spark, {"ok.xlsx": REQUIRED_HEADERS})
+    paths = str(tmp_path / "typed"), str(tmp_path / "quarantine")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for periods in (["2024-05-01", "2024-06-01"], ["2024-06-01"], ["n/d"]):
+            rows = spark.createDataFrame([raw_row("ok.xlsx", p) for p in periods], RAW_SCHEMA)
+            write_sales(load_sales(rows, headers), *paths)
+            left = sorted(str(r.period) for r in read_typed_sales(spark, paths[0]).collect())
+            assert left == [p for p in periods if p != "n/d"]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_changed_deliveries_fail_by_name(spark, tmp_path):
+    from shelfscope.plans.jobs import run_margin_workbook_ingest, run_sales_workbook_ingest
+    from shelfscope.sources.margins import load_margin_sheet
+
+    folder = str(tmp_path)
+    sheet = spark.createDataFrame([("1", "Carnes", 20.0, 21.0)], "a string, b string, c double, d double")
+    sheet.write.parquet(f"{folder}/margin_business.parquet")
+    assert load_margin_sheet(spark, folder, "business").count() == 1
+    sheet.withColumn("e", sheet.a).write.mode("overwrite").parquet(f"{folder}/margin_business.parquet")
+    with pytest.raises(ValueError, match="margen_sector must have 4 columns, found 5"):
+        run_margin_workbook_ingest(spark, folder)
+
+    headers_df(spark, {"ok.xlsx": REQUIRED_HEADERS}).write.parquet(f"{folder}/workbook_headers.parquet")
+    rows = spark.createDataFrame([raw_row("ok.xlsx", "2024-05-01")], RAW_SCHEMA)
+    rows.write.parquet(f"{folder}/sellout_rows.parquet")
+    assert run_sales_workbook_ingest(spark, folder).count() == 1
+    rows.drop("brand").write.mode("overwrite").parquet(f"{folder}/sellout_rows.parquet")
+    with pytest.raises(ValueError, match="brand"):
+        run_sales_workbook_ingest(spark, folder)
+
+
+def test_half_visible_commits_never_double_rows(spark, tmp_path):
+    from shelfscope.sources.incremental import ingest_new_workbooks, read_ingested
+
+    table = str(tmp_path / "sales")
+    headers = headers_df(spark, {n: REQUIRED_HEADERS for n in ("a.xlsx", "b.xlsx")})
+    bad = spark.createDataFrame([raw_row("c.xlsx", "n/d")], RAW_SCHEMA)
+    assert read_ingested(spark, table).count() == 0
+    ingest_new_workbooks(spark, bad, headers, table)
+    assert read_ingested(spark, table).count() == 0
+    rows = spark.createDataFrame([raw_row("a.xlsx", "2024-05-01"), raw_row("b.xlsx", "2024-05-01")], RAW_SCHEMA)
+    run = ingest_new_workbooks(spark, rows, headers, table)
+    commits = spark.read.parquet(f"{table}/commits")
+    half = commits.where("source_file != 'b.xlsx'").toPandas()
+    spark.createDataFrame(half, commits.schema).write.mode("overwrite").parquet(f"{table}/commits")
+    assert [r.source_file for r in read_ingested(spark, table).collect()] == ["a.xlsx"]
+    assert ingest_new_workbooks(spark, rows, headers, table) != run
+    assert sorted(r.source_file for r in read_ingested(spark, table).collect()) == ["a.xlsx", "b.xlsx"]
