@@ -23,7 +23,7 @@ from shelfscope.llm.checkpoints import stored
 
 #: A sentence: up to a full stop, exclamation or question mark before white space, or to the end of the line.
 SENTENCE = re.compile(r"[^\s](?:[^\n.!?]+|[.!?](?!\s|$))*[.!?]*")
-UNITS = "doc_id {id}, unit int, begin int, end int, words int, digest bigint, second bigint"
+UNITS = "doc_id {id}, unit int, begin int, end int, words int, digest bigint"
 
 
 #: Sentences of more words are cut after words chosen by their checksum, the same ones wherever a passage stands.
@@ -47,23 +47,25 @@ def sentences(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
 
 
 def hashed_sentences(documents: DataFrame) -> DataFrame:
-    """One row per sentence, with a 128-bit digest in two columns."""
+    """One row per sentence, with a 64-bit digest.
+
+    Two sentences in a billion billion share a digest by chance; as a passage
+    takes several in a row, that doesn't show.
+    """
     id_type = documents.schema["doc_id"].dataType
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: tuple[list, ...] = tuple([] for _ in range(7))
+            columns: tuple[list, ...] = tuple([] for _ in range(6))
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_id = doc_id.as_py()
                 for unit, (begin, end, words) in enumerate(sentences(text.as_py())):
-                    digest = xxhash.xxh3_128_intdigest(" ".join(words).encode("utf-8", "surrogatepass"))
-                    row = (doc_id, unit, begin, end, len(words), (digest >> 64) - (1 << 63),
-                           (digest & 0xFFFFFFFFFFFFFFFF) - (1 << 63))
-                    for column, value in zip(columns, row):
+                    digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) - (1 << 63)
+                    for column, value in zip(columns, (doc_id, unit, begin, end, len(words), digest)):
                         column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (to_arrow_type(id_type), *[pa.int32()] * 4, pa.int64(), pa.int64()))],
-                names=["doc_id", "unit", "begin", "end", "words", "digest", "second"])
+                [pa.array(c, t) for c, t in zip(columns, (to_arrow_type(id_type), *[pa.int32()] * 4, pa.int64()))],
+                names=["doc_id", "unit", "begin", "end", "words", "digest"])
 
     return documents.select("doc_id", "text").mapInArrow(convert, UNITS.format(id=id_type.simpleString()))
 
@@ -82,12 +84,12 @@ def repeated_passages(documents: DataFrame, least_words: int = 20,
     texts = (documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
              .where("doc_id is not null"))
     units = stored(hashed_sentences(texts))
-    firsts = (units.groupBy("digest", "second")
+    firsts = (units.groupBy("digest")
               .agg(F.count("*").alias("times"), F.min("doc_id").alias("kept_doc_id")).where("times > 1")
               .drop("times"))
-    again = units.join(firsts, ["digest", "second"])
-    places = (again.where("doc_id = kept_doc_id").groupBy("digest", "second").agg(F.min("unit").alias("kept_unit")))
-    repeats = (again.join(places, ["digest", "second"])
+    again = units.join(firsts, "digest")
+    places = (again.where("doc_id = kept_doc_id").groupBy("digest").agg(F.min("unit").alias("kept_unit")))
+    repeats = (again.join(places, "digest")
                .where("doc_id != kept_doc_id or unit != kept_unit")
                .select("doc_id", "unit", "begin", "end", "words", "kept_doc_id"))
     rows = repeats.groupBy("doc_id").agg(F.array_sort(F.collect_list(
