@@ -136,8 +136,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """The documents with a struct column ``contamination`` that says what they share with the benchmark.
 
     A window is ``window`` consecutive words of a benchmark item (``item_id``,
-    ``text``); an item of fewer words is one window, an item without words is
-    ignored. A document word inside any occurrence of a window is hit. The
+    ``text``); an item of fewer words is one window, an item without words or
+    text is ignored. A document word inside any occurrence of a window is hit. The
     struct has ``n_words``, ``n_hit``, ``spans`` (code-point ranges of hit
     words, merged) and ``item_ids`` (items with an occurring window, sorted).
 
@@ -147,7 +147,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     size is not limited.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
-                             F.col("text").cast("binary").alias("text"))
+                             F.col("text").cast("binary").alias("text")).where("text is not null")
     parts = []
     rows = documents.drop(result)
     for number, block in enumerate(_blocks(items)):
@@ -193,7 +193,7 @@ def _merged(rows: DataFrame, parts: list[str], text_column: str, result: str) ->
         return {"n_words": len(words), "n_hit": n_hit, "spans": [{"begin": b, "end": e} for b, e in joined],
                 "item_ids": sorted({i for part in found for i in part["item_ids"]})}
 
-    merged = F.udf(merge, RESULT)
+    merged = F.udf(merge, RESULT, useArrow=False)
     found = F.array(*parts) if parts else F.array().cast(f"array<{RESULT}>")
     return rows.withColumn(result, merged(F.col(text_column).cast("binary"), found)).drop(*parts)
 

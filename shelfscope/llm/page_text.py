@@ -3,7 +3,8 @@
 Every element of a page is rated by its characters for each tag, less where
 the text is links. The element whose children have the highest ratings in sum
 holds the article; other elements belong to it if they are at least as dense as
-the thinnest element between the article and the body.
+the thinnest element between the article and the body. So does the page's main
+heading, however short.
 """
 
 from __future__ import annotations
@@ -163,7 +164,7 @@ def main_text(html: str | None) -> str:
         node = todo.pop()
         if node.marked:
             continue
-        if node.density >= threshold and not any(c.chars for c in node.children):
+        if node.tag == "h1" or node.density >= threshold and not any(c.chars for c in node.children):
             node.marked = True
         todo += [c for c in node.children if c.chars and not c.dropped]
     for node in page.nodes:  # parents come first
