@@ -27,30 +27,31 @@ def group_sum(df: DataFrame, keys: list[str], measures: list[str],
     return out.orderBy(*[F.asc_nulls_last(k) for k in keys]) if order else out
 
 
-def group_aggregate(df: DataFrame, keys: list[str],
-                    spec: Mapping[str, str | Callable[[Column], Column]],
-                    sort_by: str | None = None) -> DataFrame:
-    """Aggregate by keys with a ``{column: function}`` spec.
+REDUCTIONS: dict[str, Callable[[Column], Column]] = {
+    "sum": lambda c: F.coalesce(exact_sum(c), F.lit(0)).cast("double"),
+    "mean": lambda c: F.try_divide(exact_sum(c).cast("double"), F.count(c)),
+    "min": F.min,
+    "max": F.max,
+    "count": F.count,
+    "nunique": F.count_distinct,
+    "median": F.median,
+}
+
 
-    A function is a name (``sum``, ``mean``, ``min``, ``max``, ``count``,
-    ``nunique``, ``median``) or any callable from a Column to an aggregate
-    Column, which also admits a grouped-aggregate pandas UDF.
+def group_aggregate(df: DataFrame, keys: list[str],
+                    spec: Mapping[str, tuple[str, str | Callable[[Column], Column]]],
+                    sort_by: Iterable[str] = ()) -> DataFrame:
+    """Aggregate by any keys with a ``{name: (column, reduction)}`` spec.
+
+    A reduction is a name of ``REDUCTIONS`` or the caller's own function from
+    a column to an aggregate of it, such as
+    ``lambda c: F.avg((c < 0).cast("double"))``. Built from Spark's aggregates,
+    it is combined inside each task first, so no group is gathered in one place.
     """
-    named = {
-        "sum": lambda c: F.coalesce(exact_sum(c), F.lit(0)).cast("double"),
-        "mean": F.avg,
-        "min": F.min,
-        "max": F.max,
-        "count": F.count,
-        "nunique": F.count_distinct,
-        "median": F.median,
-    }
-    exprs = []
-    for column, fn in spec.items():
-        agg = named[fn] if isinstance(fn, str) else fn
-        exprs.append(agg(F.col(column)).alias(column))
-    out = df.groupBy(*keys).agg(*exprs)
-    return out.orderBy(F.asc_nulls_last(sort_by)) if sort_by else out
+    out = df.groupBy(*keys).agg(*[
+        (REDUCTIONS[reduction] if isinstance(reduction, str) else reduction)(F.col(column)).alias(name)
+        for name, (column, reduction) in spec.items()])
+    return out.orderBy(*[F.asc_nulls_last(c) for c in sort_by]) if sort_by else out
 
 
 def period_totals(df: DataFrame, keys: list[str], period: str = "period",

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
+from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS, MARGIN_SHEETS
 from shelfscope.plans import quality, reports
 from shelfscope.sources.headers import validate_headers
 from shelfscope.sources.margins import (
@@ -25,7 +26,12 @@ from shelfscope.sources.margins import (
 )
 from shelfscope.session import new_folder, shared_folder
 from shelfscope.sources.sales import load_sales, read_typed_sales, write_by_month, write_sales
-from shelfscope.sources.tables import sales_sheet_rows, workbook_headers
+from shelfscope.sources.tables import read_table, sales_sheet_rows, workbook_headers
+from shelfscope.sources.workbooks import (
+    decode_workbooks,
+    typed_workbook_margins,
+    typed_workbook_sales,
+)
 
 
 # --- inputs -------------------------------------------------------------------
@@ -74,6 +80,32 @@ def run_margin_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return margin_rows(read_margin_tables(spark, output))
 
 
+def _workbook_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Delivered workbooks of one kind, dealt out evenly: a few can be most of the bytes."""
+    return (read_table(spark, folder, "workbook_files").where(F.col("kind") == kind)
+            .select(F.col("path").alias("source_file"), F.lit(None).alias("received_at"), "content")
+            .repartition(spark.sparkContext.defaultParallelism))
+
+
+def run_sales_xlsx_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales rows of the delivered ``.xlsx`` workbooks and what was rejected; returns the rows."""
+    output = new_folder(spark, "sales-workbooks")
+    typed, rejected = typed_workbook_sales(
+        decode_workbooks(_workbook_files(spark, folder, "ventas"), first_sheet_only=True))
+    typed.write.parquet(f"{output}/typed")
+    rejected.write.parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/typed")
+
+
+def run_margin_xlsx_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the margins of the delivered ``.xlsx`` workbooks, one table for each level; returns all rows."""
+    output = new_folder(spark, "margin-workbooks")
+    margins = typed_workbook_margins(decode_workbooks(
+        _workbook_files(spark, folder, "margen"), sheets=[sheet for sheet, *_ in MARGIN_SHEETS]))
+    margins.write.partitionBy("level").parquet(output)
+    return spark.read.schema(margins.schema).parquet(output).select(*margins.columns)
+
+
 def run_sales_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean sales by month; returns them."""
     output = new_folder(spark, "clean-sales")
@@ -87,6 +119,19 @@ def run_business_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.business_monthly_trend(load_clean_sales(spark, folder))
 
 
+def run_business_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.business_share_trend(load_clean_sales(spark, folder))
+
+
+def run_custom_group_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.custom_group_report(load_clean_sales(spark, folder))
+
+
+def run_sales_margin_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_margin_reconciliation(load_clean_sales(spark, folder),
+                                               load_margin(spark, folder, "product"))
+
+
 def run_hierarchy_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hierarchy_monthly_trend(load_clean_sales(spark, folder))
 
@@ -320,8 +365,6 @@ def run_analysis_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Outputs go below the session's shared folder (``spark.checkpoint.dir``),
     in ``shelfscope/analysis``; each call publishes a new complete run.
     """
-    from pyspark.sql import functions as F
-
     from shelfscope.plans import refresh
 
     output = f"{shared_folder(spark)}/shelfscope/analysis"

@@ -27,6 +27,7 @@ from shelfscope.operators.aggregates import (
     describe_periods,
     distinct_values,
     grand_total,
+    group_aggregate,
     group_distinct_count,
     group_sum,
     month_pivot,
@@ -39,7 +40,7 @@ from shelfscope.operators.cleaning import (
     fill_null_measures,
     filter_members,
 )
-from shelfscope.operators.joins import attach_value, null_safe_join
+from shelfscope.operators.joins import attach_value, join_mapped_key, null_safe_join
 from shelfscope.operators.outliers import iqr_filter, outlier_keys, quartile_fences
 from shelfscope.operators.periods import (
     DEFAULT_WINDOWS,
@@ -82,6 +83,42 @@ def business_monthly_trend(clean: DataFrame) -> DataFrame:
             .orderBy(*_asc("month", "business")))
 
 
+def business_share_trend(clean: DataFrame) -> DataFrame:
+    """Each business line's part of every month's sales; null in a month that adds up to 0."""
+    monthly = period_totals(clean, ["business"], by_month=True)
+    whole = F.sum("amount_exact").over(Window.partitionBy("month")).cast("double")
+    amount = F.col("amount_exact").cast("double")
+    return (monthly.select("month", "business", amount.alias("amount"),
+                           F.try_divide(amount, whole).alias("sales_share"))
+            .orderBy(*_asc("month", "business")))
+
+
+def custom_group_report(clean: DataFrame, keys: Iterable[str] = ("business", "brand"),
+                        spec=None, sort_by: Iterable[str] = ("amount", "business", "brand")) -> DataFrame:
+    """Clean sales by any columns, reduced as ``spec`` says (see ``group_aggregate``).
+
+    By default: sales, mean units a row, products and the part of rows that are
+    returns, by business and brand.
+    """
+    spec = spec or {
+        "amount": ("amount", "sum"), "avg_units": ("units", "mean"), "product_count": ("product_id", "nunique"),
+        "return_rate": ("amount", lambda c: F.avg((c < 0).cast("double")))}
+    return group_aggregate(clean, list(keys), spec, sort_by)
+
+
+def sales_margin_reconciliation(clean: DataFrame, margin_product: DataFrame, how: str = "outer") -> DataFrame:
+    """Sold products beside their margin rows.
+
+    ``how`` is ``left`` (all sold products), ``right`` (all margin rows),
+    ``inner`` (only matches) or ``outer`` (all of both). Codes match exactly; a
+    missing code matches nothing.
+    """
+    sold = group_sum(clean, ["product_id"], ["amount", "units"]).toDF(
+        "sold_product_id", "total_amount", "total_units")
+    margins = margin_product.select(F.col("product_id").alias("margin_product_id"), "margin_actual", "margin_budget")
+    return join_mapped_key(sold, margins, "sold_product_id", "margin_product_id", how)
+
+
 def hierarchy_monthly_trend(clean: DataFrame) -> DataFrame:
     """Monthly pesos and units per business, category and subcategory."""
     keys = ["month", "business", "category", "subcategory"]

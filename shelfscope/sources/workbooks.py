@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     IntegerType,
     StringType,
     StructField,
@@ -27,9 +28,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from shelfscope.config import MARGIN_SHEETS, SALES_HEADERS
+from shelfscope.config import MARGIN_SHEETS, MEASURES, SALES_HEADERS
+from shelfscope.functions.dates import parse_period
+from shelfscope.functions.text import strip_numeric_suffix
 from shelfscope.sources.margins import MarginTables
 
+#: Days from 1899-12-30, where spreadsheets count from, to 1904-01-01, where some do.
+DAYS_TO_1904 = 1462
+
 SHEET_ROW_SCHEMA = StructType([
     StructField("source_file", StringType()),
     StructField("received_at", TimestampNTZType()),
@@ -37,6 +43,9 @@ SHEET_ROW_SCHEMA = StructType([
     StructField("sheet", StringType()),
     StructField("row_number", IntegerType()),
     StructField("cells", ArrayType(StringType())),
+    StructField("numeric", ArrayType(BooleanType())),
+    StructField("date1904", BooleanType()),
+    StructField("error", StringType()),
 ])
 
 
@@ -48,10 +57,12 @@ def _decoder(sheets: list[str] | None, first_sheet_only: bool):
     """
 
     def decode(batches):
+        import decimal
         import io
         import posixpath
         import re
         import zipfile
+        import zlib
         from xml.etree import ElementTree
 
         import pyarrow as pa
@@ -64,6 +75,7 @@ def _decoder(sheets: list[str] | None, first_sheet_only: bool):
             ("source_file", pa.string()), ("received_at", pa.timestamp("us")),
             ("sheet_index", pa.int32()), ("sheet", pa.string()),
             ("row_number", pa.int32()), ("cells", pa.list_(pa.string())),
+            ("numeric", pa.list_(pa.bool_())), ("date1904", pa.bool_()), ("error", pa.string()),
         ])
         fields = schema.names
 
@@ -74,24 +86,29 @@ def _decoder(sheets: list[str] | None, first_sheet_only: bool):
             return n
 
         def text_of(node):
-            return "".join(t.text or "" for t in node.iter(f"{main}t"))
+            # Plain text, or runs of formatted text; phonetic hints are neither.
+            runs = [node, *node.findall(f"{main}r")]
+            return "".join(t.text or "" for run in runs for t in run.findall(f"{main}t"))
 
         def number_text(v):
-            # Whole numbers stored as 1062365.0 read as 1062365.
-            if v.endswith(".0") and v[:-2].lstrip("-").isdigit():
-                return v[:-2]
-            return v
+            # Whole numbers stored as 1062365.0 or 7.7E12 read as plain digits.
+            if v.lstrip("-").isdigit():
+                return v
+            number = decimal.Decimal(v)
+            return format(number.to_integral_value(), "f") if number == number.to_integral_value() else v
 
         def cell_value(c, shared):
             kind = c.get("t", "n")
             v = c.find(f"{main}v")
             if kind == "inlineStr":
-                return text_of(c)
+                return "".join(text_of(part) for part in c.findall(f"{main}is"))
             if v is None or v.text is None:
                 return None
             if kind == "s":
                 return shared[int(v.text)]
-            if kind in ("str", "e"):
+            if kind == "e":
+                return None
+            if kind in ("str", "d"):
                 return v.text
             if kind == "b":
                 return "TRUE" if v.text == "1" else "FALSE"
@@ -108,6 +125,8 @@ def _decoder(sheets: list[str] | None, first_sheet_only: bool):
                 targets = {r.get("Id"): r.get("Target")
                            for r in rels.iter(f"{pkg_rel}Relationship")}
                 book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
+                settings = book.find(f"{main}workbookPr")
+                date1904 = settings is not None and settings.get("date1904") in ("1", "true")
                 for index, sheet in enumerate(book.iter(f"{main}sheet")):
                     if first_sheet_only and index > 0:
                         break
@@ -117,30 +136,37 @@ def _decoder(sheets: list[str] | None, first_sheet_only: bool):
                     target = targets[sheet.get(f"{rel_ns}id")]
                     part = (target.lstrip("/") if target.startswith("/")
                             else posixpath.normpath(posixpath.join("xl", target)))
+                    number = 0
                     with zf.open(part) as stream:
                         for _, row in ElementTree.iterparse(stream):
                             if row.tag != f"{main}row":
                                 continue
-                            cells = {}
+                            # Rows and cells without a reference follow the one before.
+                            number = int(row.get("r", number + 1))
+                            cells, col = {}, 0
                             for c in row.iter(f"{main}c"):
                                 match = cell_ref.match(c.get("r", ""))
-                                col = column_index(match.group(1)) if match else len(cells) + 1
-                                cells[col] = cell_value(c, shared)
-                            width = max(cells) if cells else 0
-                            yield (index, title, int(row.get("r", "0")),
-                                   [cells.get(i) for i in range(1, width + 1)])
+                                col = column_index(match.group(1)) if match else col + 1
+                                cells[col] = cell_value(c, shared), c.get("t", "n") == "n"
+                            places = [cells.get(i, (None, False)) for i in range(1, max(cells, default=0) + 1)]
+                            yield (index, title, number, [value for value, _ in places],
+                                   [is_number for _, is_number in places], date1904, None)
                             row.clear()
 
+        def readable_rows(content):
+            # A workbook that breaks off gives no rows but the reason.
+            try:
+                rows = list(workbook_rows(content))
+            except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, IndexError,
+                    zlib.error, EOFError, decimal.InvalidOperation) as exc:
+                rows = [(None, None, None, None, None, None, f"unreadable workbook: {exc}")]
+            return rows
+
         for batch in batches:
             out = {f: [] for f in fields}
-            columns = [batch.column(n).to_pylist()
-                       for n in ("path", "modificationTime", "content")]
-            for path, modified, content in zip(*columns):
-                name = posixpath.basename(path)
-                arrived = modified.replace(tzinfo=None) if modified is not None else None
-                for index, title, row_number, cells in workbook_rows(content):
-                    for f, value in zip(fields, (name, arrived, index, title, row_number,
-                                                 cells)):
+            for source_file, arrived, content in zip(*(c.to_pylist() for c in batch.columns)):
+                for values in readable_rows(content):
+                    for f, value in zip(fields, (source_file, arrived, *values)):
                         out[f].append(value)
                     if len(out["source_file"]) >= 10000:
                         yield pa.RecordBatch.from_pydict(out, schema=schema)
@@ -151,19 +177,37 @@ def _decoder(sheets: list[str] | None, first_sheet_only: bool):
     return decode
 
 
+def decode_workbooks(files: DataFrame, sheets: list[str] | None = None,
+                     first_sheet_only: bool = False) -> DataFrame:
+    """One record per sheet row of every workbook in a table of files.
+
+    ``files`` has source_file, received_at and content (the bytes of the
+    ``.xlsx`` file). ``sheets`` keeps only sheets with those names;
+    ``first_sheet_only`` reads only each workbook's first sheet. Columns:
+    source_file, received_at, sheet_index (0-based), sheet, row_number, cells,
+    numeric (which cells hold numbers), date1904 (day numbers count from 1904)
+    and error. A workbook that can't be read gives one record with only the
+    error.
+    """
+    wanted = list(sheets) if sheets is not None else None
+    return (files.select("source_file", F.col("received_at").cast("timestamp_ntz").alias("received_at"), "content")
+            .mapInArrow(_decoder(wanted, first_sheet_only), SHEET_ROW_SCHEMA))
+
+
 def scan_workbooks(spark: SparkSession, path: str, sheets: list[str] | None = None,
                    first_sheet_only: bool = False, pattern: str = "*.xlsx") -> DataFrame:
-    """One record per sheet row of every workbook under ``path``.
+    """:func:`decode_workbooks` of every workbook under a folder.
 
-    ``sheets`` keeps only sheets with those names; ``first_sheet_only`` reads
-    only each workbook's first sheet. Columns: source_file (file name),
-    received_at, sheet_index (0-based), sheet, row_number, cells.
+    source_file is the path below the folder, so equal file names in two
+    folders are two workbooks; received_at is the file's modification time.
     """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString() + "/"
+    name = F.when(F.startswith("path", F.lit(root)), F.substring("path", len(root) + 1, 1 << 30)).otherwise(F.col("path"))
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path)
-             .select("path", "modificationTime", "content"))
-    wanted = list(sheets) if sheets is not None else None
-    return files.mapInArrow(_decoder(wanted, first_sheet_only), SHEET_ROW_SCHEMA)
+             .select(name.alias("source_file"), F.col("modificationTime").alias("received_at"), "content"))
+    return decode_workbooks(files, sheets, first_sheet_only)
 
 
 def header_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -205,6 +249,15 @@ def sales_tables(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sheet_rows, headers
 
 
+def _margin(position: int) -> Column:
+    """The margin in a cell; text that is no number fails naming workbook and sheet."""
+    text = F.trim(F.try_element_at("cells", F.lit(position)))
+    number = text.try_cast("double")
+    return F.when(text.isNotNull() & number.isNull(), F.raise_error(F.concat_ws(
+        " ", F.lit("workbook"), "source_file", F.lit("sheet"), "sheet", F.lit("row"), "row_number",
+        F.lit("has a margin that is no number:"), text))).otherwise(number).cast("double")
+
+
 def margin_tables(scanned: DataFrame) -> MarginTables:
     """The three margin sheets read by position from a margin workbook scan.
 
@@ -231,8 +284,74 @@ def margin_tables(scanned: DataFrame) -> MarginTables:
         body = sheet.filter(F.col("row_number") > 1).select(
             F.try_element_at("cells", F.lit(1)).alias(code),
             F.try_element_at("cells", F.lit(2)).alias(name),
-            F.try_element_at("cells", F.lit(3)).try_cast("double").alias(actual),
-            F.try_element_at("cells", F.lit(4)).try_cast("double").alias(budget),
+            _margin(3).alias(actual),
+            _margin(4).alias(budget),
         )
         tables.append(body.unionByName(check))
     return MarginTables(*tables)
+
+
+def typed_workbook_sales(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed sales rows and rejected rows of scanned sales workbooks.
+
+    Uses each workbook's first sheet. Every row is named by ``path`` (its
+    workbook) and ``row_number``. A workbook that can't be read or lacks a
+    required header is rejected whole, with one row that says why; rows without
+    a valid period are rejected one by one. Empty rows are skipped.
+    """
+    rows = scanned.filter((F.col("sheet_index") == 0) | F.col("error").isNotNull())
+    heads = rows.filter((F.col("row_number") == 1) | F.col("error").isNotNull()).select(
+        "source_file", "error", F.transform(F.coalesce("cells", F.array().cast("array<string>")), lambda h: F.trim(h)).alias("_headers"))
+    missing = F.filter(F.array(*[F.lit(h) for h, _ in SALES_HEADERS]),
+                       lambda h: ~F.coalesce(F.array_contains(F.array_compact("_headers"), h), F.lit(False)))
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).when(
+        F.size(missing) > 0, F.concat(F.lit("missing header: "), F.array_join(missing, ", ")))
+    heads = heads.withColumn("reason", reason)
+    found = (rows.filter((F.col("row_number") > 1) & F.exists("cells", lambda c: c.isNotNull())).drop("error")
+             .join(heads.filter(F.col("reason").isNull()).select("source_file", "_headers"), "source_file"))
+    position = F.array_position("_headers", SALES_HEADERS[0][0]).cast("int")
+    days = F.floor(_cell_for(SALES_HEADERS[0][0]).try_cast("double")) + F.when(F.col("date1904"), DAYS_TO_1904).otherwise(0)
+    period = F.when(F.try_element_at("numeric", position), days.cast("string")).otherwise(_cell_for(SALES_HEADERS[0][0]))
+    columns = [parse_period(period).alias("period")]
+    for header, name in SALES_HEADERS[1:]:
+        cell = _cell_for(header)
+        columns.append((cell.try_cast("double") if name in MEASURES
+                        else strip_numeric_suffix(cell) if name in ("ean", "product_id") else cell).alias(name))
+    typed = found.select(F.col("source_file").alias("path"), F.col("row_number").cast("bigint").alias("row_number"),
+                         *columns, "cells")
+    rejected = heads.filter(F.col("reason").isNotNull()).select(
+        F.col("source_file").alias("path"), F.lit(None).cast("bigint").alias("row_number"),
+        F.lit(None).cast("array<string>").alias("cells"), "reason")
+    bad_rows = typed.filter(F.col("period").isNull()).select("path", "row_number", "cells", F.lit("bad period").alias("reason"))
+    return typed.filter(F.col("period").isNotNull()).drop("cells"), rejected.unionByName(bad_rows)
+
+
+def typed_workbook_margins(scanned: DataFrame) -> DataFrame:
+    """Rows of the three margin sheets of every scanned margin workbook.
+
+    Sheets are found by name and read by position: code, name, actual and
+    budget margin. Columns: path, level, row_number, code, name, margin_actual,
+    margin_budget. A workbook that can't be read, lacks a sheet, has one that
+    isn't four columns wide or a margin that is no number fails the job with
+    an error that names it.
+    """
+    level = F.create_map(*[F.lit(x) for sheet, _, name, _ in MARGIN_SHEETS for x in (sheet, name)])
+    names = F.array(*[F.lit(sheet) for sheet, *_ in MARGIN_SHEETS])
+    sheets = (scanned.groupBy("source_file").agg(
+        F.max("error").alias("error"),
+        F.collect_set(F.when(F.col("row_number") == 1, F.struct("sheet", F.size("cells").alias("width")))).alias("found")))
+    missing = F.array_except(names, F.transform("found", lambda s: s["sheet"]))
+    wide = F.filter("found", lambda s: F.array_contains(names, s["sheet"]) & (s["width"] != 4))
+    fault = (F.when(F.col("error").isNotNull(), F.col("error"))
+             .when(F.size(missing) > 0, F.concat(F.lit("missing sheet "), F.array_join(missing, ", ")))
+             .when(F.size(wide) > 0, F.concat(F.lit("not four columns wide: sheet "), F.array_join(F.transform(wide, lambda s: s["sheet"]), ", "))))
+    checked = sheets.select("source_file", F.when(fault.isNotNull(), F.raise_error(F.concat_ws(
+        " ", F.lit("margin workbook"), "source_file", fault))).otherwise(F.lit(True)).cast("boolean").alias("right"))
+    rows = scanned.filter((F.col("row_number") > 1) & F.exists("cells", lambda c: c.isNotNull())
+                          & F.array_contains(names, F.col("sheet")))
+    # A full join, so that a workbook without rows is checked too.
+    return (rows.join(checked, "source_file", "full").filter("right and row_number is not null")
+            .select(F.col("source_file").alias("path"), level[F.col("sheet")].alias("level"),
+                    F.col("row_number").cast("bigint").alias("row_number"),
+                    F.try_element_at("cells", F.lit(1)).alias("code"), F.try_element_at("cells", F.lit(2)).alias("name"),
+                    _margin(3).alias("margin_actual"), _margin(4).alias("margin_budget")))

@@ -1,5 +1,6 @@
 """A minimal `.xlsx` writer for tests: inline strings and numbers only."""
 
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -32,8 +33,12 @@ def _cell(ref, value):
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
 
 
-def write_xlsx(path, sheets):
-    """sheets: list of (name, rows), rows a list of lists of cell values."""
+def write_xlsx(path, sheets, references=True, date1904=False):
+    """sheets: list of (name, rows), rows a list of lists of cell values.
+
+    Without ``references``, neither rows nor cells are numbered; ``date1904``
+    marks day numbers as counted from 1904.
+    """
     overrides, entries, rels = [], [], []
     for i, (name, _rows) in enumerate(sheets, start=1):
         overrides.append(f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType='
@@ -46,7 +51,7 @@ def write_xlsx(path, sheets):
     workbook = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                 '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
                 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-                f'<sheets>{"".join(entries)}</sheets></workbook>')
+                f'<workbookPr date1904="{int(date1904)}"/><sheets>{"".join(entries)}</sheets></workbook>')
     workbook_rels = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                      '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
                      f'relationships">{"".join(rels)}</Relationships>')
@@ -59,7 +64,8 @@ def write_xlsx(path, sheets):
             body = []
             for r, values in enumerate(rows, start=1):
                 cells = "".join(_cell(f"{_column(c)}{r}", v) for c, v in enumerate(values, 1))
-                body.append(f'<row r="{r}">{cells}</row>')
+                row = f'<row r="{r}">{cells}</row>'
+                body.append(row if references else re.sub(r' r="[A-Z]*[0-9]+"', "", row))
             zf.writestr(f"xl/worksheets/sheet{i}.xml",
                         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                         '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/'
