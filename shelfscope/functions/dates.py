@@ -47,8 +47,3 @@ def month_index(date: Column) -> Column:
     Differences of this index count calendar months, whatever the day.
     """
     return F.year(date) * 12 + F.month(date) - 1
-
-
-def month_offset(month: Column, months: int) -> Column:
-    """The calendar month ``months`` before ``month`` (negative: after)."""
-    return F.add_months(month_start(month), -months)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,20 +20,8 @@ def strip_numeric_suffix(code: Column) -> Column:
         .otherwise(code)
 
 
-_WHITE_SPACE = re.compile(r"\s+")
-
-
-def canonical_text(value: str | None) -> str | None:
-    """NFC form, trimmed, inner white space collapsed to one space, lower case."""
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFC", value)
-    text = _WHITE_SPACE.sub(" ", text.strip())
-    return text.lower()
-
-
 def canonical_name(names: Column) -> Column:
-    """Vectorised :func:`canonical_text` over Arrow batches of names.
+    """Names in NFC form, trimmed, with single spaces and in lower case.
 
     Spark has no Unicode normalisation function; callers apply this to the
     distinct spellings only, never to every fact row. The batch function is

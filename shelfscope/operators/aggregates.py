@@ -116,18 +116,6 @@ def describe_periods(totals: DataFrame, keys: list[str],
     )
 
 
-def period_average(totals: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean of each group's period sums of amount and units.
-
-    Periods without rows do not count; real zeros do.
-    """
-    n = F.count(F.lit(1))
-    return totals.groupBy(*keys).agg(
-        F.try_divide(F.sum("amount_exact").cast("double"), n).alias("avg_amount"),
-        F.try_divide(F.sum("units_exact").cast("double"), n).alias("avg_units"),
-    )
-
-
 def grand_total(df: DataFrame, value: str = "amount") -> DataFrame:
     """One row: the sum of ``value`` rounded half-even to a whole number (0
     when there are no rows)."""
@@ -189,6 +177,6 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str,
 
 __all__ = [
     "group_sum", "group_aggregate", "period_totals", "describe_periods",
-    "period_average", "grand_total", "distinct_values", "group_distinct_count",
+    "grand_total", "distinct_values", "group_distinct_count",
     "month_pivot", "approx_quantiles", "round_half_even",
 ]

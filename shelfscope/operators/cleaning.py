@@ -17,34 +17,6 @@ from shelfscope.config import (
 )
 
 
-def trim_headers(df: DataFrame) -> DataFrame:
-    """Strip white space around column names; case and values are untouched."""
-    return df.toDF(*[c.strip() for c in df.columns])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns by name; unknown names raise instead of passing silently."""
-    missing = [c for c in mapping if c not in df.columns]
-    if missing:
-        raise ValueError(f"cannot rename absent column(s): {', '.join(missing)}")
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def select_typed(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Keep only the declared columns, cast to the declared types."""
-    missing = [c for c in types if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing column(s): {', '.join(missing)}")
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
-
-
-def project_columns(df: DataFrame, keep: Iterable[str] | None = None,
-                    drop: Iterable[str] = ()) -> DataFrame:
-    """Keep ``keep`` in that order (all columns when None), then drop ``drop``."""
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*drop)
-
-
 def exclude_values(df: DataFrame, excluded: Mapping[str, Iterable]) -> DataFrame:
     """Drop rows whose column equals one of the listed values exactly.
 

@@ -12,12 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_same_key(left: DataFrame, right: DataFrame, key: str,
-                  how: str = "left") -> DataFrame:
-    """Join on one column present on both sides (kept once)."""
-    return left.join(right, key, how)
-
-
 def join_mapped_key(left: DataFrame, right: DataFrame, left_key: str,
                     right_key: str, how: str = "left") -> DataFrame:
     """Join ``left[left_key] == right[right_key]``; both key columns stay."""

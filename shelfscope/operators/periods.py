@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.dates import month_index, month_start
+from shelfscope.functions.dates import month_index
 from shelfscope.functions.numbers import exact_sum, relative_change
 
 
@@ -141,21 +141,6 @@ def anchor_scalar(totals: DataFrame, month: str = "month",
     return anchor.select(F.struct(*anchor.columns).alias("anchor")).scalar()
 
 
-def period_variations(totals: DataFrame, keys: list[str], value: str = "amount_exact",
-                      period: str = "period",
-                      windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Latest value and four relative changes per group.
-
-    ``totals`` holds exact sums per group and period (or month), e.g. from
-    :func:`shelfscope.operators.aggregates.period_totals`. Every group gets a
-    row, however old its last sale.
-    """
-    with_month = totals.withColumn("_month", month_start(F.col(period)))
-    anchor = anchor_scalar(with_month, "_month", windows)
-    return (with_offsets(with_month, "_month", anchor).groupBy(*keys)
-            .agg(*variation_columns(F.col(value), windows)))
-
-
 def fill_missing_months(monthly: DataFrame, key: str, month: str = "month",
                         measures: tuple[str, ...] = ("amount", "units"),
                         start: Column | None = None,

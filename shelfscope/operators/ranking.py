@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def sort_ascending(df: DataFrame, *columns: str) -> DataFrame:
-    """Ascending by the columns, nulls last."""
-    return df.orderBy(*[F.asc_nulls_last(c) for c in columns])
-
-
 def sort_descending(df: DataFrame, column: str, *tie_breakers: str) -> DataFrame:
     """Largest first, nulls last, then the tie-breakers ascending."""
     return df.orderBy(F.desc_nulls_last(column), *[F.asc_nulls_last(c) for c in tie_breakers])

@@ -31,7 +31,6 @@ from shelfscope.operators.aggregates import (
     group_distinct_count,
     group_sum,
     month_pivot,
-    period_average,
     period_totals,
 )
 from shelfscope.operators.cleaning import (
@@ -51,7 +50,7 @@ from shelfscope.operators.periods import (
     variation_columns,
     with_offsets,
 )
-from shelfscope.operators.ranking import sort_ascending, sort_descending, top_k_per_group
+from shelfscope.operators.ranking import sort_descending, top_k_per_group
 
 VARIATION_COLUMNS = ["latest_amount", "change_month", "change_quarter",
                      "change_semester", "change_year"]
