@@ -19,14 +19,15 @@ VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
 def _parsed_lines(documents: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``tokens``, ``leaf`` and ``form`` of every line long enough."""
+    """``doc_id``, ``line`` (from 0), ``masked`` text, ``leaf`` and ``form`` of every line long enough."""
     line = F.trim(F.col("content"))
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
     return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-            .select("doc_id", "line", F.split(masked, r"\s+").alias("tokens"))
+            .select("doc_id", "line", masked.alias("masked"))
+            .withColumn("tokens", F.split("masked", r"\s+"))
             .where(F.size("tokens") >= least_tokens)
             .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
-            .withColumn("form", F.xxhash64("tokens")))
+            .withColumn("form", F.xxhash64("tokens")).drop("tokens"))
 
 
 def _agreement(tokens: Column, others: Column) -> Column:
@@ -56,7 +57,8 @@ def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.
                                        F.min("low").alias("low"), F.max("high").alias("high"))
              .where("forms > 1 and low < high").select("leaf", "head"))
     variants = stored(parsed.join(mixed, "leaf").groupBy("leaf", "head", "form")
-                      .agg(F.any_value("tokens").alias("tokens")))
+                      .agg(F.any_value("masked").alias("masked"))
+                      .select("leaf", "head", "form", F.split("masked", r"\s+").alias("tokens")))
     heads = variants.where("form = head").select("leaf", F.col("tokens").alias("head_tokens"))
     alike = (variants.where("form != head").join(heads, "leaf")
              .where(_agreement(F.col("tokens"), F.col("head_tokens")) >= similarity)
