@@ -9,7 +9,9 @@ byte for each character. Names, paths and placeholders compress; keys don't.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import Column
@@ -25,6 +27,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE_WORDS = (*ASSIGNED_NAMES, "credential", "authorization", "bearer", "private key", "private_key", "signature",
                    "access key", "access_key", "client_id", "passphrase")
+SENSITIVE = re.compile("|".join(sorted(map(re.escape, SENSITIVE_WORDS), key=len, reverse=True)))
 STRING = re.compile(r"[A-Za-z0-9+/_.=~-]{12,}")
 #: Characters after a sensitive word in which strings are looked at, and before a string that count as its surroundings.
 REACH, SURROUNDINGS = 64, 256
@@ -71,18 +74,24 @@ def _patterned(text: str, lowered: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _near_sensitive_words(text: str, lowered: str) -> set[tuple[int, int]]:
-    """Strings of letters and digits that follow a sensitive word closely."""
-    found = set()
-    for word in SENSITIVE_WORDS:
-        at = lowered.find(word)
-        while at >= 0:
-            for m in STRING.finditer(text, at + len(word), min(len(text), at + len(word) + REACH)):
-                whole = STRING.match(text, m.start())
-                if re.search("[0-9]", whole[0]) and re.search("[A-Za-z]", whole[0]):
-                    found.add(whole.span())
-            at = lowered.find(word, at + 1)
-    return found
+def _near_sensitive_words(text: str, lowered: str) -> list[tuple[int, int]]:
+    """Strings of letters and digits that follow a sensitive word closely.
+
+    A string that has sensitive words inside starts after the last of them.
+    """
+    begins: dict[int, int] = {}
+    run = (0, 0)
+    for word in SENSITIVE.finditer(lowered):
+        limit = min(len(text), word.end() + REACH)
+        for m in STRING.finditer(text, word.end(), limit):
+            begin, end = m.span()
+            if end == limit:  # it may go on
+                if not run[0] <= begin < run[1]:
+                    run = STRING.match(text, begin).span()
+                end = run[1]
+            begins[end] = begin
+    return [(begin, end) for end, begin in begins.items()
+            if re.search("[0-9]", text[begin:end]) and re.search("[A-Za-z]", text[begin:end])]
 
 
 def secret_spans(text: str | None, novelty: Novelty, least_novelty: float) -> list[dict]:
@@ -91,10 +100,11 @@ def secret_spans(text: str | None, novelty: Novelty, least_novelty: float) -> li
     lowered = text.lower()
     if len(lowered) != len(text):  # a few letters grow when lower-cased
         lowered = "".join(c.lower()[0] for c in text)
-    spans = _patterned(text, lowered)
+    spans = sorted(_patterned(text, lowered))
     results = [(begin, kind, end, novelty.of(text, begin, end)) for begin, kind, end in spans]
+    starts, reached = [b for b, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
     for begin, end in _near_sensitive_words(text, lowered):
-        if not any(b < end and begin < e for b, _, e in spans):
+        if reached[bisect_left(starts, end)] <= begin:
             added = novelty.of(text, begin, end)
             if added >= least_novelty:
                 results.append((begin, 3, end, added))

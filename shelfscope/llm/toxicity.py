@@ -71,14 +71,14 @@ class Lexicon:
         """Sum of weights, and the same for each of the words (20 added, so that one hit in a short text isn't all)."""
         plain = folded(text)
         best: dict[int, float] = {}
-        excepted: list[tuple[int, int]] = []
+        excepted: set[int] = set()
         for end, (length, weight) in self.automaton.iter(plain):
             start = end - length + 1
             if weight is None:
-                excepted.append((start, end))
+                excepted.update(range(start, end))
             elif weight > best.get(start, 0.0):
                 best[start] = weight
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in excepted))
+        total = sum(w for at, w in best.items() if at not in excepted)
         return math.log1p(total), total / (20 + len(plain.split())) if total else 0.0
 
     def score(self, text: str | None) -> float:

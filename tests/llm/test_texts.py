@@ -24,6 +24,14 @@ def test_secrets_have_kind_and_place(spark):
                      8: [("assign", f"password={HEX}"), ("hex", HEX)]}
 
 
+def test_strings_full_of_sensitive_words_take_linear_time():
+    novelty = secrets.Novelty(secrets.IDENTIFIERS)
+    text = "secrettoken" * 200_000 + KEY
+    found = secrets.secret_spans(text, novelty, 0.7)
+    assert [(s["kind"], text[s["begin"]:s["end"]]) for s in found] == [("novel", KEY)]
+    assert secrets.secret_spans(f"password={HEX} " * 20_000, novelty, 2.0)[-1]["kind"] == "hex"
+
+
 def test_a_learned_lexicon_tells_held_out_texts_apart(spark, prose):
     # Invented insults, some written with digits or letters of another script.
     rude = ["blorkhead", "Bl0rkhead", "blorkhеads", "gnarfling", "GNARFLING!"]
