@@ -13,6 +13,8 @@ counts) are ranked exactly. The result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,18 +25,22 @@ _ACCURACY = 10000
 _MARGIN = 2.0 / _ACCURACY
 
 
-def exact_quantiles(df: DataFrame, value: str, probabilities: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probabilities: list[float],
+                    keys: Sequence[str] = ()) -> DataFrame:
     """One row: ``n`` and the exact interpolated quantile ``q<k>`` for each
     probability (``q0``, ``q1``, ...), over the non-null values of ``value``.
 
-    With no values every quantile is null and n is 0.
+    With no values every quantile is null and n is 0. With ``keys`` there is
+    one row for each of their combinations that has values and no null key.
     """
     v = F.col(value).cast("double")
-    values = df.select(v.alias("v")).filter(F.col("v").isNotNull())
+    values = df.select(*keys, v.alias("v")).filter(F.col("v").isNotNull())
+    # Without keys, a table of brackets has one row per probability.
+    small = (lambda table: table) if keys else F.broadcast
     k_range = range(len(probabilities))
     lows = [max(0.0, p - _MARGIN) for p in probabilities]
     highs = [min(1.0, p + _MARGIN) for p in probabilities]
-    sketch = values.agg(
+    sketch = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("v").alias("vmin"), F.max("v").alias("vmax"),
         F.percentile_approx("v", lows, _ACCURACY).alias("lo"),
@@ -51,26 +57,25 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float]) -> Da
             (F.col("vmax") if highs[k] >= 1 else F.col("hi")[k]).alias("hi"),
             i.alias("i"), F.least(i + 1, F.col("n") - 1).alias("j"), (h - i).alias("w"),
         ))
-    brackets = sketch.select("n", F.inline(F.array(*per_target)))
-    # Each value once per target, with that target's bracket. The bracket
-    # table has one row per probability, so broadcasting it is bounded.
-    tagged = (values.select("v", F.explode(F.array(*[F.lit(k) for k in k_range])).alias("t"))
-              .join(F.broadcast(brackets.select("t", "lo", "hi")), "t"))
+    brackets = sketch.select(*keys, "n", F.inline(F.array(*per_target)))
+    # Each value once per target, with that target's bracket.
+    tagged = (values.select(*keys, "v", F.explode(F.array(*[F.lit(k) for k in k_range])).alias("t"))
+              .join(small(brackets.select(*keys, "t", "lo", "hi")), [*keys, "t"]))
     # Per target: rows below the bracket, the largest value below it and the
     # smallest above it (an order statistic can sit one rank outside the
     # sketch's bracket), then counts per distinct value inside the bracket.
-    edges = tagged.groupBy("t").agg(
+    edges = tagged.groupBy(*keys, "t").agg(
         F.count(F.when(F.col("v") < F.col("lo"), 1)).alias("below"),
         F.max(F.when(F.col("v") < F.col("lo"), F.col("v"))).alias("prev"),
         F.min(F.when(F.col("v") > F.col("hi"), F.col("v"))).alias("next"),
     )
     inside = (tagged.filter(F.col("v").between(F.col("lo"), F.col("hi")))
-              .groupBy("t", "v").agg(F.count(F.lit(1)).alias("c")))
+              .groupBy(*keys, "t", "v").agg(F.count(F.lit(1)).alias("c")))
     # Cumulative counts within each target's bracket; the window is
     # partitioned by target and sees only bracketed distinct values.
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(edges, "t", "right")
-              .join(F.broadcast(brackets.select("t", "i", "j", "w", "n")), "t")
+    w = Window.partitionBy(*keys, "t").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (inside.join(edges, [*keys, "t"], "right")
+              .join(small(brackets.select(*keys, "t", "i", "j", "w", "n")), [*keys, "t"])
               .withColumn("upto", F.col("below") + F.sum("c").over(w))
               .withColumn("from", F.col("upto") - F.col("c")))
 
@@ -84,21 +89,22 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: list[float]) -> Da
             F.when(F.first(r) == top, F.first("next")),
         )
 
-    picks = ranked.groupBy("t", "i", "j", "w", "n").agg(
+    picks = ranked.groupBy(*keys, "t", "i", "j", "w", "n").agg(
         pick("i").alias("xi"), pick("j").alias("xj"))
     quantile = F.col("xi") + F.col("w") * (F.col("xj") - F.col("xi"))
-    # A global aggregate over the per-target rows: exactly one row, also when
-    # there are no values.
-    return picks.agg(
+    # Without keys this is a global aggregate: exactly one row, also when there
+    # are no values.
+    return picks.groupBy(*keys).agg(
         F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n"),
         *[F.max(F.when(F.col("t") == k, quantile)).alias(f"q{k}") for k in k_range])
 
 
-def quartile_fences(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:
-    """One row: n, q1, q3, iqr, lower_fence, upper_fence."""
-    q = exact_quantiles(df, value, [0.25, 0.75])
+def quartile_fences(df: DataFrame, value: str, k: float = 1.5, keys: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per combination of ``keys``: n, q1, q3, iqr, lower_fence, upper_fence."""
+    q = exact_quantiles(df, value, [0.25, 0.75], keys)
     iqr = F.col("q1") - F.col("q0")
     return q.select(
+        *keys,
         "n",
         F.col("q0").alias("q1"),
         F.col("q1").alias("q3"),

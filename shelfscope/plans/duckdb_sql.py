@@ -456,6 +456,7 @@ FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2"""
                               ("brand", "margin_brand", "brand"),
                               ("product", "margin_product", "product_id")])
 
+_ATTRIBUTES = ["product_name", "ean", "plu", "business", "category", "subcategory", "brand"]
 _SHEET = ("period, ean, product_id, product_name, plu, business, category, subcategory, "
           "brand, amount, units")
 
@@ -529,6 +530,82 @@ SELECT p.source_file, p.received_at, coalesce(p.accepted, false) AS accepted, p.
 FROM per_file p"""
 
 
+PRODUCT_MASTER_SQL = "WITH" + TYPED_SALES_CTE + ", picks AS (" + "\nUNION ALL\n".join(
+    f"""SELECT product_id, '{name}' AS attribute, first({name} ORDER BY n DESC, {name}) AS pick
+        FROM (SELECT product_id, {name}, count(*) AS n FROM typed WHERE {name} IS NOT NULL GROUP BY ALL)
+        GROUP BY product_id""" for name in _ATTRIBUTES) + """)
+SELECT t.product_id, """ + ", ".join(f"(any_value(pick) FILTER (WHERE attribute = '{name}')) AS {name}" for name in _ATTRIBUTES) + """,
+       any_value(t.lo) AS first_month, any_value(t.hi) AS last_month
+FROM (SELECT product_id, CAST(date_trunc('month', min(period)) AS DATE) AS lo,
+             CAST(date_trunc('month', max(period)) AS DATE) AS hi
+      FROM typed WHERE product_id IS NOT NULL GROUP BY product_id) t
+LEFT JOIN picks USING (product_id) GROUP BY t.product_id"""
+
+PRODUCT_ABC_CLASSES_SQL = "WITH" + CLEAN_SALES_CTE + f""",
+totals AS (SELECT product_id, sum(CAST(amount AS {_DEC})) AS a FROM clean GROUP BY product_id),
+ranked AS (
+    SELECT *, row_number() OVER w AS r, sum(a) OVER w AS upto, (SELECT sum(a) FROM totals) AS g
+    FROM totals WINDOW w AS (ORDER BY a DESC, product_id ASC NULLS LAST ROWS UNBOUNDED PRECEDING)
+)
+SELECT product_id, r AS sales_rank, CAST(a AS DOUBLE) AS total_amount, CAST(upto AS DOUBLE) AS cumulative_amount,
+       CASE WHEN g > 0 THEN CAST(upto AS DOUBLE) / CAST(g AS DOUBLE) END AS cumulative_share,
+       CASE WHEN g <= 0 THEN NULL WHEN CAST(upto - a AS DOUBLE) / CAST(g AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(upto - a AS DOUBLE) / CAST(g AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""
+
+PRODUCT_MARGIN_SCREENING_BY_BUSINESS_SQL = "WITH" + TYPED_SALES_CTE + """,
+homes AS (
+    SELECT product_id, first(business ORDER BY n DESC, business) AS business
+    FROM (SELECT product_id, business, count(*) AS n FROM typed WHERE business IS NOT NULL GROUP BY ALL)
+    WHERE product_id IS NOT NULL GROUP BY product_id
+),
+placed AS (SELECT m.*, h.business FROM margin_product m LEFT JOIN homes h USING (product_id)),
+fences AS (
+    SELECT business, quantile_cont(margin_actual, 0.25) AS q1, quantile_cont(margin_actual, 0.75) AS q3
+    FROM placed WHERE business IS NOT NULL GROUP BY business
+)
+SELECT p.business, product_id, product_name, margin_actual AS margin_points,
+       q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       CASE WHEN p.business IS NOT NULL THEN coalesce(
+           margin_actual BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1), false) END AS typical
+FROM placed p LEFT JOIN fences f ON p.business = f.business"""
+
+GROSS_PROFIT_VS_BUDGET_SQL = "WITH" + CLEAN_SALES_CTE + "," + _fences_cte("margin_product") + """,
+margins AS (
+    SELECT product_id, any_value(margin_actual) AS actual, any_value(margin_budget) AS budget
+    FROM (SELECT DISTINCT product_id, margin_actual, margin_budget FROM kept
+          WHERE margin_budget IS NOT NULL AND product_id IS NOT NULL)
+    GROUP BY product_id HAVING count(*) = 1
+)
+SELECT business, sum(amount) AS amount, coalesce(sum(amount) FILTER (WHERE actual IS NOT NULL), 0) AS covered_amount,
+       coalesce(sum(amount * actual / 100), 0) AS profit_actual, coalesce(sum(amount * budget / 100), 0) AS profit_budget,
+       coalesce(sum(amount * (actual - budget) / 100), 0) AS profit_gap
+FROM clean LEFT JOIN margins USING (product_id) GROUP BY business"""
+
+SALES_CHANGE_DRIVERS_SQL = "WITH" + CLEAN_SALES_CTE + """,
+latest AS (SELECT date_trunc('month', max(period)) AS t FROM clean),
+sides AS (
+    SELECT business, product_id, coalesce(sum(amount) FILTER (WHERE date_trunc('month', period) = t), 0) AS a1,
+           coalesce(sum(units) FILTER (WHERE date_trunc('month', period) = t), 0) AS u1,
+           coalesce(sum(amount) FILTER (WHERE date_trunc('month', period) < t), 0) AS a0,
+           coalesce(sum(units) FILTER (WHERE date_trunc('month', period) < t), 0) AS u0
+    FROM clean, latest WHERE date_trunc('month', period) IN (t, t - INTERVAL 12 MONTH) GROUP BY business, product_id
+)
+SELECT business, sum(a0) AS base_amount, sum(a1) AS latest_amount,
+       coalesce(sum((a1 / u1 - a0 / u0) * u1) FILTER (WHERE u0 > 0 AND u1 > 0), 0) AS price_effect,
+       coalesce(sum((u1 - u0) * a0 / u0) FILTER (WHERE u0 > 0 AND u1 > 0), 0) AS volume_effect,
+       coalesce(sum(a1 - a0) FILTER (WHERE NOT (u0 > 0 AND u1 > 0)), 0) AS assortment_effect
+FROM sides GROUP BY business"""
+
+SALES_REDELIVERY_MERGE_SQL = "WITH" + TYPED_SALES_CTE + f""",
+numbered AS (
+    SELECT DISTINCT regexp_replace(source_file, '_v2\\.xlsx$', '.xlsx') AS delivery, {_SHEET},
+           row_number() OVER (PARTITION BY source_file, {_SHEET}) AS copy
+    FROM typed
+)
+SELECT delivery, {_SHEET} FROM numbered"""
+
+
 def _thousands(x: str) -> str:
     return f"replace(format('{{:,.0f}}', {x}), ',', '.')"
 
@@ -619,6 +696,12 @@ def duckdb_queries() -> dict[str, str]:
         "product_sales_share": PRODUCT_SALES_SHARE_SQL,
         "hierarchy_monthly_trend": HIERARCHY_MONTHLY_TREND_SQL,
         "top_brands_per_business": TOP_BRANDS_PER_BUSINESS_SQL,
+        "product_master": PRODUCT_MASTER_SQL,
+        "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+        "product_margin_screening_by_business": PRODUCT_MARGIN_SCREENING_BY_BUSINESS_SQL,
+        "gross_profit_vs_budget": GROSS_PROFIT_VS_BUDGET_SQL,
+        "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
+        "sales_redelivery_merge": SALES_REDELIVERY_MERGE_SQL,
     }
     out["sales_incremental_ingest"] = SALES_WORKBOOK_INGEST_SQL
     out["sales_stream_ingest"] = SALES_WORKBOOK_INGEST_SQL

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS, MARGIN_SHEETS
-from shelfscope.plans import quality, reports
+from shelfscope.plans import products, quality, reports
 from shelfscope.sources.headers import validate_headers
 from shelfscope.sources.margins import (
     MarginTables,
@@ -113,6 +113,14 @@ def run_sales_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return read_typed_sales(spark, output)
 
 
+def run_sales_redelivery_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales by month with rows delivered twice counted once; returns them."""
+    output = new_folder(spark, "merged-sales")
+    merged = products.merge_redeliveries(load_typed_sales(spark, folder))
+    write_by_month(merged, output)
+    return spark.read.schema(merged.schema).parquet(output).select(*merged.columns)
+
+
 # --- business reports -------------------------------------------------------------
 
 def run_business_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,6 +275,22 @@ def run_product_amount_quartiles_approx(spark: SparkSession, folder: str) -> Dat
     return reports.product_amount_quartiles_approx(load_clean_sales(spark, folder))
 
 
+def run_product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the product table; returns it."""
+    output = new_folder(spark, "products")
+    master = products.product_master(load_typed_sales(spark, folder))
+    master.write.parquet(output)
+    return spark.read.schema(master.schema).parquet(output)
+
+
+def run_product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_abc_classes(load_clean_sales(spark, folder))
+
+
+def run_sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return products.sales_change_drivers(load_clean_sales(spark, folder))
+
+
 def run_product_drilldown(spark: SparkSession, folder: str,
                           brands: Iterable[str] = DEFAULT_DRILLDOWN_BRANDS) -> DataFrame:
     return reports.product_drilldown(load_typed_sales(spark, folder),
@@ -320,6 +344,15 @@ def run_product_margin_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_margin_outliers(load_margin(spark, folder, "product"))
 
 
+def run_product_margin_screening_by_business(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_margin_screening_by_business(load_typed_sales(spark, folder),
+                                                         load_margin(spark, folder, "product"))
+
+
+def run_gross_profit_vs_budget(spark: SparkSession, folder: str) -> DataFrame:
+    return products.gross_profit_vs_budget(load_clean_sales(spark, folder), load_margin(spark, folder, "product"))
+
+
 def run_margin_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.margin_duplicate_keys(load_margins(spark, folder))
 

@@ -109,13 +109,17 @@ def late_rows_from_monthly(monthly: DataFrame) -> DataFrame:
 def duplicate_sales_rows(typed: DataFrame) -> DataFrame:
     """Sheet rows occurring more than once, with copies and workbooks.
 
-    Grouping treats nulls as equal. Rows are first counted per (row,
-    workbook), combined map-side, so a group of copies that holds a large
+    Grouping treats nulls as equal. Digests of rows are counted first, so that
+    only rows whose digest repeats are shuffled whole. Those are counted per
+    (row, workbook), combined map-side, so a group of copies that holds a large
     share of all rows arrives as one partial count per task; the second
     aggregation sums the copies and counts the workbooks.
     """
-    per_workbook = typed.groupBy(*SHEET_COLUMNS, "source_file").agg(
-        F.count(F.lit(1)).alias("n"))
+    marked = typed.withColumn("_digest", F.xxhash64(*SHEET_COLUMNS))
+    repeated = (marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= 2).select("_digest"))
+    per_workbook = (marked.join(repeated, "_digest", "left_semi")
+                    .groupBy(*SHEET_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n")))
     return (per_workbook.groupBy(*SHEET_COLUMNS)
             .agg(F.sum("n").cast("long").alias("copies"),
                  F.count(F.lit(1)).cast("long").alias("workbooks"))
