@@ -21,13 +21,14 @@ position, so groups that skip months get correct baselines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import month_index
-from shelfscope.functions.numbers import exact_sum, relative_change
+from shelfscope.functions.numbers import relative_change
 
 
 class Windows(NamedTuple):
@@ -41,26 +42,22 @@ DEFAULT_WINDOWS = Windows()
 
 
 def anchor_table(totals: DataFrame, month: str = "month",
-                 windows: Windows = DEFAULT_WINDOWS, total_of: str | None = None) -> DataFrame:
+                 windows: Windows = DEFAULT_WINDOWS, totals_of: Sequence[str] = ()) -> DataFrame:
     """One row describing the comparison months of ``totals``.
 
     Columns: latest_month, previous_month, year_ago_month, quarter_covered,
     semester_covered, months, and the internal ``latest_index``. The set of
     distinct months is bounded by the calendar span of the data, so the
-    partial aggregate of every task is small. With ``total_of`` the row also
-    carries ``grand_total``, the exact sum of that column rounded half-even,
-    from the same pass.
+    partial aggregate of every task is small. For each column of
+    ``totals_of`` the row also carries ``total_<column>``, its sum, from the same
+    pass.
     """
     # Reduce to one row per month first (a plain hash aggregation), then
     # gather the months present, which the calendar bounds.
     per_month = totals.groupBy(month_index(F.col(month)).alias("_idx")).agg(
-        exact_sum(F.col(total_of)).alias("_total") if total_of is not None
-        else F.count(F.lit(1)).alias("_rows"))
-    extra = []
-    if total_of is not None:
-        extra.append(F.bround(F.coalesce(F.sum("_total"), F.lit(0)), 0)
-                     .cast("double").alias("grand_total"))
-    base = per_month.agg(F.array_distinct(F.collect_set("_idx")).alias("_months"), *extra)
+        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"total_{c}") for c in totals_of])
+    sums = [F.coalesce(F.sum(f"total_{c}"), F.lit(0)).alias(f"total_{c}") for c in totals_of]
+    base = per_month.agg(F.array_distinct(F.collect_set("_idx")).alias("_months"), *sums)
     latest = F.array_max("_months")
 
     def covered(lo: int, hi: int) -> Column:
@@ -80,7 +77,7 @@ def anchor_table(totals: DataFrame, month: str = "month",
         covered(*windows.semester).alias("semester_covered"),
         F.size("_months").cast("long").alias("months"),
         latest.alias("latest_index"),
-        *([F.col("grand_total")] if total_of is not None else []),
+        *[f"total_{c}" for c in totals_of],
     )
 
 
@@ -135,9 +132,13 @@ def variation_columns(value: Column, windows: Windows = DEFAULT_WINDOWS) -> list
 
 
 def anchor_scalar(totals: DataFrame, month: str = "month",
-                  windows: Windows = DEFAULT_WINDOWS, total_of: str | None = None) -> Column:
-    """The anchor as a scalar subquery: one struct, computed once per query."""
-    anchor = anchor_table(totals, month, windows, total_of)
+                  windows: Windows = DEFAULT_WINDOWS, totals_of: Sequence[str] = ()) -> Column:
+    """The anchor as a scalar subquery: one struct, computed once per query.
+
+    If ``totals`` is aggregated and ``totals_of`` names all measures that the
+    query takes from it, Spark runs that aggregation once for both.
+    """
+    anchor = anchor_table(totals, month, windows, totals_of)
     return anchor.select(F.struct(*anchor.columns).alias("anchor")).scalar()
 
 

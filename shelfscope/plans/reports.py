@@ -17,7 +17,6 @@ from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
 from shelfscope.functions.dates import month_start
 from shelfscope.functions.formatting import format_percent, format_scaled, format_thousands
 from shelfscope.functions.numbers import (
-    MEASURE_DECIMAL,
     exact_sum,
     points_to_ratio,
     round_half_even,
@@ -247,14 +246,13 @@ def group_variations(clean: DataFrame, keys: list[str],
                      windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Latest-month sales and four relative changes per group.
 
-    One aggregation over clean rows: every measure is a conditional sum by
-    months-before-anchor, and the months present in a baseline window are a
-    set of at most six offsets. The anchor is a one-row scalar subquery.
+    Sales are summed per group and month first; the anchor month and the
+    changes both come from those sums, so the sales are read once.
     """
-    rows = clean.withColumn("_month", month_start(F.col("period")))
-    anchor = anchor_scalar(rows, "_month", windows)
-    out = (with_offsets(rows, "_month", anchor).groupBy(*keys)
-           .agg(*variation_columns(F.col("amount").cast(MEASURE_DECIMAL), windows)))
+    monthly = period_totals(clean, keys, by_month=True)
+    anchor = anchor_scalar(monthly, "month", windows, ["amount_exact"])
+    out = (with_offsets(monthly, "month", anchor).groupBy(*keys)
+           .agg(*variation_columns(F.col("amount_exact"), windows)))
     return out.select(*keys, *VARIATION_COLUMNS).orderBy(*_asc(*keys))
 
 
@@ -273,41 +271,11 @@ def scorecard(clean: DataFrame, keys: list[str],
     * margin: margin_actual / 100 rounded half-even to 3 decimals, from the
       margin rows whose key equals the group exactly
 
-    The whole card is one aggregation over clean rows: sums are additive,
-    the distinct periods and window months are bounded sets, and the distinct
-    product count is rewritten by Spark into a two-stage aggregation keyed by
-    (group, product). The anchor month, window coverage and grand total come
-    from one scalar subquery over the same rows.
+    Everything but the product count comes from one set of sums per group and
+    period.
     """
-    rows = clean.withColumn("_month", month_start(F.col("period")))
-    anchor = anchor_scalar(rows, "_month", windows, total_of="amount")
-    amount = F.col("amount").cast(MEASURE_DECIMAL)
-    n_periods = F.count_distinct(F.col("period"))
-    aggs = [
-        F.bround(F.coalesce(exact_sum(F.col("amount")), F.lit(0)), 0).cast("double")
-        .alias("total_amount"),
-        F.coalesce(exact_sum(F.col("units")), F.lit(0)).cast("double").alias("total_units"),
-        F.try_divide(F.coalesce(exact_sum(F.col("amount")), F.lit(0)).cast("double"), n_periods)
-        .alias("avg_amount"),
-        F.try_divide(F.coalesce(exact_sum(F.col("units")), F.lit(0)).cast("double"), n_periods)
-        .alias("avg_units"),
-        *variation_columns(amount, windows),
-    ]
-    if with_product_count:
-        aggs.append(F.count_distinct(F.col("product_id")).cast("long").alias("product_count"))
-    core = (with_offsets(rows, "_month", anchor).groupBy(*keys).agg(*aggs)
-            .withColumn("sales_share", F.try_divide(F.col("total_amount"),
-                                                    anchor["grand_total"])))
-    columns = [*keys, "total_amount", "total_units", "avg_amount", "avg_units",
-               "latest_amount"]
-    if margin is not None:
-        core = attach_value(core, margin, keys[0], margin_key,
-                            points_to_ratio(F.col("margin_actual")), "margin")
-        columns.append("margin")
-    if with_product_count:
-        columns.append("product_count")
-    columns += ["sales_share", *CHANGE_COLUMNS]
-    return core.select(*columns).orderBy(F.desc_nulls_last("total_amount"), *_asc(*keys))
+    products = group_distinct_count(clean, keys, "product_id", name="product_count") if with_product_count else None
+    return scorecard_from_totals(period_totals(clean, keys), keys, products, margin, margin_key, windows)
 
 
 def scorecard_from_totals(totals: DataFrame, keys: list[str],
@@ -321,9 +289,8 @@ def scorecard_from_totals(totals: DataFrame, keys: list[str],
     exactly these two tables as state.
     """
     totals = totals.withColumn("_month", month_start(F.col("period")))
-    anchor = anchor_scalar(totals, "_month", windows)
-    grand = totals.agg(F.bround(F.coalesce(F.sum("amount_exact"), F.lit(0)), 0)
-                       .cast("double")).scalar()
+    anchor = anchor_scalar(totals, "_month", windows, ["amount_exact", "units_exact"])
+    grand = F.bround(anchor["total_amount_exact"], 0).cast("double")
     n = F.count(F.lit(1))
     core = with_offsets(totals, "_month", anchor).groupBy(*keys).agg(
         F.bround(F.sum("amount_exact"), 0).cast("double").alias("total_amount"),
@@ -366,10 +333,9 @@ def product_scorecard(clean: DataFrame, margin_product: DataFrame) -> DataFrame:
 
 def sales_share(clean: DataFrame, keys: list[str]) -> DataFrame:
     """Rounded total per group and its share of the rounded grand total."""
-    grand = grand_total(clean).scalar()
-    out = clean.groupBy(*keys).agg(
-        F.bround(F.coalesce(exact_sum(F.col("amount")), F.lit(0)), 0)
-        .cast("double").alias("total_amount"))
+    totals = clean.groupBy(*keys).agg(F.coalesce(exact_sum(F.col("amount")), F.lit(0)).alias("amount_exact"))
+    grand = totals.agg(F.bround(F.sum("amount_exact"), 0).cast("double")).scalar()
+    out = totals.select(*keys, F.bround("amount_exact", 0).cast("double").alias("total_amount"))
     out = out.withColumn("sales_share", F.try_divide(F.col("total_amount"), grand))
     return out.orderBy(F.desc_nulls_last("total_amount"), *_asc(*keys))
 
