@@ -13,7 +13,7 @@ at once, on vertically stored bit planes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ def text_fingerprint(text: bytes | None, shingle_words: int) -> int:
     ones = np.zeros(BITS, np.int64)
     for _ in range(0, total, COUNTED_AT_ONCE):
         hashes = np.fromiter(
-            (xxhash.xxh64_intdigest(b" ".join(s), 42) for s, _ in zip(shingles, range(COUNTED_AT_ONCE))), np.uint64)
+            (xxhash.xxh64_intdigest(b" ".join(s), 42) for s in islice(shingles, COUNTED_AT_ONCE)), np.uint64)
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         ones += bits.sum(axis=0, dtype=np.int32)
     return int(np.packbits(ones * 2 > total, bitorder="little").view(np.int64)[0])

@@ -54,5 +54,10 @@ def test_long_chains_have_one_root(spark):
     assert roots == {**{i: 0 for i in range(301)}, 1000: 1000, 1001: 1000}
 
 
+def test_every_shingle_of_a_long_text_counts():
+    text = "tick tock " * 40_000 + "tick"  # two shingles in turn, one of them once more than the other
+    assert simhash.text_fingerprint(text.encode(), 3) % (1 << 64) == fingerprint(text)
+
+
 def test_no_documents(no_documents):
     assert simhash.near_duplicates(no_documents).collect() == []
