@@ -24,7 +24,7 @@ PARTS = 4096
 SLOT_RUN = 1 << 13
 #: Cells of the unit interval by which slots find their source.
 CELLS = 1024
-#: More slots than the targets need, so that a source that got a few slots less still reaches its target.
+#: More slots than the targets need, so that few sources lack slots at the end.
 SPARE_SLOTS = 0.02
 
 
@@ -76,7 +76,11 @@ def _shuffled_offsets(sized: DataFrame) -> DataFrame:
 
 
 def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
-    """The source of each slot and its rank among that source's slots: ``slot``, ``source``, ``block``."""
+    """The source of each slot and its rank among that source's slots: ``slot``, ``source``, ``block``.
+
+    A source to which the points give fewer slots than its target has blocks
+    gets the missing ones after all others.
+    """
     spark = targets.sparkSession
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     bounds = (targets.where("target > 0").withColumn(
@@ -85,7 +89,8 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
         .withColumn("cell", F.explode(F.sequence(
             F.greatest(F.floor(F.col("low") * CELLS) - 1, F.lit(0)), F.floor(F.col("high") * CELLS) + 1)))
         .select("source", "low", "high", "cell"))
-    slots = (spark.range(int(total / block_words * (1 + SPARE_SLOTS)) + 1 if total else 0)
+    number = int(total / block_words * (1 + SPARE_SLOTS)) + 1 if total else 0
+    slots = (spark.range(number)
              .withColumnRenamed("id", "slot")
              .withColumn("point", ((F.col("slot") + 1) * F.lit(GOLDEN)) % 1)
              .withColumn("cell", F.floor(F.col("point") * CELLS)))
@@ -95,9 +100,18 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
             .withColumn("earlier", F.coalesce(F.sum("slots").over(
                 W.partitionBy("source").orderBy("run").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
             .withColumnRenamed("source", "of_source").withColumnRenamed("run", "of_run"))
+    given = runs.groupBy("of_source").agg(F.sum("slots").alias("slots"))
+    short = (targets.join(given, F.col("source").eqNullSafe(F.col("of_source")), "left")
+             .select("source", F.coalesce("slots", F.lit(0)).alias("given"),
+                     F.ceil(F.floor("target") / block_words).alias("needed")).where("given < needed"))
+    appended = (short.withColumn("begin", F.lit(number) + F.coalesce(F.sum(F.col("needed") - F.col("given")).over(
+                    W.orderBy(F.col("source").asc_nulls_last()).rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
+                .withColumn("block", F.explode(F.sequence(F.col("given"), F.col("needed") - 1)))
+                .select((F.col("begin") + F.col("block") - F.col("given")).alias("slot"), "source", "block"))
     return (placed.withColumn("rank", F.row_number().over(W.partitionBy("source", "run").orderBy("slot")) - 1)
             .join(runs, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("run") == F.col("of_run")))
-            .select("slot", "source", (F.col("rank") + F.col("earlier")).alias("block")))
+            .select("slot", "source", (F.col("rank") + F.col("earlier")).alias("block"))
+            .unionByName(appended))
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,

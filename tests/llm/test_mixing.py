@@ -34,7 +34,7 @@ def test_targets_and_words_taken(odd_documents, texts_of):
     for source in sizes:
         assert {r.source_size for r in rows if r.source == source} == {sizes[source]}
         assert [r.target for r in rows if r.source == source][0] == pytest.approx(target[source])
-        assert sum(r.taken for r in rows if r.source == source) == pytest.approx(target[source], abs=3 * 32)
+        assert sum(r.taken for r in rows if r.source == source) == pytest.approx(target[source], abs=1)
     assert sorted(mix_sources(odd_documents.orderBy(F.desc("doc_id")), block_words=32)[1].collect()) == sorted(rows)
 
 
@@ -49,5 +49,12 @@ def test_every_stretch_of_the_mix_is_near_the_weights(spark):
         assert part[part.source == "a"].words.sum() / part.words.sum() == pytest.approx(0.5, abs=0.03)
 
 
+def test_sources_of_one_short_document_reach_their_targets(spark):
+    documents = spark.range(40).selectExpr(
+        "id as doc_id", "if(id < 20, 'large', concat('small ', id)) as source", "repeat('word ', if(id < 20, 900, 30)) as text")
+    for row in mix_sources(documents)[1].groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect():
+        assert row.taken == pytest.approx(row.target, abs=1), row.source
+
+
 def test_no_documents(no_documents):
     assert [t.collect() for t in mix_sources(no_documents)] == [[], []]
