@@ -3,8 +3,9 @@
 Boilerplate such as cookie notices, bylines or licence lines recurs with small
 changes: a date, a number, a name. A tree of fixed depth sorts lines by their
 number of tokens and their leading tokens; in each leaf, lines that agree with
-the most common one in most positions share its template. Of a template found
-in several documents, only the earliest line stays.
+the most common one in most positions share its template. Of the others, again
+the most common one heads a template, until every line has one. Of a template
+found in several documents, only the earliest line stays.
 """
 
 from __future__ import annotations
@@ -36,6 +37,20 @@ def _agreement(tokens: Column, others: Column) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.size(tokens)
 
 
+def _headed(forms: Column, similarity: float) -> Column:
+    """``form`` and ``head`` of each form that is like a more common one, from a leaf's forms, most common first."""
+    start = F.struct(F.array().cast("array<struct<lines:bigint,form:bigint,tokens:array<string>>>").alias("heads"),
+                     F.array().cast("array<struct<form:bigint,head:bigint>>").alias("placed"))
+
+    def place(done: Column, one: Column) -> Column:
+        alike = F.filter(done["heads"], lambda head: _agreement(one["tokens"], head["tokens"]) >= similarity)
+        return F.transform(F.array(alike), lambda found: F.when(F.size(found) == 0, F.struct(
+            F.concat(done["heads"], F.array(one)).alias("heads"), done["placed"].alias("placed"))).otherwise(F.struct(
+                done["heads"].alias("heads"), F.concat(done["placed"], F.array(F.struct(
+                    one["form"].alias("form"), found[0]["form"].alias("head")))).alias("placed"))))[0]
+    return F.aggregate(forms, start, place, lambda done: done["placed"])
+
+
 def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.7, least_tokens: int = 4,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines to drop: ``doc_id``, ``line`` (from 0), ``template`` and ``kept_doc_id``.
@@ -57,12 +72,16 @@ def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.
                                        F.min("low").alias("low"), F.max("high").alias("high"))
              .where("forms > 1 and low < high").select("leaf", "head"))
     variants = stored(parsed.join(mixed, "leaf").groupBy("leaf", "head", "form")
-                      .agg(F.any_value("masked").alias("masked"))
-                      .select("leaf", "head", "form", F.split("masked", r"\s+").alias("tokens")))
+                      .agg(F.any_value("masked").alias("masked"), F.count("*").alias("lines"))
+                      .select("leaf", "head", "form", "lines", F.split("masked", r"\s+").alias("tokens")))
     heads = variants.where("form = head").select("leaf", F.col("tokens").alias("head_tokens"))
-    alike = (variants.where("form != head").join(heads, "leaf")
-             .where(_agreement(F.col("tokens"), F.col("head_tokens")) >= similarity)
-             .select("leaf", "form", "head"))
+    compared = variants.where("form != head").join(heads, "leaf")
+    like_head = _agreement(F.col("tokens"), F.col("head_tokens")) >= similarity
+    others = (compared.where(~like_head).groupBy("leaf")
+              .agg(F.sort_array(F.collect_list(F.struct("lines", "form", "tokens")), asc=False).alias("forms"))
+              .where(F.size("forms") > 1))
+    alike = (compared.where(like_head).select("leaf", "form", "head")
+             .unionByName(others.select("leaf", F.inline(_headed(F.col("forms"), similarity)))))
     placed = (lines.join(alike, ["leaf", "form"], "left")
               .select("doc_id", "line", F.xxhash64("leaf", F.coalesce("head", "form")).alias("template")))
     recurring = (placed.groupBy("template")

@@ -21,6 +21,15 @@ def test_lines_that_differ_in_variable_fields_recur(spark):
                     4: "Own words only here\nOwn words only here", 5: None, 6: "", 7: NOTICE.format("2")}
 
 
+def test_variants_recur_beside_a_more_common_line(spark):
+    edited = "This page was edited by {} for the news desk"
+    common = "This page was never meant to be so very long"
+    texts = [common, common, common, edited.format("Anna"), edited.format("Bert"), edited.format("Carla")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    dropped = {(r.doc_id, r.kept_doc_id) for r in recurring_lines(documents).collect()}
+    assert dropped == {(1, 0), (2, 0), (4, 3), (5, 3)}
+
+
 def test_no_lines(no_documents):
     assert recurring_lines(no_documents).collect() == []
     assert drop_recurring_lines(no_documents).columns == no_documents.columns
