@@ -20,15 +20,20 @@ VARIABLE = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
 def _parsed_lines(documents: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``masked`` text, ``leaf`` and ``form`` of every line long enough."""
+    """``doc_id``, ``line`` (from 0), ``masked`` text, ``leaf`` and ``form`` of every line that isn't blank.
+
+    Lines of fewer than ``least_tokens`` tokens have no leaf, and their form is their exact text.
+    """
+    long = F.size("tokens") >= least_tokens
     line = F.trim(F.col("content"))
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
     return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-            .select("doc_id", "line", masked.alias("masked"))
+            .select("doc_id", "line", line.alias("exact"), masked.alias("masked"))
             .withColumn("tokens", F.split("masked", r"\s+"))
-            .where(F.size("tokens") >= least_tokens)
-            .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
-            .withColumn("form", F.xxhash64("tokens")).drop("tokens"))
+            .where(long | F.col("exact").rlike(r"\S"))
+            .withColumn("leaf", F.when(long, F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))))
+            .withColumn("form", F.when(long, F.xxhash64("tokens")).otherwise(F.xxhash64("exact")))
+            .drop("tokens", "exact"))
 
 
 def _agreement(tokens: Column, others: Column) -> Column:
@@ -52,21 +57,25 @@ def _headed(forms: Column, similarity: float) -> Column:
 
 
 def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.7, least_tokens: int = 4,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    short_line_documents: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines to drop: ``doc_id``, ``line`` (from 0), ``template`` and ``kept_doc_id``.
 
     A line is dropped if its template occurs in more than one document and
     not for the first time, in order of document id and line. Lines of fewer
-    than ``least_tokens`` tokens say too little to be told apart and stay, as
-    do lines that recur in one document only. A null or empty text has no
-    lines to drop; rows with a null id are left alone. Other columns are
-    ignored.
+    than ``least_tokens`` tokens say too little to be compared in part: they
+    recur if the same text is a line of ``short_line_documents`` documents or
+    more. Blank lines stay, as do lines that recur in one document only. A
+    null or empty text has no lines to drop; rows with a null id are left
+    alone. Other columns are ignored.
     """
     texts = (documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
              .where("doc_id is not null"))
     parsed = _parsed_lines(texts, depth, least_tokens)
     lines = stored(parsed.select("doc_id", "line", "leaf", "form"))
-    forms = lines.groupBy("leaf", "form").agg(
+    long, short = lines.where("leaf is not null"), lines.where("leaf is null")
+    common = (short.groupBy("form").agg(F.count_distinct("doc_id").alias("documents"))
+              .where(F.col("documents") >= short_line_documents).select("form"))
+    forms = long.groupBy("leaf", "form").agg(
         F.count("*").alias("lines"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     mixed = (forms.groupBy("leaf").agg(F.count("*").alias("forms"), F.max_by("form", F.struct("lines", "form")).alias("head"),
                                        F.min("low").alias("low"), F.max("high").alias("high"))
@@ -82,8 +91,9 @@ def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.
               .where(F.size("forms") > 1))
     alike = (compared.where(like_head).select("leaf", "form", "head")
              .unionByName(others.select("leaf", F.inline(_headed(F.col("forms"), similarity)))))
-    placed = (lines.join(alike, ["leaf", "form"], "left")
-              .select("doc_id", "line", F.xxhash64("leaf", F.coalesce("head", "form")).alias("template")))
+    placed = (long.join(alike, ["leaf", "form"], "left")
+              .select("doc_id", "line", F.xxhash64("leaf", F.coalesce("head", "form")).alias("template"))
+              .unionByName(short.join(common, "form").select("doc_id", "line", F.col("form").alias("template"))))
     recurring = (placed.groupBy("template")
                  .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("high"))
                  .where("first.doc_id < high"))

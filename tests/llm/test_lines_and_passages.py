@@ -30,6 +30,13 @@ def test_variants_recur_beside_a_more_common_line(spark):
     assert dropped == {(1, 0), (2, 0), (4, 3), (5, 3)}
 
 
+def test_short_lines_of_many_documents_recur_by_their_exact_text(spark):
+    texts = [f"All rights reserved\n\nPage {i}\n" + "Rarely said\n" * (i < 2) for i in range(9)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    dropped = {(r.doc_id, r.line, r.kept_doc_id) for r in recurring_lines(documents).collect()}
+    assert dropped == {(i, 0, 0) for i in range(1, 9)}
+
+
 def test_no_lines(no_documents):
     assert recurring_lines(no_documents).collect() == []
     assert drop_recurring_lines(no_documents).columns == no_documents.columns
