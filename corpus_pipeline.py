@@ -50,11 +50,16 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their number of words and how many of them the mix takes, repeats counted."""
+    """All documents with their number of words and the pieces that the mix takes of them.
+
+    ``pieces`` lists ``slot``, ``slot_word``, ``first_word`` and ``words``: in
+    order of the first two, the pieces of all documents are the mix. It is
+    empty where none is taken.
+    """
     _, totals = mix_sources(docs)
     taken = totals.select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
-                          "size", "source_size", "target", "taken")
-    return (docs.drop("size", "source_size", "target", "taken")
+                          "size", "source_size", "target", "taken", "pieces")
+    return (docs.drop("size", "source_size", "target", "taken", "pieces")
             .join(taken, F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source")))
             .drop("__id", "__source"))
 

@@ -119,10 +119,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
                 text_column: str = "text", source_column: str = "source") -> tuple[DataFrame, DataFrame]:
     """The mix as pieces of documents, and the documents with what the mix takes of each.
 
-    The first table lists ``slot``, ``doc_id``, ``source``, ``first_word`` and
-    ``words``: in slot order, which words of which document follow each other.
+    The first table lists ``slot``, ``slot_word``, ``doc_id``, ``source``,
+    ``first_word`` and ``words``: in order of slots and of the words before a
+    piece in its slot, which words of which document follow each other.
     The second has one row per document: ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``taken`` (words, repeats counted).
+    ``source_size``, ``target``, ``taken`` (words, repeats counted) and
+    ``pieces``, its rows of the first table as an array in slot order.
 
     A null text has no words. A null source is a source of its own. Rows with
     equal id and source count as one document. The same documents give the
@@ -149,13 +151,15 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     stop = F.least("end", (F.col("block") + 1) * block_words)
     pieces = (passes.join(slots, F.col("source").eqNullSafe(F.col("slot_source"))
                           & (F.col("block") == F.col("slot_block")))
-              .select("slot", "doc_id", "source", (start - F.col("begin")).alias("first_word"),
-                      (stop - start).alias("words")))
-    taken = (pieces.groupBy("doc_id", "source").agg(F.sum("words").alias("taken"))
+              .select("slot", (start - F.col("block") * block_words).alias("slot_word"), "doc_id", "source",
+                      (start - F.col("begin")).alias("first_word"), (stop - start).alias("words")))
+    taken = (pieces.groupBy("doc_id", "source").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("slot", "slot_word", "first_word", "words"))).alias("pieces"))
              .withColumnRenamed("doc_id", "of_doc").withColumnRenamed("source", "from_source"))
     totals = (sized.join(wanted, F.col("source").eqNullSafe(F.col("of_source")))
               .join(taken, F.col("doc_id").eqNullSafe(F.col("of_doc"))
                     & F.col("source").eqNullSafe(F.col("from_source")), "left")
               .select("doc_id", "source", "size", "source_size", "target",
-                      F.coalesce("taken", F.lit(0)).alias("taken")))
+                      F.coalesce("taken", F.lit(0)).alias("taken"),
+                      F.coalesce("pieces", F.array().cast(taken.schema["pieces"].dataType)).alias("pieces")))
     return pieces, totals
