@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterable
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import zstandard
 from pyspark.sql import Column
@@ -29,7 +29,7 @@ SENSITIVE_WORDS = (*ASSIGNED_NAMES, "credential", "authorization", "bearer", "pr
                    "access key", "access_key", "client_id", "passphrase")
 SENSITIVE = re.compile("|".join(sorted(map(re.escape, SENSITIVE_WORDS), key=len, reverse=True)))
 STRING = re.compile(r"[A-Za-z0-9+/_.=~-]{12,}")
-#: Characters after a sensitive word in which strings are looked at, and before a string that count as its surroundings.
+#: Characters on either side of a sensitive word in which strings are looked at, and before a string that count as its surroundings.
 REACH, SURROUNDINGS = 64, 256
 #: Names that are common in code and configuration and no secrets.
 IDENTIFIERS = (
@@ -74,24 +74,35 @@ def _patterned(text: str, lowered: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def _reached(text: str, strings: list[tuple[int, int]], place: int) -> Iterator[tuple[int, int]]:
+    """The strings, nearest first, up to one that is neither close to the place nor next to the one before."""
+    last = None
+    for begin, end in strings:
+        if min(abs(begin - place), abs(end - place)) > REACH and (
+                last is None or re.search(r"\w", text[min(end, last[1]):max(begin, last[0])])):
+            return
+        yield begin, end
+        last = begin, end
+
+
 def _near_sensitive_words(text: str, lowered: str) -> list[tuple[int, int]]:
-    """Strings of letters and digits that follow a sensitive word closely.
+    """Strings with letters that stand close to a sensitive word, on either side.
 
-    A string that has sensitive words inside starts after the last of them.
+    Strings that follow each other with only signs or white space between, as
+    the lines of a key do, count as close if the nearest one is. Sensitive
+    words are never part of a string.
     """
-    begins: dict[int, int] = {}
-    run = (0, 0)
-    for word in SENSITIVE.finditer(lowered):
-        limit = min(len(text), word.end() + REACH)
-        for m in STRING.finditer(text, word.end(), limit):
-            begin, end = m.span()
-            if end == limit:  # it may go on
-                if not run[0] <= begin < run[1]:
-                    run = STRING.match(text, begin).span()
-                end = run[1]
-            begins[end] = begin
-    return [(begin, end) for end, begin in begins.items()
-            if re.search("[0-9]", text[begin:end]) and re.search("[A-Za-z]", text[begin:end])]
+    words = [word.span() for word in SENSITIVE.finditer(lowered)]
+    if not words:
+        return []
+    found: set[tuple[int, int]] = set()
+    for number, ((_, begin), (end, _)) in enumerate(pairwise([(0, 0), *words, (len(text), len(text))])):
+        strings = [m.span() for m in STRING.finditer(text, begin, end)]
+        if number > 0:
+            found.update(_reached(text, strings, begin))
+        if number < len(words):
+            found.update(_reached(text, strings[::-1], end))
+    return [(begin, end) for begin, end in sorted(found) if re.search("[A-Za-z]", text[begin:end])]
 
 
 def secret_spans(text: str | None, novelty: Novelty, least_novelty: float) -> list[dict]:
@@ -117,9 +128,9 @@ def find_secrets(text: Column, least_novelty: float = 0.7, identifiers: Iterable
 
     Kinds are ``assign`` (a name such as ``password`` with a value of 12 or
     more characters), ``access`` (an ``AKIA`` key of 18 or more), ``hex`` (16
-    or more hexadecimal digits) and ``novel`` (another string of letters and
-    digits close after a sensitive word that hardly compresses: at least
-    ``least_novelty`` added bytes for each). A null or empty text has none.
+    or more hexadecimal digits) and ``novel`` (another string close to a
+    sensitive word, or in a row with one that is, that hardly compresses: at
+    least ``least_novelty`` added bytes for each). A null or empty text has none.
     """
     names, made = tuple(identifiers), []
 

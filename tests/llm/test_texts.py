@@ -1,6 +1,8 @@
 """Secrets, toxicity, page texts and version sketches."""
 
 import hashlib
+import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,18 @@ def test_secrets_have_kind_and_place(spark):
                      8: [("assign", f"password={HEX}"), ("hex", HEX)]}
 
 
+def test_keys_are_found_whole_and_on_both_sides_of_a_word():
+    # The keys are made up for the test.
+    rng = random.Random(4)
+    make = lambda letters, length: "".join(rng.choices(letters, k=length))
+    lines = [make(string.ascii_letters + string.digits + "+/", 64) for _ in range(12)]
+    password = make(string.ascii_letters, 16)
+    novelty = secrets.Novelty(secrets.IDENTIFIERS)
+    for text, keys in [("-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----", lines),
+                       (f"{KEY} is the credential", [KEY]), (f"the passphrase {password} opens it", [password])]:
+        assert [text[s["begin"]:s["end"]] for s in secrets.secret_spans(text, novelty, 0.7)] == keys
+
+
 def test_strings_full_of_sensitive_words_take_linear_time():
     novelty = secrets.Novelty(secrets.IDENTIFIERS)
     text = "secrettoken" * 200_000 + KEY
