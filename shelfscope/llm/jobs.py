@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    decontamination, line_templates, mixing, page_text, passages, repeats, secrets, simhash, sketches, toxicity)
+    decontamination, line_templates, mixing, page_text, passages, periodicity, repeats, secrets, simhash, sketches, toxicity)
 
 #: Labelled rows that the toxicity lexicon is learned from.
 LABELLED_ROWS = 20_000
@@ -109,3 +109,17 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, s: total + (s["end"] - s["begin"]))
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size(spans).cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def describe_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Runs of periodically repeated words in every document: number, the one with most repeats, and digests."""
+    run = "struct<start:bigint,length:bigint,period:bigint>"
+    most = F.aggregate("found.runs", F.lit(None).cast(run), lambda best, r: F.when(
+        best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (documents.select("doc_id", periodicity.periodic_runs(F.col("text")).alias("found"))
+            .select("doc_id", F.size("found.runs").cast("bigint").alias("n_runs"), most.alias("most"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.text", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+                    F.call_function("div", F.col("most.length") * 1000, F.col("most.period")).alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
