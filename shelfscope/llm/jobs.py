@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    decontamination, line_templates, mixing, page_text, passages, periodicity, repeats, secrets, simhash, sketches, toxicity)
+    decontamination, line_templates, manifest, mixing, page_text, passages, periodicity, repeats, secrets, simhash, sketches, toxicity)
 
 #: Labelled rows that the toxicity lexicon is learned from.
 LABELLED_ROWS = 20_000
@@ -123,3 +123,16 @@ def describe_periodic_runs(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
                     F.call_function("div", F.col("most.length") * 1000, F.col("most.period")).alias("exponent_milli"),
                     "runs_sha256", "collapsed_sha256"))
+
+
+def verify_rows(documents: DataFrame, presented: str) -> DataFrame:
+    """The manifest of all documents, and whether the rows presented for checking are part of it.
+
+    ``presented`` names the column with the digest of the row that someone
+    shows together with the document's proof.
+    """
+    proven = manifest.dataset_manifest(documents, keep=[presented])
+    return (proven.withColumn("folded_root", manifest.proof_root(F.col(presented), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root",
+                    F.sha2(F.array_join(manifest.proof_siblings(F.col("proof")), ""), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
