@@ -42,3 +42,19 @@ def attach_value(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
     side = lookup.select(F.col(lookup_key).alias(f"_lk_{name}"), value.alias(name))
     return (df.join(side, df[key] == side[f"_lk_{name}"], "left")
               .drop(f"_lk_{name}"))
+
+
+def as_of_join(df: DataFrame, history: DataFrame, key: str, at: str, since: str, values: list[str]) -> DataFrame:
+    """Each row of ``df`` with the ``values`` in force at its date ``at``.
+
+    ``history`` says which values hold for a key from ``since`` on. A row takes
+    those with the latest start not after its date, nulls if there are none or
+    the key is null. Of several from the same date the largest count. A key's
+    history is gathered in one row, which its revisions bound, and never sorts
+    or gathers the rows of ``df``: a key with many rows is split like in any join.
+    """
+    revisions = (history.where(F.col(key).isNotNull() & F.col(since).isNotNull()).groupBy(F.col(key).alias("_of"))
+                 .agg(F.array_sort(F.collect_set(F.struct(since, *values))).alias("_history")))
+    started = F.filter("_history", lambda revision: revision[since] <= F.col(at))
+    return (df.join(revisions, df[key] == F.col("_of"), "left").withColumn("_last", F.try_element_at(started, F.lit(-1)))
+            .select(*df.columns, *[F.col("_last")[v].alias(v) for v in values]))

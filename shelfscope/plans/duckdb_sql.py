@@ -606,6 +606,90 @@ numbered AS (
 SELECT delivery, {_SHEET} FROM numbered"""
 
 
+HIERARCHY_SUBTOTALS_SQL = "WITH" + CLEAN_SALES_CTE + f""",
+sums AS (
+    SELECT CAST(date_trunc('month', period) AS DATE) AS month, business, category, subcategory,
+           grouping(business, category, subcategory) AS left_out,
+           sum(CAST(amount AS {_DEC})) AS a, sum(CAST(units AS {_DEC})) AS u, count(DISTINCT product_id) AS products
+    FROM clean
+    GROUP BY GROUPING SETS ((month), (month, business), (month, business, category), (month, business, category, subcategory))
+)
+SELECT s.month, CASE s.left_out WHEN 7 THEN 'total' WHEN 3 THEN 'business' WHEN 1 THEN 'category' ELSE 'subcategory' END AS level,
+       s.business, s.category, s.subcategory, CAST(s.a AS DOUBLE), CAST(s.u AS DOUBLE), s.products,
+       CAST(s.a AS DOUBLE) / nullif(CAST(p.a AS DOUBLE), 0)
+FROM sums s LEFT JOIN sums p
+  ON p.month = s.month AND p.left_out = CASE s.left_out WHEN 3 THEN 7 WHEN 1 THEN 3 WHEN 0 THEN 1 END
+ AND (s.left_out = 3 OR p.business IS NOT DISTINCT FROM s.business)
+ AND (s.left_out <> 0 OR p.category IS NOT DISTINCT FROM s.category)"""
+
+SALES_PRICE_TREND_SQL = "WITH" + CLEAN_SALES_CTE + f"""
+SELECT product_id, CAST(date_trunc('month', period) AS DATE) AS month,
+       CAST(sum(CAST(amount AS {_DEC})) AS DOUBLE) AS total, CAST(sum(CAST(units AS {_DEC})) AS DOUBLE) AS sold, total / sold
+FROM clean WHERE amount > 0 AND units > 0 GROUP BY ALL"""
+
+BRAND_SEASONAL_BREAKS_SQL = "WITH" + CLEAN_SALES_CTE + f""",
+sold AS (
+    SELECT brand, CAST(date_trunc('month', period) AS DATE) AS month, sum(CAST(amount AS {_DEC})) AS v FROM clean GROUP BY ALL
+),
+calendar AS (SELECT unnest(generate_series(min(month), max(month) - INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS month FROM sold),
+grid AS (
+    SELECT b.brand, c.month, coalesce(CAST(s.v AS DOUBLE), 0) AS v
+    FROM (SELECT DISTINCT brand FROM sold) b CROSS JOIN calendar c
+    LEFT JOIN sold s ON s.brand IS NOT DISTINCT FROM b.brand AND s.month = c.month
+),
+levels AS (
+    SELECT *, avg(v) OVER w AS level, count(*) OVER w AS months FROM grid
+    WINDOW w AS (PARTITION BY brand ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+),
+ratios AS (SELECT *, v / level AS ratio FROM levels WHERE months = 12 AND level > 0),
+usual AS (
+    SELECT r.brand, r.month, r.v, r.level, r.ratio, median(o.ratio) AS expected
+    FROM ratios r JOIN ratios o
+      ON o.brand IS NOT DISTINCT FROM r.brand AND month(o.month) = month(r.month) AND o.month <> r.month
+    GROUP BY ALL
+),
+spreads AS (SELECT brand, median(abs(ratio - expected)) AS spread FROM usual GROUP BY brand)
+SELECT u.brand, u.month, u.v, u.expected * u.level, CASE WHEN s.spread > 0 THEN abs(u.ratio - u.expected) > 5 * s.spread END
+FROM usual u JOIN spreads s ON s.brand IS NOT DISTINCT FROM u.brand"""
+
+REDELIVERY_RESTATEMENTS_SQL = "WITH" + TYPED_SALES_CTE + f""",
+marked AS (
+    SELECT regexp_replace(source_file, '_v2\\.xlsx$', '.xlsx') AS delivery, source_file LIKE '%\\_v2.xlsx' ESCAPE '\\' AS again, {_SHEET}
+    FROM typed
+),
+both_ways AS (SELECT delivery FROM marked GROUP BY delivery HAVING count(DISTINCT again) = 2),
+copies AS (
+    SELECT delivery, {_SHEET}, count(*) FILTER (NOT again) AS old, count(*) FILTER (again) AS new
+    FROM marked JOIN both_ways USING (delivery) GROUP BY ALL
+)
+SELECT delivery, period, product_id,
+       CASE WHEN sum(old) = 0 THEN 'added' WHEN sum(new) = 0 THEN 'removed' ELSE 'changed' END AS kind, sum(old), sum(new),
+       coalesce(sum(amount * old), 0), coalesce(sum(amount * new), 0), coalesce(sum(units * old), 0), coalesce(sum(units * new), 0)
+FROM copies GROUP BY delivery, period, product_id HAVING bool_or(old <> new)"""
+
+PRODUCT_ATTRIBUTE_HISTORY_SQL = "WITH" + TYPED_SALES_CTE + r""",
+carried AS (
+    UNPIVOT (SELECT product_id, CAST(date_trunc('month', period) AS DATE) AS month, product_name, business, category, subcategory, brand
+             FROM typed WHERE product_id IS NOT NULL)
+    ON product_name, business, category, subcategory, brand INTO NAME attribute VALUE spelling
+),
+counted AS (
+    SELECT product_id, attribute, month,
+           lower(regexp_replace(regexp_replace(nfc_normalize(spelling), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS value,
+           count(*) AS n
+    FROM carried GROUP BY ALL
+),
+monthly AS (
+    SELECT * FROM counted
+    QUALIFY row_number() OVER (PARTITION BY product_id, attribute, month ORDER BY n DESC, value) = 1
+),
+marked AS (
+    SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY product_id, attribute ORDER BY month) AS starts FROM monthly
+),
+numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY product_id, attribute ORDER BY month) AS interval_no FROM marked)
+SELECT product_id, attribute, value, min(month), max(month) FROM numbered GROUP BY product_id, attribute, value, interval_no"""
+
+
 def _thousands(x: str) -> str:
     return f"replace(format('{{:,.0f}}', {x}), ',', '.')"
 
@@ -702,6 +786,11 @@ def duckdb_queries() -> dict[str, str]:
         "gross_profit_vs_budget": GROSS_PROFIT_VS_BUDGET_SQL,
         "sales_change_drivers": SALES_CHANGE_DRIVERS_SQL,
         "sales_redelivery_merge": SALES_REDELIVERY_MERGE_SQL,
+        "hierarchy_subtotals": HIERARCHY_SUBTOTALS_SQL,
+        "sales_price_trend": SALES_PRICE_TREND_SQL,
+        "brand_seasonal_breaks": BRAND_SEASONAL_BREAKS_SQL,
+        "redelivery_restatements": REDELIVERY_RESTATEMENTS_SQL,
+        "product_attribute_history": PRODUCT_ATTRIBUTE_HISTORY_SQL,
     }
     out["sales_incremental_ingest"] = SALES_WORKBOOK_INGEST_SQL
     out["sales_stream_ingest"] = SALES_WORKBOOK_INGEST_SQL

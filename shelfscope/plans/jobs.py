@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS, MARGIN_SHEETS
-from shelfscope.plans import products, quality, reports
+from shelfscope.plans import history, matching, products, quality, reports, trends
 from shelfscope.sources.headers import validate_headers
 from shelfscope.sources.margins import (
     MarginTables,
@@ -144,6 +144,10 @@ def run_hierarchy_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hierarchy_monthly_trend(load_clean_sales(spark, folder))
 
 
+def run_hierarchy_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.hierarchy_subtotals(load_clean_sales(spark, folder))
+
+
 def run_business_margins(spark: SparkSession, folder: str) -> DataFrame:
     return reports.business_margins(load_margin(spark, folder, "business"))
 
@@ -228,6 +232,10 @@ def run_brand_period_variations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.group_variations(load_clean_sales(spark, folder), ["brand"])
 
 
+def run_brand_seasonal_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.brand_seasonal_breaks(load_clean_sales(spark, folder))
+
+
 def run_brand_list(spark: SparkSession, folder: str) -> DataFrame:
     return reports.brand_list(load_typed_sales(spark, folder))
 
@@ -287,6 +295,18 @@ def run_product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_abc_classes(load_clean_sales(spark, folder))
 
 
+def run_product_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_attribute_history(load_typed_sales(spark, folder))
+
+
+def run_sales_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.sales_price_trend(load_clean_sales(spark, folder))
+
+
+def run_product_price_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.product_price_levels(load_clean_sales(spark, folder))
+
+
 def run_sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return products.sales_change_drivers(load_clean_sales(spark, folder))
 
@@ -366,6 +386,10 @@ def run_unmatched_margin_keys(spark: SparkSession, folder: str) -> DataFrame:
                                          load_margins(spark, folder))
 
 
+def run_margin_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.margin_name_matches(load_clean_sales(spark, folder), load_margins(spark, folder))
+
+
 # --- delivery quality -------------------------------------------------------------------
 
 def run_sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +397,10 @@ def run_sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
                                         workbook_headers(spark, folder))
 
 
+def run_redelivery_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.redelivery_restatements(load_typed_sales(spark, folder))
+
+
 def run_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_rows_report(load_typed_sales(spark, folder))
 

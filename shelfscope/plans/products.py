@@ -131,6 +131,16 @@ def sales_change_drivers(clean: DataFrame, months_back: int = 12) -> DataFrame:
     return sums.select("business", *[F.col(c).cast("double").alias(c) for c in sums.columns[1:]])
 
 
+def is_redelivery(workbook: Column) -> Column:
+    """Whether a workbook, ``<name>_v2.xlsx``, delivers ``<name>.xlsx`` again."""
+    return workbook.endswith("_v2.xlsx")
+
+
+def delivery_of(workbook: Column) -> Column:
+    """The name that a workbook shares with its re-delivery."""
+    return F.when(is_redelivery(workbook), F.regexp_replace(workbook, r"_v2\.xlsx\z", ".xlsx")).otherwise(workbook)
+
+
 def merge_redeliveries(typed: DataFrame) -> DataFrame:
     """Sales rows with those that a workbook and its re-delivery share counted once.
 
@@ -139,10 +149,9 @@ def merge_redeliveries(typed: DataFrame) -> DataFrame:
     workbook stay. A row's copies are made in runs of 4096, which bounds the
     memory for one with very many.
     """
-    again = F.col("source_file").endswith("_v2.xlsx")
+    again = is_redelivery(F.col("source_file"))
     row = ["period", *TEXT_COLUMNS, "amount", "units"]
-    delivery = F.when(again, F.regexp_replace("source_file", r"_v2\.xlsx\z", ".xlsx")).otherwise(F.col("source_file"))
-    copies = (typed.withColumn("delivery", delivery).groupBy("delivery", *row)
+    copies = (typed.withColumn("delivery", delivery_of(F.col("source_file"))).groupBy("delivery", *row)
               .agg(F.greatest(F.count_if(again), F.count_if(~again)).alias("copies")))
     runs = copies.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / 4096))))
     left = F.least(F.lit(4096), F.col("copies") - F.col("run") * 4096).cast("int")
