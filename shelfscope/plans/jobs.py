@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS, MARGIN_SHEETS
-from shelfscope.plans import history, matching, products, quality, reports, trends
+from shelfscope.plans import history, matching, products, quality, reports, summaries, trends
 from shelfscope.sources.headers import validate_headers
 from shelfscope.sources.margins import (
     MarginTables,
@@ -244,6 +244,13 @@ def run_brand_product_count_approx(spark: SparkSession, folder: str) -> DataFram
     return reports.brand_product_count_approx(load_clean_sales(spark, folder))
 
 
+def run_brand_rolling_range_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summaries of every brand and month; returns rolling years computed from them."""
+    output = new_folder(spark, "brand-summaries")
+    summaries.write_summaries(load_clean_sales(spark, folder), output)
+    return summaries.brand_rolling_range(summaries.read_summaries(spark, output))
+
+
 def run_top_brands_per_business(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_brands_per_business(load_clean_sales(spark, folder))
 
