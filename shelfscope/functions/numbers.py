@@ -1,8 +1,8 @@
 """Exact arithmetic on measures and margins.
 
 Money and quantities are summed as decimals, so totals do not depend on the
-order in which partitions are combined, and rounding is half-even on the exact
-decimal value.
+order in which partitions are combined. Rounding is half-even: ratios are rounded
+from the decimal written, plain numbers as stored.
 """
 
 from __future__ import annotations
@@ -34,13 +34,13 @@ def to_double(c: Column) -> Column:
 
 
 def round_half_even(c: Column, decimals: int = 0) -> Column:
-    """Round to ``decimals`` places, ties to even, on the decimal written.
+    """Round a double as stored to ``decimals`` places, ties to even.
 
-    A double is first read as the shortest decimal that prints it (25.345 is
-    read as 25.345, not as its binary neighbour), then rounded half-even, then
-    returned as a double.
+    1.015 is stored as slightly less and gives 1.01, as in other tools that
+    work on doubles.
     """
-    return F.bround(c.cast(MARGIN_DECIMAL), decimals).cast("double")
+    scale = F.lit(10.0 ** decimals)
+    return F.rint(c * scale) / scale
 
 
 def points_to_ratio(points: Column, decimals: int = 3) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import month_start
 from shelfscope.functions.numbers import exact_sum, round_half_even
+from shelfscope.operators.joins import null_safe_join
 
 
 def group_sum(df: DataFrame, keys: list[str], measures: list[str],
@@ -27,6 +28,9 @@ def group_sum(df: DataFrame, keys: list[str], measures: list[str],
     return out.orderBy(*[F.asc_nulls_last(k) for k in keys]) if order else out
 
 
+#: A name of ``REDUCTIONS``, a function from a column to an aggregate of it, or an aggregating pandas or Arrow function.
+Reduction = str | Callable[[Column], Column]
+
 REDUCTIONS: dict[str, Callable[[Column], Column]] = {
     "sum": lambda c: F.coalesce(exact_sum(c), F.lit(0)).cast("double"),
     "mean": lambda c: F.try_divide(exact_sum(c).cast("double"), F.count(c)),
@@ -39,7 +43,7 @@ REDUCTIONS: dict[str, Callable[[Column], Column]] = {
 
 
 def group_aggregate(df: DataFrame, keys: list[str],
-                    spec: Mapping[str, tuple[str, str | Callable[[Column], Column]]],
+                    spec: Mapping[str, tuple[str, Reduction]],
                     sort_by: Iterable[str] = ()) -> DataFrame:
     """Aggregate by any keys with a ``{name: (column, reduction)}`` spec.
 
@@ -47,10 +51,18 @@ def group_aggregate(df: DataFrame, keys: list[str],
     a column to an aggregate of it, such as
     ``lambda c: F.avg((c < 0).cast("double"))``. Built from Spark's aggregates,
     it is combined inside each task first, so no group is gathered in one place.
+
+    Functions of pandas or Arrow values, made with ``F.pandas_udf`` or
+    ``F.arrow_udf``, are reductions as well. They see a group's values at once, so
+    a group must fit in a task's memory.
     """
-    out = df.groupBy(*keys).agg(*[
-        (REDUCTIONS[reduction] if isinstance(reduction, str) else reduction)(F.col(column)).alias(name)
-        for name, (column, reduction) in spec.items()])
+    columns = {name: (REDUCTIONS[reduction] if isinstance(reduction, str) else reduction)(F.col(column)).alias(name)
+               for name, (column, reduction) in spec.items()}
+    # Spark doesn't run both kinds of aggregates in one grouping.
+    in_python = [name for name, (_, reduction) in spec.items() if hasattr(reduction, "evalType")]
+    parts = [df.groupBy(*keys).agg(*[columns[name] for name in names])
+             for names in ([n for n in spec if n not in in_python], in_python) if names]
+    out = parts[0] if len(parts) == 1 else null_safe_join(*parts, keys).select(*keys, *spec)
     return out.orderBy(*[F.asc_nulls_last(c) for c in sort_by]) if sort_by else out
 
 

@@ -22,14 +22,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
                    how: str = "inner") -> DataFrame:
     """Join two aggregates of the same groups, where a null key is a group.
 
-    The right side's key columns are dropped.
+    The keys are those of the side that has the group.
     """
     renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(renamed, cond, how)
+    if how in ("right", "outer", "full"):
+        joined = joined.withColumns({k: F.coalesce(F.col(k), F.col(f"_r_{k}")) for k in keys})
+    return joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def attach_value(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str,

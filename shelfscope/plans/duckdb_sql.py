@@ -85,7 +85,7 @@ def _ratio(points: str) -> str:
 
 
 def _points(points: str) -> str:
-    return f"CAST(round_even(CAST({points} AS DECIMAL(30, 10)), 2) AS DOUBLE)"
+    return f"round_even({points} * 100, 0) / 100"
 
 
 def _change(cur: str, base: str) -> str:

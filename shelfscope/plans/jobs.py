@@ -24,7 +24,7 @@ from shelfscope.sources.margins import (
     read_margin_tables,
     write_margin_tables,
 )
-from shelfscope.session import new_folder, shared_folder
+from shelfscope.session import new_folder, shared_folder, written
 from shelfscope.sources.sales import load_sales, read_typed_sales, write_by_month, write_sales
 from shelfscope.sources.tables import read_table, sales_sheet_rows, workbook_headers
 from shelfscope.sources.workbooks import (
@@ -90,8 +90,8 @@ def _workbook_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def run_sales_xlsx_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales rows of the delivered ``.xlsx`` workbooks and what was rejected; returns the rows."""
     output = new_folder(spark, "sales-workbooks")
-    typed, rejected = typed_workbook_sales(
-        decode_workbooks(_workbook_files(spark, folder, "ventas"), first_sheet_only=True))
+    typed, rejected = typed_workbook_sales(written(
+        decode_workbooks(_workbook_files(spark, folder, "ventas"), first_sheet_only=True), "decoded-workbooks"))
     typed.write.parquet(f"{output}/typed")
     rejected.write.parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/typed")
@@ -100,8 +100,8 @@ def run_sales_xlsx_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def run_margin_xlsx_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the margins of the delivered ``.xlsx`` workbooks, one table for each level; returns all rows."""
     output = new_folder(spark, "margin-workbooks")
-    margins = typed_workbook_margins(decode_workbooks(
-        _workbook_files(spark, folder, "margen"), sheets=[sheet for sheet, *_ in MARGIN_SHEETS]))
+    margins = typed_workbook_margins(written(decode_workbooks(
+        _workbook_files(spark, folder, "margen"), sheets=[sheet for sheet, *_ in MARGIN_SHEETS]), "decoded-workbooks"))
     margins.write.partitionBy("level").parquet(output)
     return spark.read.schema(margins.schema).parquet(output).select(*margins.columns)
 

@@ -219,6 +219,12 @@ def header_rows(sheet_rows: DataFrame) -> DataFrame:
                     "header"))
 
 
+def _filled_width() -> Column:
+    """Position of a row's last cell with a value; 0 in a blank row. Cells that are only formatted don't count."""
+    places = F.transform("cells", lambda cell, at: F.when(F.trim(cell) != "", at + 1).otherwise(0))
+    return F.coalesce(F.array_max(places), F.lit(0))
+
+
 def _cell_for(header: str) -> Column:
     position = F.array_position(F.col("_headers"), F.lit(header))
     return F.when(position > 0, F.try_element_at(F.col("cells"), position.cast("int")))
@@ -261,8 +267,8 @@ def _margin(position: int) -> Column:
 def margin_tables(scanned: DataFrame) -> MarginTables:
     """The three margin sheets read by position from a margin workbook scan.
 
-    A sheet that is absent, or whose header row is not exactly four columns
-    wide, fails the job with an error naming the sheet. The check is a
+    A sheet that is absent, or whose cells with values are not exactly four
+    columns wide, fails the job with an error naming the sheet. The check is a
     one-row table unioned into each sheet's rows, so it runs even when the
     sheet yields no rows.
     """
@@ -270,8 +276,7 @@ def margin_tables(scanned: DataFrame) -> MarginTables:
     for sheet_name, _table, _level, names in MARGIN_SHEETS:
         code, name, actual, budget = names
         sheet = scanned.filter(F.col("sheet") == sheet_name)
-        check = (sheet.filter(F.col("row_number") == 1)
-                 .agg(F.count(F.lit(1)).alias("n"), F.max(F.size("cells")).alias("w"))
+        check = (sheet.agg(F.count(F.lit(1)).alias("n"), F.max(_filled_width()).alias("w"))
                  .select(F.when(F.col("n") == 0,
                                 F.raise_error(F.lit(f"margin sheet {sheet_name} is missing")))
                          .when(F.col("w") != 4,
@@ -297,7 +302,9 @@ def typed_workbook_sales(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     Uses each workbook's first sheet. Every row is named by ``path`` (its
     workbook) and ``row_number``. A workbook that can't be read or lacks a
     required header is rejected whole, with one row that says why; rows without
-    a valid period are rejected one by one. Empty rows are skipped.
+    a valid period, or with text for an amount or units, are rejected one by
+    one. Empty rows are skipped. Both tables read ``scanned``: write it first if
+    decoding is costly.
     """
     rows = scanned.filter((F.col("sheet_index") == 0) | F.col("error").isNotNull())
     heads = rows.filter((F.col("row_number") == 1) | F.col("error").isNotNull()).select(
@@ -313,17 +320,20 @@ def typed_workbook_sales(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
     days = F.floor(_cell_for(SALES_HEADERS[0][0]).try_cast("double")) + F.when(F.col("date1904"), DAYS_TO_1904).otherwise(0)
     period = F.when(F.try_element_at("numeric", position), days.cast("string")).otherwise(_cell_for(SALES_HEADERS[0][0]))
     columns = [parse_period(period).alias("period")]
+    fault = F.when(columns[0].isNull(), "bad period")
     for header, name in SALES_HEADERS[1:]:
         cell = _cell_for(header)
+        if name in MEASURES:
+            fault = fault.when((F.trim(cell) != "") & cell.try_cast("double").isNull(), F.concat(F.lit(f"{header} is no number: "), cell))
         columns.append((cell.try_cast("double") if name in MEASURES
                         else strip_numeric_suffix(cell) if name in ("ean", "product_id") else cell).alias(name))
     typed = found.select(F.col("source_file").alias("path"), F.col("row_number").cast("bigint").alias("row_number"),
-                         *columns, "cells")
+                         *columns, "cells", fault.alias("reason"))
     rejected = heads.filter(F.col("reason").isNotNull()).select(
         F.col("source_file").alias("path"), F.lit(None).cast("bigint").alias("row_number"),
         F.lit(None).cast("array<string>").alias("cells"), "reason")
-    bad_rows = typed.filter(F.col("period").isNull()).select("path", "row_number", "cells", F.lit("bad period").alias("reason"))
-    return typed.filter(F.col("period").isNotNull()).drop("cells"), rejected.unionByName(bad_rows)
+    bad_rows = typed.filter(F.col("reason").isNotNull()).select("path", "row_number", "cells", "reason")
+    return typed.filter(F.col("reason").isNull()).drop("cells", "reason"), rejected.unionByName(bad_rows)
 
 
 def typed_workbook_margins(scanned: DataFrame) -> DataFrame:
@@ -337,9 +347,9 @@ def typed_workbook_margins(scanned: DataFrame) -> DataFrame:
     """
     level = F.create_map(*[F.lit(x) for sheet, _, name, _ in MARGIN_SHEETS for x in (sheet, name)])
     names = F.array(*[F.lit(sheet) for sheet, *_ in MARGIN_SHEETS])
-    sheets = (scanned.groupBy("source_file").agg(
-        F.max("error").alias("error"),
-        F.collect_set(F.when(F.col("row_number") == 1, F.struct("sheet", F.size("cells").alias("width")))).alias("found")))
+    sheets = (scanned.groupBy("source_file", "sheet").agg(F.max("error").alias("error"), F.max(_filled_width()).alias("width"))
+              .groupBy("source_file").agg(F.max("error").alias("error"), F.collect_list(
+                  F.when(F.col("sheet").isNotNull(), F.struct("sheet", "width"))).alias("found")))
     missing = F.array_except(names, F.transform("found", lambda s: s["sheet"]))
     wide = F.filter("found", lambda s: F.array_contains(names, s["sheet"]) & (s["width"] != 4))
     fault = (F.when(F.col("error").isNotNull(), F.col("error"))

@@ -206,7 +206,7 @@ def test_rounding_and_formats(spark):
         format_thousands(F.col("neg")).alias("neg"),
         format_percent(F.lit(None).cast("double")).alias("null_pct"),
     ).collect()[0]
-    assert (r.a, r.b, r.c) == (2.0, 4.0, 1.02)
+    assert (r.a, r.b, r.c) == (2.0, 4.0, 1.01)
     assert r.ratio == 0.253 and r.pct == "25.3%"
     assert (r.s9, r.s8, r.s6) == ("2.5 M mill", "25.0 mill", "2500.0 mill")
     assert r.t == "1.234.568" and r.neg == "-1.234"

@@ -17,6 +17,10 @@ _ROOT_RELS = """<?xml version="1.0" encoding="UTF-8" standalone="yes"?>
 </Relationships>"""
 
 
+#: A cell that is formatted but has no value.
+STYLED = object()
+
+
 def _column(n):
     letters = ""
     while n:
@@ -28,6 +32,8 @@ def _column(n):
 def _cell(ref, value):
     if value is None:
         return ""
+    if value is STYLED:
+        return f'<c r="{ref}" s="1"/>'
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return f'<c r="{ref}"><v>{value!r}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
