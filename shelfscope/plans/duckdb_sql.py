@@ -667,6 +667,19 @@ SELECT delivery, period, product_id,
        coalesce(sum(amount * old), 0), coalesce(sum(amount * new), 0), coalesce(sum(units * old), 0), coalesce(sum(units * new), 0)
 FROM copies GROUP BY delivery, period, product_id HAVING bool_or(old <> new)"""
 
+SALES_STREAM_PRICE_ALERTS_SQL = "WITH" + CLEAN_SALES_CTE + """,
+sold AS (
+    SELECT received_at, source_file, product_id, sum(amount) AS a, sum(units) AS u
+    FROM clean WHERE product_id IS NOT NULL AND amount > 0 AND units > 0 GROUP BY ALL
+),
+priced AS (
+    SELECT received_at, source_file, product_id, a / u AS price, sum(a) OVER w / sum(u) OVER w AS usual_price
+    FROM sold
+    WINDOW w AS (PARTITION BY product_id ORDER BY received_at
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT *, price / usual_price - 1 AS change FROM priced WHERE abs(change) > 0.2"""
+
 PRODUCT_ATTRIBUTE_HISTORY_SQL = "WITH" + TYPED_SALES_CTE + r""",
 carried AS (
     UNPIVOT (SELECT product_id, CAST(date_trunc('month', period) AS DATE) AS month, product_name, business, category, subcategory, brand
@@ -798,5 +811,6 @@ def duckdb_queries() -> dict[str, str]:
     out["sales_stream_brand_scorecard"] = BRAND_SCORECARD_SQL
     out["sales_stream_file_quality"] = SALES_QUALITY_REPORT_SQL
     out["sales_stream_late_rows"] = LATE_ROWS_REPORT_SQL
+    out["sales_stream_price_alerts"] = SALES_STREAM_PRICE_ALERTS_SQL
     out["analysis_refresh"] = BRAND_SCORECARD_SQL
     return out
