@@ -3,14 +3,18 @@
 Boilerplate such as cookie notices, bylines or licence lines recurs with small
 changes: a date, a number, a name. A tree of fixed depth sorts lines by their
 number of tokens and their leading tokens; in each leaf, lines that agree with
-the most common one in most positions share its template. Of the others, again
-the most common one heads a template, until every line has one. Of a template
-found in several documents, only the earliest line stays.
+the most common one in most positions share its template. The others are
+compared where they share a stretch of tokens: the more common ones head
+templates of their own, and lines like them join. Of a template found in several
+documents, only the earliest line stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfscope.llm.checkpoints import stored
@@ -42,18 +46,51 @@ def _agreement(tokens: Column, others: Column) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.size(tokens)
 
 
-def _headed(forms: Column, similarity: float) -> Column:
-    """``form`` and ``head`` of each form that is like a more common one, from a leaf's forms, most common first."""
-    start = F.struct(F.array().cast("array<struct<lines:bigint,form:bigint,tokens:array<string>>>").alias("heads"),
-                     F.array().cast("array<struct<form:bigint,head:bigint>>").alias("placed"))
+def _segments(tokens: Column, depth: int, similarity: float) -> Column:
+    """Hashes of the stretches that the tokens after the leading ones are cut into: one more than may differ.
+
+    Forms of a leaf that are alike thus share at least one of them.
+    """
+    size = F.size(tokens)
+    count = F.least(size - F.ceil(size * similarity).cast("int") + 1, F.greatest(size - depth, F.lit(1)))
+    cut = lambda i: F.lit(depth + 1) + F.floor((size - depth) * i / count).cast("int")
+    return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.xxhash64(i, F.slice(tokens, cut(i), F.greatest(cut(i + 1) - cut(i), F.lit(0)))))
+
+
+def _headed(forms: DataFrame, depth: int, similarity: float, heads: int = 64) -> DataFrame:
+    """``leaf``, ``form`` and ``head`` of each form that is like a more common one.
 
-    def place(done: Column, one: Column) -> Column:
-        alike = F.filter(done["heads"], lambda head: _agreement(one["tokens"], head["tokens"]) >= similarity)
-        return F.transform(F.array(alike), lambda found: F.when(F.size(found) == 0, F.struct(
-            F.concat(done["heads"], F.array(one)).alias("heads"), done["placed"].alias("placed"))).otherwise(F.struct(
-                done["heads"].alias("heads"), F.concat(done["placed"], F.array(F.struct(
-                    one["form"].alias("form"), found[0]["form"].alias("head")))).alias("placed"))))[0]
-    return F.aggregate(forms, start, place, lambda done: done["placed"])
+    Heads are unlike each other, and every other form is like its head. Only
+    forms that share a segment are compared: in each round, all forms with the
+    ``heads`` most common ones of their segment. What is undecided goes to the next
+    round, with four times as many.
+    """
+    members = stored(forms.withColumn("segments", _segments(F.col("tokens"), depth, similarity))
+                     .withColumns({"order": F.struct("lines", "form"), "tokens": F.transform("tokens", lambda t: F.hash(t))})
+                     .select("leaf", "form", "order", "tokens", F.explode("segments").alias("segment")))
+    placed = []
+    while True:
+        shared = members.groupBy("leaf", "segment").agg(F.count("*").alias("forms")).where("forms > 1").select("leaf", "segment")
+        members = stored(members.join(shared, ["leaf", "segment"]))
+        if members.isEmpty():
+            break
+        rank = F.row_number().over(W.partitionBy("leaf", "segment").orderBy(F.desc("order")))
+        tops = stored(members.withColumn("rank", rank).where(F.col("rank") <= heads)
+                      .select("leaf", "segment", F.col("order").alias("top"), F.col("tokens").alias("top_tokens")))
+        alike = stored(members.join(tops, ["leaf", "segment"])
+                       .where((F.col("order") < F.col("top")) & (_agreement(F.col("tokens"), F.col("top_tokens")) >= similarity))
+                       .select("leaf", "form", "top").distinct())
+        # A form that was compared with all more common ones and is like none of them heads a template.
+        times = lambda rows, form: rows.groupBy("leaf", F.col(form).alias("head")).count()
+        settled = stored(times(members, "form").join(times(tops, "top.form"), ["leaf", "head", "count"])
+                         .join(alike.select("leaf", F.col("form").alias("head")), ["leaf", "head"], "left_anti").select("leaf", "head"))
+        found = stored(alike.withColumn("head", F.col("top.form")).join(settled, ["leaf", "head"])
+                       .groupBy("leaf", "form").agg(F.max("top").alias("top")).select("leaf", "form", F.col("top.form").alias("head")))
+        placed.append(found)
+        decided = found.select("leaf", "form").unionByName(settled.withColumnRenamed("head", "form"))
+        members = members.join(decided, ["leaf", "form"], "left_anti")
+        heads *= 4
+    return reduce(DataFrame.unionByName, placed) if placed else forms.select("leaf", "form", F.col("form").alias("head")).limit(0)
 
 
 def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.7, least_tokens: int = 4,
@@ -86,11 +123,9 @@ def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.
     heads = variants.where("form = head").select("leaf", F.col("tokens").alias("head_tokens"))
     compared = variants.where("form != head").join(heads, "leaf")
     like_head = _agreement(F.col("tokens"), F.col("head_tokens")) >= similarity
-    others = (compared.where(~like_head).groupBy("leaf")
-              .agg(F.sort_array(F.collect_list(F.struct("lines", "form", "tokens")), asc=False).alias("forms"))
-              .where(F.size("forms") > 1))
+    others = compared.where(~like_head).select("leaf", "form", "lines", "tokens")
     alike = (compared.where(like_head).select("leaf", "form", "head")
-             .unionByName(others.select("leaf", F.inline(_headed(F.col("forms"), similarity)))))
+             .unionByName(_headed(others, depth, similarity)))
     placed = (long.join(alike, ["leaf", "form"], "left")
               .select("doc_id", "line", F.xxhash64("leaf", F.coalesce("head", "form")).alias("template"))
               .unionByName(short.join(common, "form").select("doc_id", "line", F.col("form").alias("template"))))

@@ -1,5 +1,11 @@
 """Recurring lines and repeated passages, on small cases worked out by hand."""
 
+import itertools
+import random
+
+import pytest
+
+from shelfscope.llm import line_templates
 from shelfscope.llm.line_templates import drop_recurring_lines, recurring_lines
 from shelfscope.llm.passages import repeated_passages
 
@@ -55,3 +61,34 @@ def test_passages_are_found_within_lines_with_their_offsets(spark, prose):
 
 def test_no_passages(no_documents):
     assert repeated_passages(no_documents).collect() == []
+
+
+@pytest.mark.parametrize("heads", [1, 64])
+def test_templates_of_a_leaf_are_like_their_lines_and_unlike_each_other(spark, heads):
+    rng = random.Random(5)
+    forms = []
+    for n in range(900):
+        size = rng.choice([5, 6, 7, 10, 13, 24])
+        forms.append((size, n, rng.randrange(9), ["a", "b", "c", *(rng.choice("xyz") for _ in range(size - 3))]))
+    alike = lambda a, b: sum(x == y for x, y in zip(a, b)) >= 0.7 * len(a)
+    frame = spark.createDataFrame(forms, "leaf bigint, form bigint, lines bigint, tokens array<string>")
+    placed = {r.form: r.head for r in line_templates._headed(frame, 3, 0.7, heads).collect()}
+    found = {form: (leaf, lines, tokens) for leaf, form, lines, tokens in forms}
+    for form, head in placed.items():
+        (leaf, lines, tokens), (of, more, common) = found[form], found[head]
+        assert leaf == of and (lines, form) < (more, head) and alike(tokens, common) and head not in placed
+    templates = [found[form] for form in found if form not in placed]
+    assert 20 < len(templates) < 700
+    assert not any(a[0] == b[0] and alike(a[2], b[2]) for a, b in itertools.combinations(templates, 2))
+
+
+def test_many_lines_of_one_leaf(spark):
+    """Distinct lines of equal length and beginning, some repeated in another document with a word changed."""
+    rng = random.Random(6)
+    line = lambda: ["we", "met", "at", *("".join(rng.choices("abcdefgh", k=6)) for _ in range(7))]
+    lines = [line() for _ in range(20_000)]
+    changed = [[*words[:5], "other", *words[6:]] for words in lines[::10]]
+    text = lambda group: "\n".join(map(" ".join, group))
+    documents = spark.createDataFrame([(1, text(lines)), (2, text(changed))], "doc_id bigint, text string")
+    found = recurring_lines(documents).groupBy("doc_id", "kept_doc_id").count().collect()
+    assert [tuple(r) for r in found] == [(2, 1, 2000)]
