@@ -108,7 +108,7 @@ def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.
     texts = (documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
              .where("doc_id is not null"))
     parsed = _parsed_lines(texts, depth, least_tokens)
-    lines = stored(parsed.select("doc_id", "line", "leaf", "form"))
+    lines = stored(parsed.select("doc_id", "line", "leaf", "form", F.when(F.col("leaf").isNotNull(), F.col("masked")).alias("masked")))
     long, short = lines.where("leaf is not null"), lines.where("leaf is null")
     common = (short.groupBy("form").agg(F.count_distinct("doc_id").alias("documents"))
               .where(F.col("documents") >= short_line_documents).select("form"))
@@ -117,7 +117,7 @@ def recurring_lines(documents: DataFrame, depth: int = 3, similarity: float = 0.
     mixed = (forms.groupBy("leaf").agg(F.count("*").alias("forms"), F.max_by("form", F.struct("lines", "form")).alias("head"),
                                        F.min("low").alias("low"), F.max("high").alias("high"))
              .where("forms > 1 and low < high").select("leaf", "head"))
-    variants = stored(parsed.join(mixed, "leaf").groupBy("leaf", "head", "form")
+    variants = stored(long.join(mixed, "leaf").groupBy("leaf", "head", "form")
                       .agg(F.any_value("masked").alias("masked"), F.count("*").alias("lines"))
                       .select("leaf", "head", "form", "lines", F.split("masked", r"\s+").alias("tokens")))
     heads = variants.where("form = head").select("leaf", F.col("tokens").alias("head_tokens"))
