@@ -2,9 +2,9 @@
 
 Every element of a page is rated by its characters for each tag, less where
 the text is links. The element whose children have the highest ratings in sum
-holds the article; other elements belong to it if they are at least as dense as
-the thinnest element between the article and the body. So does the page's main
-heading, however short.
+lies in the article, which reaches as far as other text stands beside it. Further
+elements belong to it if they are at least as dense as the thinnest element
+between the article and the body. So does the page's main heading, however short.
 """
 
 from __future__ import annotations
@@ -28,11 +28,16 @@ SCOPES = frozenset("article aside body div footer header main nav ol section tab
 DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg "
                     "canvas object dialog menu".split())
 #: The same, by a word of the class, id or role.
-DROPPED_NAMES = re.compile(
-    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list|complementary|"
-    r"consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
-    r"popup|promo|promoted|related|replies|respond|share|sharing|sidebar|sidenav|signup|social|sponsored|sponsor|"
-    r"subscribe|toolbar|widget)s?(?:$|[\s_\d-])", re.IGNORECASE)
+NAMES = (r"ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list|complementary|"
+         r"consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
+         r"popup|promo|promoted|related|replies|respond|share|sharing|sidebar|sidenav|signup|social|sponsored|sponsor|"
+         r"subscribe|toolbar|widget")
+DROPPED_NAMES = re.compile(rf"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:{NAMES})s?(?:$|[\s_\d-])", re.IGNORECASE)
+#: Inside an article other words may stand beside these only if they say where or how the part is shown.
+SHOWN_AS = "area|bar|block|bottom|box|button|container|form|icon|inline|inner|item|left|link|list|main|outer|page|panel|post|right|row|section|site|slot|top|unit|wrap|wrapper"
+DROPPED_INSIDE = re.compile(rf"(?:^|\s)(?:(?:{SHOWN_AS})s?[_-]+)*(?:{NAMES})s?(?:[_-]+(?:{NAMES}|{SHOWN_AS}|\d+)s?)*(?:$|\s)", re.IGNORECASE)
+#: Elements that hold a whole article, if a page has them.
+ARTICLES = ("article", "main")
 SPACE = re.compile(r"\s+")
 
 
@@ -68,6 +73,12 @@ class _Page(HTMLParser):
                 return
             node = node.parent
 
+    def _in_article(self) -> bool:
+        node = self.node
+        while node is not None and node.tag not in ARTICLES:
+            node = node.parent
+        return node is not None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.block += 1
@@ -78,12 +89,10 @@ class _Page(HTMLParser):
             self.pieces.append((self.node, " ", self.block))
         if tag in VOID or tag in ("html", "body") and any(n.tag == tag for n in self.nodes[1:3]):
             return
-        named = any(value and key in ("class", "id", "role") and DROPPED_NAMES.search(value) for key, value in attrs)
+        names = [value for key, value in attrs if value and key in ("class", "id", "role")]
+        named = any(map(DROPPED_NAMES.search, names)) and (not self._in_article() or any(map(DROPPED_INSIDE.search, names)))
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" for key, value in attrs)
-        inside = self.node
-        while tag == "header" and inside is not None and inside.tag not in ("article", "main"):
-            inside = inside.parent
-        dropped = (self.node.dropped or tag in DROPPED or hidden or inside is None
+        dropped = (self.node.dropped or tag in DROPPED or hidden or tag == "header" and not self._in_article()
                    or named and tag not in ("html", "body", "article", "main", "h1"))
         node = _Node(tag, self.node, dropped)
         self.node.children.append(node)
@@ -146,6 +155,23 @@ def _densest(node: _Node) -> _Node:
     return best
 
 
+def _whole(part: _Node) -> _Node:
+    """The element with the whole article of which ``part`` is the densest piece.
+
+    That is the nearest ``article`` or ``main``, or else the highest element in
+    which other text, not just links, stands beside the part. The body counts
+    only if the article's own sections or paragraphs lie in it.
+    """
+    whole = node = part
+    while node.parent is not None and node.tag not in ARTICLES:
+        beside = [c for c in node.parent.children if c is not node and not c.dropped and 3 * c.link_chars < c.chars]
+        if node.parent.tag in ("html", "body"):
+            return node.parent if node.tag in ("section", "p") and any(c.tag == node.tag for c in beside) else whole
+        whole = node.parent if beside else whole
+        node = node.parent
+    return node if node.tag in ARTICLES else whole
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one on each line."""
     page = _Page()
@@ -158,7 +184,9 @@ def main_text(html: str | None) -> str:
     threshold, above = article.density or math.inf, article.parent
     while above is not None and above.parent is not None:
         threshold, above = min(threshold, above.density), above.parent
-    article.marked = True
+    whole = _whole(article)
+    for node in [whole] if whole is article or whole.tag in ARTICLES else [c for c in whole.children if 2 * c.link_chars <= c.chars]:
+        node.marked = True
     todo = [page.root]
     while todo:
         node = todo.pop()

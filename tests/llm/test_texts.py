@@ -84,6 +84,24 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+LONG = "The boats left the old harbour at dawn, one by one, with lanterns lit, and nobody had slept that night. "
+
+
+@pytest.mark.parametrize("body, lines", [
+    (f"<div class=story><p>Intro.</p><div><p>{LONG * 6}</p></div><div><p>{LONG}</p></div><div><p>{LONG}</p></div><ul><li>one<li>two</ul></div>",
+     ["Intro.", (LONG * 6).strip(), LONG.strip(), LONG.strip(), "one", "two"]),
+    (f"<section><h2>A</h2><p>{LONG * 5}</p></section><section><h2>B</h2><p>{LONG}</p></section><section><h2>C</h2><p>short</p></section>",
+     ["A", (LONG * 5).strip(), "B", LONG.strip(), "C", "short"]),
+    (f"<div><div><p>{LONG * 4}</p></div><p>End.</p></div><div><ul><li><a href=1>See this long thing as well</a><li><a href=2>More</a></ul></div>",
+     [(LONG * 4).strip(), "End."]),
+    (f"<article><p>{LONG}</p><div class='price-share'><p>Shares fell.</p></div><p class='notice-of-death'>He died.</p>"
+     "<div class='share-buttons'>Share me</div><div class='top ad slot'>Buy it</div><div id='comment-list-2'>First!</div></article>",
+     [LONG.strip(), "Shares fell.", "He died."])])
+def test_articles_of_several_parts_stay_whole(body, lines):
+    html = f"<html><body><nav><a href=1>Home</a><a href=2>News</a></nav>{body}<footer>All rights reserved</footer></body></html>"
+    assert page_text.main_text(html).split("\n") == lines
+
+
 def test_versions_are_compared_with_the_next_document(spark, odd_documents, no_documents, texts_of):
     texts = texts_of(odd_documents)
     order = sorted(texts, reverse=True)
