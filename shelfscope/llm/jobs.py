@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    decontamination, line_templates, manifest, mixing, page_text, passages, periodicity, repeats, secrets, simhash, sketches, toxicity)
+    decontamination, line_templates, manifest, mixing, page_text, passages, periodicity, repeats, secrets, simhash, toxicity)
 
 #: Labelled rows that the toxicity lexicon is learned from.
 LABELLED_ROWS = 20_000
@@ -98,11 +98,6 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("n_chars", F.char_length("text").cast("bigint")))
 
 
-def compare_edited_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of a version with its last third replaced, and their likeness."""
-    return sketches.compare_with_next(_table(spark, folder, "documents"), sketches.replace_last_third)
-
-
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document occurred before in strings of 100 bytes, and a digest of the rest."""
     spans = F.col("spans")

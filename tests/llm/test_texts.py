@@ -102,17 +102,38 @@ def test_articles_of_several_parts_stay_whole(body, lines):
     assert page_text.main_text(html).split("\n") == lines
 
 
+def replace_last_third(text, following):
+    third = len(text) // 3
+    return text[:len(text) - third] + following[:third]
+
+
 def test_versions_are_compared_with_the_next_document(spark, odd_documents, no_documents, texts_of):
     texts = texts_of(odd_documents)
     order = sorted(texts, reverse=True)
-    found = {r.doc_id: r for r in sketches.compare_with_next(odd_documents, sketches.replace_last_third).collect()}
+    found = {r.doc_id: r for r in sketches.compare_with_next(odd_documents, replace_last_third).collect()}
     assert set(found) == set(texts)
     for key, following in zip(order, order[1:] + order[:1]):
         own, other = set(sketches.piece_digests(texts[key] or "").tolist()), set(sketches.piece_digests(texts[following] or "").tolist())
-        edited = sketches.replace_last_third(texts[key] or "", texts[following] or "")
+        edited = replace_last_third(texts[key] or "", texts[following] or "")
         assert found[key].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[key].near_next == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
+        exact = len(own & other) / len(own | other) if own | other else 1.0
+        assert found[key].near_next == pytest.approx(exact, abs=0 if max(len(own), len(other)) <= sketches.SAMPLE else 0.25)
+        # Saved fingerprints are enough to tell how alike two texts are.
+        saved = [sketches.read_fingerprint(p) for p in (found[key].fingerprint, found[key].edited_fingerprint, found[following].fingerprint)]
+        assert sketches.likeness([(saved[0], saved[1]), (saved[0], saved[2])]) == [found[key].near_edited, found[key].near_next]
+    assert 0.3 < found[order[-1]].near_edited < 0.8
     prints = {}
     for key, row in found.items():
         assert prints.setdefault(texts[key] or "", row.fingerprint) == row.fingerprint
-    assert sketches.compare_with_next(no_documents, sketches.replace_last_third).collect() == []
+    assert sketches.compare_with_next(no_documents, replace_last_third).collect() == []
+
+
+def test_fingerprints_of_long_texts_estimate_their_likeness(prose):
+    words = prose(1, 40_000)
+    versions = [words[:int(len(words) * part)] for part in (1, 0.9, 0.5, 0.1)] + ["", "short text"]
+    samples = [sketches.sample(sketches.piece_digests(v)) for v in versions]
+    written = sketches.write_fingerprints(samples)
+    assert max(map(len, written)) < 6000
+    read = [sketches.read_fingerprint(w) for w in written]
+    assert all(a.halvings == b.halvings and (a.digests == b.digests).all() for a, b in zip(samples, read))
+    assert sketches.likeness([(read[0], r) for r in read]) == pytest.approx([1, 0.9, 0.5, 0.1, 0, 0], abs=0.15)
