@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from unicodedata import normalize
 
 import ahocorasick
 import numpy as np
@@ -29,6 +30,8 @@ LOOK_ALIKES = (
 )
 FOLDED = {ord(char): " " for char in "\t\n\v\f\r!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"}
 FOLDED |= {ord(char): letter for chars, letter in LOOK_ALIKES for char in chars}
+#: Accents once they are apart from their letters, soft hyphens, and characters without width.
+FOLDED |= {code: None for code in (*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), *range(0x2060, 0x2065), *range(0xFE00, 0xFE10), 0xFEFF)}
 #: Harmless phrases around words that are also used as insults.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "pathetic fallacy")
 #: Letters of a word beginning that can become a lexicon entry.
@@ -36,8 +39,12 @@ LENGTHS = range(3, 13)
 
 
 def folded(text: str | None) -> str:
-    """Lower-cased text with look-alikes replaced and one space before and after all words."""
-    return f" {(text or '').lower().translate(FOLDED)} "
+    """Lower-cased text with look-alikes replaced, without accents, and one space before and after all words.
+
+    Full-width, circled and other styled letters count as the plain ones.
+    """
+    text = text or ""
+    return f" {(text if text.isascii() else normalize('NFKC', text)).lower().translate(FOLDED)} "
 
 
 @dataclass
