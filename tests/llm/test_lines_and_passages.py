@@ -59,6 +59,59 @@ def test_passages_are_found_within_lines_with_their_offsets(spark, prose):
         assert row.kept_doc_ids == [3]
 
 
+def test_passages_that_begin_and_end_within_sentences(spark):
+    """53 shared words: the end of a sentence, a whole one and the beginning of a third."""
+    words = [f"shared{i}" for i in range(53)]
+    words[17] += "."
+    words[34] += "."
+    passage = " ".join(words)
+    texts = {1: f"one two three four five {passage} six seven.", 2: f"Other words stand before {passage} and after it."}
+    found = repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert [(r.doc_id, texts[2][r.begin:r.end], r.words, r.kept_doc_ids) for r in found] == [(2, passage, 53, [1])]
+
+
+def test_passages_against_comparing_all_words(spark, prose):
+    """Every stretch of 20 words that occurred before is covered; no other word is."""
+    rng = random.Random(11)
+    passages = [prose(seed, rng.randrange(12, 90)) for seed in range(100, 112)]
+    texts = []
+    for seed in range(60):
+        parts = [prose(seed, rng.randrange(1, 120))]
+        for passage in rng.sample(passages, k=rng.randrange(3)):
+            own = prose(seed + 1000 * len(parts), rng.randrange(1, 40))
+            parts += [f"before{seed}", passage.upper() if rng.randrange(2) else passage, f"after{seed}", own]
+        texts.append(" \n".join(parts))
+    texts += [texts[7], texts[8] + " " + texts[8], "", "la " * 200, prose(500, 19), prose(500, 19), prose(501, 20), prose(501, 20)]
+    texts.append(" ".join(prose(600, 70_000).split() + texts[9].split()))
+    expected, seen = {}, set()
+    for doc_id, text in enumerate(texts):
+        words, covered = text.lower().split(), set()
+        for i in range(len(words) - 19):
+            stretch = tuple(words[i:i + 20])
+            if stretch in seen:
+                covered.update(range(i, i + 20))
+            seen.add(stretch)
+        expected[doc_id] = covered
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(7)
+    found = {doc_id: set() for doc_id in expected}
+    for row in repeated_passages(documents).collect():
+        before = len(texts[row.doc_id][:row.begin].split())
+        assert len(texts[row.doc_id][row.begin:row.end].split()) == row.words >= 20
+        assert not found[row.doc_id] & set(range(before, before + row.words))
+        found[row.doc_id].update(range(before, before + row.words))
+    looped = texts.index("la " * 200)
+    assert found.pop(looped) == set(range(11, 200)) and expected.pop(looped)
+    assert found == expected
+    assert sum(map(bool, expected.values())) > 20
+
+
+def test_passages_of_rows_with_equal_ids(spark, prose):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(2, 50)), (2, prose(1, 50)), (None, prose(1, 50))]
+    documents = spark.createDataFrame(rows, "id int, words string").selectExpr("id", "words", "1 AS doc_id", "2 AS place")
+    found = repeated_passages(documents, id_column="id", text_column="words").collect()
+    assert [(r.doc_id, r.words, r.kept_doc_ids) for r in found] == [(2, 50, [1])]
+
+
 def test_no_passages(no_documents):
     assert repeated_passages(no_documents).collect() == []
 
