@@ -37,6 +37,7 @@ def chosen_stretches(words: np.ndarray, length: int, among: int) -> tuple[np.nda
 
     Of any ``among`` stretches in a row, the one with the least digest is chosen.
     Two texts that share ``length + among - 1`` words in a row thus share a chosen one.
+    The first and last stretch are chosen too, so that copies are covered whole.
     """
     count = len(words) - length + 1
     if count < among:
@@ -47,7 +48,9 @@ def chosen_stretches(words: np.ndarray, length: int, among: int) -> tuple[np.nda
         digests ^= digests >> np.uint64(29)
     windows = np.lib.stride_tricks.sliding_window_view
     least = np.pad(windows(digests, among).min(axis=1), among - 1)
-    chosen = np.flatnonzero(windows(least, among).max(axis=1) == digests)
+    standing = windows(least, among).max(axis=1) == digests
+    standing[[0, -1]] = True
+    chosen = np.flatnonzero(standing)
     return chosen, digests[chosen]
 
 

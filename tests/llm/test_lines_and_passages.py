@@ -81,7 +81,7 @@ def test_passages_against_comparing_all_words(spark, prose):
             own = prose(seed + 1000 * len(parts), rng.randrange(1, 40))
             parts += [f"before{seed}", passage.upper() if rng.randrange(2) else passage, f"after{seed}", own]
         texts.append(" \n".join(parts))
-    texts += [texts[7], texts[8] + " " + texts[8], "", "la " * 200, prose(500, 19), prose(500, 19), prose(501, 20), prose(501, 20)]
+    texts += [texts[7], prose(400, 60) + " " + prose(400, 60), "", "la " * 200, prose(500, 19), prose(500, 19), prose(501, 20), prose(501, 20)]
     texts.append(" ".join(prose(600, 70_000).split() + texts[9].split()))
     expected, seen = {}, set()
     for doc_id, text in enumerate(texts):
