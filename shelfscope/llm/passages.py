@@ -32,26 +32,25 @@ def word_digests(text: str) -> np.ndarray:
     return pd.util.hash_array(np.array(text.lower().split(), dtype=object), categorize=False)
 
 
-def chosen_stretches(words: np.ndarray, length: int, among: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and digests of the stretches that stand for a text.
+def chosen_stretches(words: np.ndarray, length: int, among: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words and digests of the stretches that stand for a text, and whether their content chose them.
 
     Of any ``among`` stretches in a row, the one with the least digest is chosen.
     Two texts that share ``length + among - 1`` words in a row thus share a chosen one.
-    The first and last stretch are chosen too, so that copies are covered whole.
+    The first and last stretch are always taken, so that copies are covered whole.
     """
     count = len(words) - length + 1
     if count < among:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, bool)
     digests = np.zeros(count, np.uint64)
     for i in range(length):
         digests = (digests ^ words[i:i + count]) * MIX
         digests ^= digests >> np.uint64(29)
     windows = np.lib.stride_tricks.sliding_window_view
     least = np.pad(windows(digests, among).min(axis=1), among - 1)
-    standing = windows(least, among).max(axis=1) == digests
-    standing[[0, -1]] = True
-    chosen = np.flatnonzero(standing)
-    return chosen, digests[chosen]
+    chosen = windows(least, among).max(axis=1) == digests
+    first = np.union1d(np.flatnonzero(chosen), [0, count - 1])
+    return first, digests[first], chosen[first]
 
 
 def _version(text: str) -> int:
@@ -60,24 +59,25 @@ def _version(text: str) -> int:
 
 
 def _stretches(texts: DataFrame, length: int, among: int) -> DataFrame:
-    """``doc_id``, ``place`` and ``digest`` of the chosen stretches of all texts."""
+    """``doc_id``, ``place``, ``digest`` and ``chosen`` of the stretches that stand for the texts."""
     id_type = texts.schema["doc_id"].dataType
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, digests = [], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            found = [chosen_stretches(np.empty(0, np.uint64), length, among)]
+            rows = [np.empty(0, np.int64)]
             for row, text in enumerate(batch.column("text")):
                 text = text.as_py()
-                first, digest = chosen_stretches(word_digests(text), length, among)
+                first, *others = chosen_stretches(word_digests(text), length, among)
+                found.append((first + _version(text), *others))
                 rows.append(np.full(len(first), row))
-                places.append(first + _version(text))
-                digests.append(digest)
+            places, digests, chosen = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(np.concatenate([np.empty(0, np.int64), *rows]))).cast(to_arrow_type(id_type)),
-                 pa.array(np.concatenate(places)), pa.array(np.concatenate(digests).view(np.int64))],
-                names=["doc_id", "place", "digest"])
+                [batch.column("doc_id").take(pa.array(np.concatenate(rows))).cast(to_arrow_type(id_type)),
+                 pa.array(places), pa.array(digests.view(np.int64)), pa.array(chosen)],
+                names=["doc_id", "place", "digest", "chosen"])
 
-    return texts.mapInArrow(convert, f"doc_id {id_type.simpleString()}, place bigint, digest bigint")
+    return texts.mapInArrow(convert, f"doc_id {id_type.simpleString()}, place bigint, digest bigint, chosen boolean")
 
 
 def _surroundings(texts: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
@@ -150,9 +150,9 @@ def repeated_passages(documents: DataFrame, least_words: int = 20,
     # A stretch that overlaps its own earlier occurrence would take words from it.
     apart = (F.col("doc_id") != F.col("kept.doc_id")) | ~(F.col("place") - F.col("kept.place")).between(0, length - 1)
     again = (stretches.join(kept, "digest").where(apart)
-             .select("doc_id", F.col("place").alias("first"), (F.col("place") + length).alias("last"), "kept"))
+             .select("doc_id", F.col("place").alias("first"), (F.col("place") + length).alias("last"), "kept", "chosen"))
     runs = stored(_joined(again, F.min_by("kept", "first").alias("first_kept"), F.max_by("kept", "last").alias("last_kept"),
-                          F.collect_set("kept.doc_id").alias("kept_doc_ids")))
+                          F.collect_set(F.when(F.col("chosen"), F.col("kept.doc_id"))).alias("kept_doc_ids")))
 
     ends = runs.select("doc_id", "first", F.inline(F.array(
         F.struct(F.col("first").alias("place"), F.lit(False).alias("onward"),
