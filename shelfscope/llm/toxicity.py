@@ -44,7 +44,7 @@ def folded(text: str | None) -> str:
     Full-width, circled and other styled letters count as the plain ones.
     """
     text = text or ""
-    return f" {(text if text.isascii() else normalize('NFKC', text)).lower().translate(FOLDED)} "
+    return f" {(text if text.isascii() else normalize('NFKD', text)).lower().translate(FOLDED)} "
 
 
 @dataclass
@@ -116,7 +116,25 @@ def _document_counts(labelled: DataFrame, wanted: frozenset[str] | None) -> Data
             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def _chosen(counts: dict[str, tuple[float, int]], most: int) -> dict[str, float]:
+def _harmless_phrases(learning: DataFrame, entries: frozenset[str], least_texts: int) -> set[str]:
+    """Pairs of neighbouring words, one of them a lexicon word, that ``least_texts`` other texts have and no toxic one."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter()
+        for batch in batches:
+            for text, label in zip(batch.column(0), batch.column(1)):
+                words = folded(text.as_py()).split()
+                hits = [any(word[:n] in entries for n in LENGTHS) for word in words]
+                counts.update({(f"{a} {b}", label.as_py()) for a, b, *hit in zip(words, words[1:], hits, hits[1:]) if any(hit)})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([pair for pair, _ in counts], pa.string()), pa.array([toxic for _, toxic in counts], pa.int32()),
+             pa.array(list(counts.values()), pa.int64())], names=["phrase", "toxic", "texts"])
+
+    found = (learning.select("text", "toxic").mapInArrow(pairs, "phrase string, toxic int, texts bigint")
+             .groupBy("phrase").agg(F.max("toxic").alias("toxic"), F.sum("texts").alias("texts")))
+    return {row.phrase for row in found.where((F.col("toxic") == 0) & (F.col("texts") >= least_texts)).collect()}
+
+
+def _chosen(counts: dict[str, tuple[float, int]]) -> dict[str, float]:
     """The entries to keep of ``{beginning: (weight, toxic texts)}``.
 
     A beginning gives way to a longer one found in nearly all of the same
@@ -129,7 +147,7 @@ def _chosen(counts: dict[str, tuple[float, int]], most: int) -> dict[str, float]
         weight = counts[entry][0]
         if all(kept.get(entry[:n], -math.inf) < weight - 0.7 for n in range(1, len(entry))):
             kept[entry] = weight
-    return dict(sorted(kept.items(), key=lambda e: (-e[1], e[0]))[:most])
+    return kept
 
 
 def _fitted_line(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -148,14 +166,17 @@ def _fitted_line(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
     return tuple(float(x) for x in line)
 
 
-def learn_lexicon(labelled: DataFrame, least_texts: int = 4, least_weight: float = 2.0, most_entries: int = 5000,
+def learn_lexicon(labelled: DataFrame, least_texts: int = 4, least_weight: float = 2.0,
                   exceptions: Iterable[str] = EXCEPTIONS) -> Lexicon:
     """A lexicon from rows of ``text`` and ``toxic`` (0 or 1; rows with another label are ignored).
 
     Give it a bounded sample: a few ten thousand rows are plenty. Three
     quarters of the rows, by a hash of the text, supply the entries: word
     beginnings found in at least ``least_texts`` toxic texts and at least
-    ``exp(least_weight)`` times as often as in others. The rest sets the score.
+    ``exp(least_weight)`` times as often as in others. Pairs of words that as many
+    other texts have and no toxic one become exceptions, besides those given.
+    The rest sets the score. All entries that qualify are used; their number is
+    bounded by the sample alone.
     Without toxic or without other rows, the lexicon is empty and the scores
     are all low.
     """
@@ -166,14 +187,16 @@ def learn_lexicon(labelled: DataFrame, least_texts: int = 4, least_weight: float
     if len(sizes) < 2:
         return Lexicon({}, exceptions)
     frequent = (_document_counts(learning.where("toxic = 1"), None).where(F.col("toxic") >= least_texts)
-                .orderBy(F.desc("toxic"), "entry").limit(40 * most_entries).select("entry"))
+                .select("entry"))
     wanted = frozenset(row.entry for row in frequent.collect())
     counts = {}
     for row in _document_counts(learning, wanted).collect():
         weight = (math.log((row.toxic + 0.5) / (sizes[1] + 1)) - math.log((row.other + 0.5) / (sizes[0] + 1)))
         if weight >= least_weight:
             counts[row.entry] = (weight, row.toxic)
-    lexicon = Lexicon(_chosen(counts, most_entries), tuple(exceptions))
+    weights = _chosen(counts)
+    harmless = _harmless_phrases(learning, frozenset(weights), least_texts)
+    lexicon = Lexicon(weights, tuple(sorted({*exceptions, *harmless})))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
