@@ -503,6 +503,25 @@ canon AS (
 SELECT level, canonical, spelling, row_count FROM canon
 WHERE (level, canonical) IN (SELECT level, canonical FROM canon GROUP BY ALL HAVING count(*) >= 2)"""
 
+_NAME_COLUMNS = ("product_name", "business", "category", "subcategory", "brand")
+
+SALES_NAME_HARMONIZATION_SQL = "WITH" + TYPED_SALES_CTE + r""",
+spellings AS (
+    SELECT name AS level, value AS spelling, count(*) AS row_count
+    FROM (UNPIVOT (SELECT product_name, business, category, subcategory, brand FROM typed)
+          ON product_name, business, category, subcategory, brand)
+    GROUP BY ALL
+),
+usual AS (
+    SELECT level, spelling, first_value(spelling) OVER (
+        PARTITION BY level, lower(trim(regexp_replace(nfc_normalize(spelling), '\s+', ' ', 'g')))
+        ORDER BY row_count DESC, spelling) AS replacement
+    FROM spellings
+)
+SELECT typed.* REPLACE (""" + ", ".join(f"{c}_names.replacement AS {c}" for c in _NAME_COLUMNS) + """)
+FROM typed""" + "".join(f"""
+LEFT JOIN usual AS {c}_names ON {c}_names.level = '{c}' AND {c}_names.spelling = typed.{c}""" for c in _NAME_COLUMNS)
+
 SALES_QUALITY_REPORT_SQL = "WITH" + TYPED_SALES_CTE + f""",
 distinct_rows AS (
     SELECT source_file, {_SHEET}, count(*) AS copies FROM sellout_rows GROUP BY ALL
@@ -782,6 +801,7 @@ def duckdb_queries() -> dict[str, str]:
         "brand_list": BRAND_LIST_SQL,
         "sales_grand_total": SALES_GRAND_TOTAL_SQL,
         "name_variants": NAME_VARIANTS_SQL,
+        "sales_name_harmonization": SALES_NAME_HARMONIZATION_SQL,
         "business_summary_as_coded": BUSINESS_SUMMARY_AS_CODED_SQL,
         "variation_anchor": VARIATION_ANCHOR_SQL,
         "business_period_variations": BUSINESS_PERIOD_VARIATIONS_SQL,

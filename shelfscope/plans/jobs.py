@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS, MARGIN_SHEETS
-from shelfscope.plans import history, matching, products, quality, reports, summaries, trends
+from shelfscope.plans import history, matching, names, products, quality, reports, summaries, trends
 from shelfscope.sources.headers import validate_headers
 from shelfscope.sources.margins import (
     MarginTables,
@@ -121,6 +121,15 @@ def run_sales_redelivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(merged.schema).parquet(output).select(*merged.columns)
 
 
+def run_sales_name_harmonization(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the spellings to replace and the sales by month with one spelling for each name; returns the sales."""
+    output = new_folder(spark, "harmonized-sales")
+    typed = load_typed_sales(spark, folder)
+    replaced = written(names.replaced_spellings(typed), "replaced-spellings")
+    write_by_month(names.with_usual_spellings(typed, replaced), output)
+    return read_typed_sales(spark, output)
+
+
 # --- business reports -------------------------------------------------------------
 
 def run_business_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
