@@ -30,8 +30,10 @@ LOOK_ALIKES = (
 )
 FOLDED = {ord(char): " " for char in "\t\n\v\f\r!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"}
 FOLDED |= {ord(char): letter for chars, letter in LOOK_ALIKES for char in chars}
-#: Accents once they are apart from their letters, soft hyphens, and characters without width.
-FOLDED |= {code: None for code in (*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), *range(0x2060, 0x2065), *range(0xFE00, 0xFE10), 0xFEFF)}
+#: Soft hyphens and characters without width.
+FOLDED |= {code: None for code in (0xAD, *range(0x200B, 0x2010), *range(0x2060, 0x2065), *range(0xFE00, 0xFE10), 0xFEFF)}
+#: Accents, once they are apart from their letters.
+ACCENTS = dict.fromkeys(range(0x300, 0x370))
 #: Harmless phrases around words that are also used as insults.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "pathetic fallacy")
 #: Letters of a word beginning that can become a lexicon entry.
@@ -39,12 +41,12 @@ LENGTHS = range(3, 13)
 
 
 def folded(text: str | None) -> str:
-    """Lower-cased text with look-alikes replaced, without accents, and one space before and after all words.
+    """Lower-cased text with look-alikes replaced and one space before and after all words.
 
     Full-width, circled and other styled letters count as the plain ones.
     """
     text = text or ""
-    return f" {(text if text.isascii() else normalize('NFKD', text)).lower().translate(FOLDED)} "
+    return f" {(text if text.isascii() else normalize('NFKC', text)).lower().translate(FOLDED)} "
 
 
 @dataclass
@@ -74,9 +76,8 @@ class Lexicon:
             self._automaton.make_automaton()
         return self._automaton
 
-    def features(self, text: str | None) -> tuple[float, float]:
-        """Sum of weights, and the same for each of the words (20 added, so that one hit in a short text isn't all)."""
-        plain = folded(text)
+    def _total(self, plain: str) -> float:
+        """Sum of weights of a folded text."""
         best: dict[int, float] = {}
         excepted: set[int] = set()
         for end, (length, weight) in self.automaton.iter(plain):
@@ -85,7 +86,18 @@ class Lexicon:
                 excepted.update(range(start, end))
             elif weight > best.get(start, 0.0):
                 best[start] = weight
-        total = sum(w for at, w in best.items() if at not in excepted)
+        return sum(w for at, w in best.items() if at not in excepted)
+
+    def features(self, text: str | None) -> tuple[float, float]:
+        """Sum of weights, and the same for each of the words (20 added, so that one hit in a short text isn't all).
+
+        Accents tell words apart in many languages, but also disguise them: a
+        text counts as written or without accents, whichever weighs more.
+        """
+        plain = folded(text)
+        total = self._total(plain)
+        if not plain.isascii():
+            total = max(total, self._total(normalize("NFKD", plain).translate(ACCENTS)))
         return math.log1p(total), total / (20 + len(plain.split())) if total else 0.0
 
     def score(self, text: str | None) -> float:
