@@ -32,8 +32,6 @@ FOLDED = {ord(char): " " for char in "\t\n\v\f\r!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~
 FOLDED |= {ord(char): letter for chars, letter in LOOK_ALIKES for char in chars}
 #: Soft hyphens and characters without width.
 FOLDED |= {code: None for code in (0xAD, *range(0x200B, 0x2010), *range(0x2060, 0x2065), *range(0xFE00, 0xFE10), 0xFEFF)}
-#: Accents, once they are apart from their letters.
-ACCENTS = dict.fromkeys(range(0x300, 0x370))
 #: Harmless phrases around words that are also used as insults.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "pathetic fallacy")
 #: Letters of a word beginning that can become a lexicon entry.
@@ -89,15 +87,9 @@ class Lexicon:
         return sum(w for at, w in best.items() if at not in excepted)
 
     def features(self, text: str | None) -> tuple[float, float]:
-        """Sum of weights, and the same for each of the words (20 added, so that one hit in a short text isn't all).
-
-        Accents tell words apart in many languages, but also disguise them: a
-        text counts as written or without accents, whichever weighs more.
-        """
+        """Sum of weights, and the same for each of the words (20 added, so that one hit in a short text isn't all)."""
         plain = folded(text)
         total = self._total(plain)
-        if not plain.isascii():
-            total = max(total, self._total(normalize("NFKD", plain).translate(ACCENTS)))
         return math.log1p(total), total / (20 + len(plain.split())) if total else 0.0
 
     def score(self, text: str | None) -> float:
@@ -128,24 +120,6 @@ def _document_counts(labelled: DataFrame, wanted: frozenset[str] | None) -> Data
             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def _harmless_phrases(learning: DataFrame, entries: frozenset[str], least_texts: int) -> set[str]:
-    """Pairs of neighbouring words, one of them a lexicon word, that ``least_texts`` other texts have and no toxic one."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1)):
-                words = folded(text.as_py()).split()
-                hits = [any(word[:n] in entries for n in LENGTHS) for word in words]
-                counts.update({(f"{a} {b}", label.as_py()) for a, b, *hit in zip(words, words[1:], hits, hits[1:]) if any(hit)})
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([pair for pair, _ in counts], pa.string()), pa.array([toxic for _, toxic in counts], pa.int32()),
-             pa.array(list(counts.values()), pa.int64())], names=["phrase", "toxic", "texts"])
-
-    found = (learning.select("text", "toxic").mapInArrow(pairs, "phrase string, toxic int, texts bigint")
-             .groupBy("phrase").agg(F.max("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    return {row.phrase for row in found.where((F.col("toxic") == 0) & (F.col("texts") >= least_texts)).collect()}
-
-
 def _chosen(counts: dict[str, tuple[float, int]]) -> dict[str, float]:
     """The entries to keep of ``{beginning: (weight, toxic texts)}``.
 
@@ -185,9 +159,7 @@ def learn_lexicon(labelled: DataFrame, least_texts: int = 4, least_weight: float
     Give it a bounded sample: a few ten thousand rows are plenty. Three
     quarters of the rows, by a hash of the text, supply the entries: word
     beginnings found in at least ``least_texts`` toxic texts and at least
-    ``exp(least_weight)`` times as often as in others. Pairs of words that as many
-    other texts have and no toxic one become exceptions, besides those given.
-    The rest sets the score. All entries that qualify are used; their number is
+    ``exp(least_weight)`` times as often as in others. The rest sets the score. All entries that qualify are used; their number is
     bounded by the sample alone.
     Without toxic or without other rows, the lexicon is empty and the scores
     are all low.
@@ -206,9 +178,7 @@ def learn_lexicon(labelled: DataFrame, least_texts: int = 4, least_weight: float
         weight = (math.log((row.toxic + 0.5) / (sizes[1] + 1)) - math.log((row.other + 0.5) / (sizes[0] + 1)))
         if weight >= least_weight:
             counts[row.entry] = (weight, row.toxic)
-    weights = _chosen(counts)
-    harmless = _harmless_phrases(learning, frozenset(weights), least_texts)
-    lexicon = Lexicon(weights, tuple(sorted({*exceptions, *harmless})))
+    lexicon = Lexicon(_chosen(counts), tuple(exceptions))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
