@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,21 +18,50 @@ from shelfscope.sources.margins import MarginTables
 
 _EXCLUDED_BUSINESS = EXCLUDED_VALUES["business"]
 
+#: Columns that tell one raw sheet row from another.
+ROW_DIGEST = ["digest", "second_digest"]
+
 
 def _asc(*columns):
     return [F.asc_nulls_last(c) for c in columns]
 
 
+def _defects() -> dict[str, Column]:
+    """What the report counts among a workbook's rows, as conditions on a raw sheet row."""
+    def missing(c):
+        return F.col(c).isNull() | F.isnan(F.col(c))
+
+    return {
+        "bad_period_rows": parse_period(F.col("period")).isNull(),
+        "null_business_rows": F.col("business").isNull(),
+        "excluded_business_rows": F.col("business").isin(_EXCLUDED_BUSINESS),
+        "null_brand_rows": F.col("brand").isNull(),
+        "null_product_rows": F.col("product_id").isNull(),
+        "null_amount_rows": missing("amount"),
+        "null_units_rows": missing("units"),
+        "negative_amount_rows": F.col("amount") < 0,
+    }
+
+
+def _flags(conditions: list[Column]) -> Column:
+    """The conditions as bits of one number."""
+    return reduce(operator.add, [F.when(c, 1 << i).otherwise(0) for i, c in enumerate(conditions)])
+
+
 def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
     """Distinct raw sheet rows per workbook with their number of ``copies``.
 
-    Nulls (and NaN) compare equal. Counts merge by summing, so partial
+    A row is told from others by a digest of 128 bits, nulls (and NaN) being
+    equal, and keeps its ``defects`` as bits; its texts are left behind, so
+    that little is shuffled and kept. Counts merge by summing, so partial
     results of several batches combine into the result of their union.
     """
-    return rows.groupBy("source_file", *SHEET_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("received_at").alias("received_at"),
-    )
+    # Hashing skips nulls, so the columns that are null are hashed too.
+    nulls = _flags([F.col(c).isNull() for c in SHEET_COLUMNS])
+    digest = [F.xxhash64(F.lit(seed), nulls, *SHEET_COLUMNS).alias(name) for seed, name in enumerate(ROW_DIGEST)]
+    return (rows.select("source_file", *digest, _flags(list(_defects().values())).alias("defects"), "received_at")
+            .groupBy("source_file", *ROW_DIGEST, "defects")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at")))
 
 
 def sales_quality_report(rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -44,26 +76,12 @@ def sales_quality_report(rows: DataFrame, headers: DataFrame) -> DataFrame:
 
 def quality_from_distinct_rows(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:
     """The quality report from :func:`distinct_sheet_rows` output."""
-    good_period = parse_period(F.col("period")).isNotNull()
-
-    def rows_where(cond):
-        return F.sum(F.when(cond, F.col("copies")).otherwise(0)).cast("long")
-
-    def missing(c):
-        return F.col(c).isNull() | F.isnan(F.col(c))
-
+    defects = list(_defects())
     per_file = distinct_rows.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
         F.sum("copies").cast("long").alias("row_count"),
-        rows_where(good_period).alias("_good_period_rows"),
-        rows_where(~good_period).alias("bad_period_rows"),
-        rows_where(F.col("business").isNull()).alias("null_business_rows"),
-        rows_where(F.col("business").isin(_EXCLUDED_BUSINESS)).alias("excluded_business_rows"),
-        rows_where(F.col("brand").isNull()).alias("null_brand_rows"),
-        rows_where(F.col("product_id").isNull()).alias("null_product_rows"),
-        rows_where(missing("amount")).alias("null_amount_rows"),
-        rows_where(missing("units")).alias("null_units_rows"),
-        rows_where(F.col("amount") < 0).alias("negative_amount_rows"),
+        *[F.sum(F.when(F.getbit("defects", F.lit(i)) == 1, F.col("copies")).otherwise(0)).cast("long").alias(name)
+          for i, name in enumerate(defects)],
         (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
     )
     verdicts = validate_headers(headers).select("source_file", "accepted")
@@ -71,11 +89,9 @@ def quality_from_distinct_rows(distinct_rows: DataFrame, headers: DataFrame) ->
         "accepted", F.coalesce(F.col("accepted"), F.lit(False)))
     return out.select(
         "source_file", "received_at", "accepted", "row_count",
-        F.when(F.col("accepted"), F.col("_good_period_rows")).otherwise(F.lit(0))
+        F.when(F.col("accepted"), F.col("row_count") - F.col("bad_period_rows")).otherwise(F.lit(0))
         .cast("long").alias("loaded_rows"),
-        "bad_period_rows", "null_business_rows", "excluded_business_rows",
-        "null_brand_rows", "null_product_rows", "null_amount_rows",
-        "null_units_rows", "negative_amount_rows", "repeated_rows",
+        *defects, "repeated_rows",
     ).orderBy("source_file")
 
 

@@ -11,8 +11,8 @@ commits), ``state`` (mergeable aggregates kept between batches) and
 Jobs whose result is global (monthly totals, the scorecard with its global
 anchor month) keep a small merged state and republish the whole result per
 batch. Jobs whose result is per workbook (quality, late rows) keep per-batch
-partial aggregates partitioned by workbook and recompute only the workbooks
-a batch touched.
+partial aggregates sorted by workbook and recompute only the workbooks a batch
+touched.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from shelfscope.config import SHEET_COLUMNS, TYPED_SALES_COLUMNS
+from shelfscope.config import TYPED_SALES_COLUMNS
 from shelfscope.functions.dates import month_start
 from shelfscope.functions.numbers import exact_sum
 from shelfscope.operators.aggregates import period_totals
@@ -44,6 +44,7 @@ from shelfscope.streaming.state import (
     merge_state,
     read_committed,
     read_latest_snapshot,
+    read_upto,
     sheet_row_stream,
 )
 
@@ -72,11 +73,6 @@ def _annotated(batch: DataFrame, headers_path: str) -> DataFrame:
     return annotate_sales(batch, spark.read.parquet(headers_path))
 
 
-def _touched_workbooks(batch: DataFrame) -> list[str]:
-    # Bounded by the files of one micro-batch (maxFilesPerTrigger).
-    return [r[0] for r in batch.select("source_file").distinct().collect()]
-
-
 # --- ingest ------------------------------------------------------------------------
 
 def start_sales_ingest(spark: SparkSession, landing: str, headers_path: str, root: str,
@@ -200,6 +196,22 @@ def _latest_per_workbook(results: DataFrame) -> DataFrame:
             .filter(F.col("batch") == F.col("_last")).drop("_last", "batch"))
 
 
+def _with_history(partial: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Keep a batch's partial aggregates, and return those of all batches so far
+    for the workbooks that it touched.
+
+    Files are sorted by workbook, not split by it: a delivery of thousands of
+    workbooks would otherwise write as many files from every task. Reading skips
+    what lies outside the names of the touched workbooks.
+    """
+    spark = partial.sparkSession
+    partial.sortWithinPartitions("source_file").write.mode("overwrite").parquet(batch_path(folder, batch_id))
+    touched = spark.read.schema(partial.schema).parquet(batch_path(folder, batch_id)).select("source_file").distinct()
+    first, last = touched.agg(F.min("source_file"), F.max("source_file")).first()
+    return (read_upto(spark, folder, batch_id, partial.schema)
+            .where(F.col("source_file").between(F.lit(first), F.lit(last))).join(touched, "source_file", "left_semi"))
+
+
 def start_file_quality(spark: SparkSession, landing: str, headers_path: str, root: str,
                        max_files_per_trigger: int | None = FILES_PER_BATCH,
                        available_now: bool = True,
@@ -208,16 +220,10 @@ def start_file_quality(spark: SparkSession, landing: str, headers_path: str, roo
     paths = _paths(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        touched = _touched_workbooks(batch)
-        rows = quality.distinct_sheet_rows(batch)
-        (rows.write.mode("overwrite").partitionBy("source_file")
-         .parquet(batch_path(paths["state"], batch_id)))
-        history = (read_upto(spark_, paths["state"], batch_id, rows.schema)
-                   .filter(F.col("source_file").isin(touched)))
-        merged = history.groupBy("source_file", *SHEET_COLUMNS).agg(
+        history = _with_history(quality.distinct_sheet_rows(batch), paths["state"], batch_id)
+        merged = history.groupBy("source_file", *quality.ROW_DIGEST, "defects").agg(
             F.sum("copies").alias("copies"), F.min("received_at").alias("received_at"))
-        report = quality.quality_from_distinct_rows(merged, spark_.read.parquet(headers_path))
+        report = quality.quality_from_distinct_rows(merged, batch.sparkSession.read.parquet(headers_path))
         report.write.mode("overwrite").parquet(batch_path(paths["result"], batch_id))
 
     stream = sheet_row_stream(spark, landing, max_files_per_trigger)
@@ -239,14 +245,8 @@ def start_late_rows(spark: SparkSession, landing: str, headers_path: str, root:
     paths = _paths(root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        touched = _touched_workbooks(batch)
-        typed = typed_sales(_annotated(batch, headers_path))
-        months = quality.workbook_months(typed)
-        (months.write.mode("overwrite").partitionBy("source_file")
-         .parquet(batch_path(paths["state"], batch_id)))
-        history = (read_upto(spark_, paths["state"], batch_id, months.schema)
-                   .filter(F.col("source_file").isin(touched)))
+        months = quality.workbook_months(typed_sales(_annotated(batch, headers_path)))
+        history = _with_history(months, paths["state"], batch_id)
         monthly = history.groupBy("source_file", "month").agg(
             F.sum("row_count").alias("row_count"), F.sum("amount_exact").alias("amount_exact"))
         w = Window.partitionBy("source_file")
@@ -271,18 +271,6 @@ def read_late_rows(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("source_file", "month"))
 
 
-def read_upto(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Partial aggregates of batches up to and including ``batch_id``.
-
-    A batch whose rows were all rejected has none.
-    """
-    from shelfscope.streaming.state import list_batches
-
-    batches = [b for b in list_batches(spark, folder) if b <= batch_id]
-    return (spark.read.schema(schema).option("basePath", folder)
-            .parquet(*[batch_path(folder, b) for b in batches]).select(*schema.names))
-
-
 __all__ = [
     "SHEET_ROW_SCHEMA",
     "start_sales_ingest", "read_sales_ingest", "read_sales_ingest_quarantine",

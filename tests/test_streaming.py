@@ -4,6 +4,7 @@ batching, stops and restarts."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.config import REQUIRED_HEADERS
 from shelfscope.plans import quality, reports
@@ -158,3 +159,23 @@ def test_incremental_ingest_exactly_once_across_a_stopped_run(spark, landed, tmp
     incremental.ingest_new_workbooks(spark, rows, headers, table)
     want = load_sales(rows, headers).typed.collect()
     assert not compare_rows(incremental.read_ingested(spark, table).collect(), want, rel=0.0)
+
+
+def test_quality_state_has_few_files_for_many_workbooks(spark, landed, tmp_path):
+    _base, rows, headers = landed
+    many = rows.crossJoin(spark.range(60)).withColumn("source_file", F.concat("source_file", F.col("id").cast("string"))).drop("id")
+    many.write.parquet(f"{tmp_path}/landing/w0")
+    headers.write.parquet(f"{tmp_path}/headers")
+    for name, start in (("quality", streams.start_file_quality), ("late", streams.start_late_rows)):
+        start(spark, f"{tmp_path}/landing/*", f"{tmp_path}/headers", f"{tmp_path}/{name}").awaitTermination()
+        assert len(list((tmp_path / name / "state").rglob("*.parquet"))) <= 8
+    assert streams.read_file_quality(spark, f"{tmp_path}/quality").count() == 300
+
+
+def test_rows_that_differ_only_in_where_they_are_null_are_no_repeats(spark, landed):
+    _base, rows, headers = landed
+    row = rows.limit(1)
+    moved = row.withColumns({"plu": F.lit("7701"), "ean": F.lit(None).cast("string")})
+    both = row.withColumns({"ean": F.lit("7701"), "plu": F.lit(None).cast("string")}).unionByName(moved)
+    assert [r.repeated_rows for r in quality.sales_quality_report(both, headers).collect()] == [0]
+    assert [r.repeated_rows for r in quality.sales_quality_report(both.unionByName(moved), headers).collect()] == [1]
