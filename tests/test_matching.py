@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import canonical_name
-from shelfscope.operators.similarity import similar_names
+from shelfscope.operators.similarity import most_similar_names, similar_names
 from shelfscope.plans import jobs, matching
 from shelfscope.sources.margins import MarginTables
 from tests.builders import typed_sales
@@ -76,3 +76,11 @@ def test_matches_on_delivered_tables(spark, data_root, folder):
         expected |= {(level, p.sold, p.listed, 1 - p.d / p.l) for p in pairs if 1 - p.d / p.l == best[p.sold]}
     found = [tuple(r) for r in jobs.run_margin_name_matches(spark, path).collect()]
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 20
+
+
+def test_nearest_names_are_those_of_all_similar_ones(spark):
+    others = spark.createDataFrame([("leche entera nuestra 500 ml",), ("leche entera nuestra 900 ml",), ("arroz",)], "name string")
+    names = spark.createDataFrame([("leche entera nuestra 501 ml",), ("leche entra nustra 50 l",), ("arros",), ("sal",)], "name string")
+    found = {(r.name, r.other) for r in most_similar_names(names, others).collect()}
+    assert found == {("leche entera nuestra 501 ml", "leche entera nuestra 500 ml"),
+                     ("leche entra nustra 50 l", "leche entera nuestra 500 ml"), ("arros", "arroz")}
