@@ -1,73 +1,60 @@
-"""Price alerts while workbooks arrive, on Spark's keyed state store.
+"""Price alerts while workbooks arrive.
 
-Each product keeps what it sold in every workbook as its own state, so a batch
-reads and writes only the products it holds. State and offsets are committed
-together: a run that was stopped goes on without losing or repeating anything.
+What each product sold in a workbook is kept as one row for each batch that
+brought some of it. A batch judges anew only the products that it holds, in
+folders of its own, so a run that was stopped goes on without losing or
+repeating anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.window import Window
 
+from shelfscope.functions.numbers import exact_sum
 from shelfscope.operators.cleaning import clean_by_rules
 from shelfscope.sources.sales import annotate_sales, typed_sales
-from shelfscope.streaming.state import batch_path, read_committed, sheet_row_stream
-
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PRICE_SCHEMA = "product_id string, received_at timestamp_ntz, source_file string, price double, usual_price double"
-
-
-class UsualPrices(StatefulProcessor):
-    """Sets each workbook's price of a product against all earlier workbooks."""
+from shelfscope.streaming.state import batch_path, read_committed, read_upto, sheet_row_stream
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sold = handle.getMapState("sold", "received_at string, source_file string", "amount double, units double")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(rows)
-        sold = {tuple(place): tuple(sums) for place, sums in self.sold.iterator()}
-        for row in arrived.itertuples():
-            place = row.received_at, row.source_file
-            amount, units = sold.get(place, (0.0, 0.0))
-            sold[place] = amount + row.amount, units + row.units
-            self.sold.updateValue(place, sold[place])
-        # Later workbooks are judged anew: what arrived late is part of their usual price.
-        first, found, before, same_time = arrived["received_at"].min(), [], (0.0, 0.0), (None, 0.0, 0.0)
-        for (received_at, source_file), (amount, units) in sorted(sold.items()):
-            if received_at != same_time[0]:
-                before, same_time = (before[0] + same_time[1], before[1] + same_time[2]), (received_at, 0.0, 0.0)
-            same_time = received_at, same_time[1] + amount, same_time[2] + units
-            if received_at >= first:
-                usual = before[0] / before[1] if before[1] else None
-                found.append((key[0], pd.Timestamp(received_at), source_file, amount / units, usual))
-        yield pd.DataFrame(found, columns=["product_id", "received_at", "source_file", "price", "usual_price"])
+def _judged_prices(sold: DataFrame, batch_id: int) -> DataFrame:
+    """Price of each product in each workbook, and its usual price in all earlier ones.
 
-    def close(self) -> None:
-        pass
+    Returns the products of one batch, from its first workbook on: what arrived
+    late is part of the usual price of later workbooks.
+    """
+    fresh = F.when(F.col("batch") == batch_id, F.col("received_at"))
+    places = (sold.repartition("product_id").groupBy("product_id", "received_at", "source_file")
+              .agg(F.sum("amount").alias("amount"), F.sum("units").alias("units"), F.min(fresh).alias("fresh")))
+    product = Window.partitionBy("product_id")
+    arrival = product.orderBy("received_at")
+    # Workbooks that arrived at the same time have the same number, and none is earlier than another.
+    earlier = product.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    return (places.withColumn("first", F.min("fresh").over(product)).where("first is not null")
+            .withColumn("arrival", F.dense_rank().over(arrival))
+            .withColumns({f"earlier_{m}": F.sum(m).over(earlier).cast("double") for m in ("amount", "units")})
+            .where("received_at >= first")
+            .select("product_id", "received_at", "source_file", F.try_divide(F.col("amount").cast("double"), F.col("units").cast("double")).alias("price"),
+                    F.try_divide("earlier_amount", "earlier_units").alias("usual_price")))
 
 
 def start_price_alerts(spark: SparkSession, landing: str, headers_path: str, root: str,
                        max_files_per_trigger: int | None = 1000) -> StreamingQuery:
-    """Work off all sheet rows that arrived since the last run.
-
-    Header rows are read when a run starts, so workbooks and their headers must
-    both have landed by then. The query has a session of its own, as it needs
-    another state store than Spark's usual one.
-    """
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    clean = clean_by_rules(typed_sales(annotate_sales(sheet_row_stream(spark, landing, max_files_per_trigger), spark.read.parquet(headers_path))))
-    sold = (clean.where("product_id is not null and amount > 0 and units > 0")
-            .select("product_id", F.col("received_at").cast("string").alias("received_at"), "source_file", "amount", "units"))
-    prices = sold.groupBy("product_id").transformWithStateInPandas(
-        UsualPrices(), outputStructType=PRICE_SCHEMA, outputMode="Update", timeMode="None")
-    return (prices.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
-            .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(batch_path(f"{root}/result", batch_id))).start())
+    """Work off all sheet rows that arrived since the last run."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        clean = clean_by_rules(typed_sales(annotate_sales(batch, batch.sparkSession.read.parquet(headers_path))))
+        sold = (clean.where("product_id is not null and amount > 0 and units > 0").groupBy("product_id", "received_at", "source_file")
+                .agg(exact_sum(F.col("amount")).alias("amount"), exact_sum(F.col("units")).alias("units")))
+        sold.write.mode("overwrite").parquet(batch_path(f"{root}/state", batch_id))
+        so_far = read_upto(batch.sparkSession, f"{root}/state", batch_id, StructType([*sold.schema, StructField("batch", IntegerType())]))
+        _judged_prices(so_far, batch_id).write.mode("overwrite").parquet(batch_path(f"{root}/result", batch_id))
+
+    return (sheet_row_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(process)
+            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
 
 
 def read_price_alerts(spark: SparkSession, root: str, tolerance: float = 0.2) -> DataFrame:

@@ -1,9 +1,10 @@
 """Price alerts are the same whatever the batches, stops and restarts."""
 
 import datetime as dt
+from decimal import Decimal
 
 from shelfscope.config import REQUIRED_HEADERS
-from shelfscope.streaming.alerts import read_price_alerts, start_price_alerts
+from shelfscope.streaming.alerts import _judged_prices, read_price_alerts, start_price_alerts
 from shelfscope.streaming.state import SHEET_ROW_SCHEMA
 
 
@@ -25,3 +26,12 @@ def test_alerts_follow_the_usual_price(spark, scratch):
         if number == 1:
             assert found == {("b.xlsx", "1"): (15.0, 10.0)}
     assert found == {("b.xlsx", "2"): (15.0, 10.0), ("c.xlsx", "2"): (7.0, 10.0), ("d.xlsx", "1"): (8.5, 34 / 3)}
+
+
+def test_prices_need_no_python_for_each_product(spark):
+    """Prices are judged by Spark's own operators, so the time doesn't grow with calls for each product."""
+    sold = spark.createDataFrame([("1", dt.datetime(2025, 1, day), f"{day}.xlsx", Decimal(10 * day), Decimal(1), day // 3) for day in (1, 2, 3)],
+                                 "product_id string, received_at timestamp_ntz, source_file string, amount decimal(24,6), units decimal(24,6), batch int")
+    prices = _judged_prices(sold, 1)
+    assert [(r.source_file, r.price, r.usual_price) for r in prices.collect()] == [("3.xlsx", 30.0, 15.0)]
+    assert "Python" not in prices._jdf.queryExecution().executedPlan().toString()
