@@ -126,7 +126,7 @@ def test_versions_are_compared_with_the_next_document(spark, odd_documents, no_d
         edited = replace_last_third(texts[key] or "", texts[following] or "")
         assert found[key].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         exact = len(own & other) / len(own | other) if own | other else 1.0
-        assert found[key].near_next == pytest.approx(exact, abs=0 if max(len(own), len(other)) <= sketches.SAMPLE else 0.25)
+        assert found[key].near_next == pytest.approx(exact, abs=0)
         # Saved fingerprints are enough to tell how alike two texts are.
         saved = [sketches.read_fingerprint(p) for p in (found[key].fingerprint, found[key].edited_fingerprint, found[following].fingerprint)]
         assert sketches.likeness([(saved[0], saved[1]), (saved[0], saved[2])]) == [found[key].near_edited, found[key].near_next]
@@ -140,9 +140,11 @@ def test_versions_are_compared_with_the_next_document(spark, odd_documents, no_d
 def test_fingerprints_of_long_texts_estimate_their_likeness(prose):
     words = prose(1, 40_000)
     versions = [words[:int(len(words) * part)] for part in (1, 0.9, 0.5, 0.1)] + ["", "short text"]
-    samples = [sketches.sample(sketches.piece_digests(v)) for v in versions]
-    written = sketches.write_fingerprints(samples)
-    assert max(map(len, written)) < 6000
+    digests = [sketches.piece_digests(v) for v in versions]
+    written = sketches.write_fingerprints(digests)
+    assert max(map(len, written)) < len(words)
     read = [sketches.read_fingerprint(w) for w in written]
-    assert all(a.halvings == b.halvings and (a.digests == b.digests).all() for a, b in zip(samples, read))
-    assert sketches.likeness([(read[0], r) for r in read]) == pytest.approx([1, 0.9, 0.5, 0.1, 0, 0], abs=0.15)
+    assert all(a.size == b.size and (a == b).all() for a, b in zip(digests, read))
+    exact = [len(set(digests[0].tolist()) & set(d.tolist())) / len(set(digests[0].tolist()) | set(d.tolist())) for d in digests]
+    likeness = sketches.likeness([(read[0], r) for r in read])
+    assert likeness == exact and likeness == pytest.approx([1, 0.9, 0.5, 0.1, 0, 0], abs=0.03)
