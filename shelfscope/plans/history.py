@@ -9,8 +9,8 @@ from pyspark.sql.window import Window
 from shelfscope.config import TEXT_COLUMNS
 from shelfscope.functions.dates import month_start
 from shelfscope.functions.numbers import exact_sum
-from shelfscope.functions.text import canonical_name
 from shelfscope.operators.joins import as_of_join
+from shelfscope.plans.names import canonical_spellings
 from shelfscope.plans.products import ESTIMATE_DECIMAL, delivery_of, is_redelivery
 
 SHEET_ROW = ["period", *TEXT_COLUMNS, "amount", "units"]
@@ -69,12 +69,14 @@ def product_attribute_history(typed: DataFrame, attributes: list[str] = NAMED_AT
     sold = (typed.where("product_id is not null").groupBy("product_id", month_start(F.col("period")).alias("month"), *attributes)
             .agg(F.count(F.lit(1)).alias("rows")))
     values = F.array(*[F.struct(F.lit(name).alias("attribute"), F.col(name).alias("spelling")) for name in attributes])
-    # One row for each spelling of a product, so that only those are brought into canonical form.
-    spellings = (sold.select("product_id", "month", "rows", F.inline(values)).where("spelling is not null")
+    # One row for each spelling of a product meets the canonical forms. Before and after that,
+    # rows are dealt by product once, which serves all steps on products.
+    spellings = (sold.repartition("product_id").select("product_id", "month", "rows", F.inline(values)).where("spelling is not null")
                  .groupBy("product_id", "attribute", "spelling", "month").agg(F.sum("rows").alias("rows"))
                  .groupBy("product_id", "attribute", "spelling").agg(F.collect_list(F.struct("month", "rows")).alias("months")))
-    monthly = (spellings.select("product_id", "attribute", canonical_name(F.col("spelling")).alias("value"), "months")
-               .select("product_id", "attribute", "value", F.inline("months"))
+    monthly = (spellings.join(canonical_spellings(typed, attributes), "spelling", "left")
+               .select("product_id", "attribute", F.coalesce("name", "spelling").alias("value"), "months")
+               .repartition("product_id").select("product_id", "attribute", "value", F.inline("months"))
                .groupBy("product_id", "attribute", "month", "value").agg(F.sum("rows").alias("rows"))
                .groupBy("product_id", "attribute", "month").agg(F.min_by("value", F.struct(-F.col("rows"), "value")).alias("value")))
     series = Window.partitionBy("product_id", "attribute").orderBy("month")

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import canonical_name
+from shelfscope.session import written
 
 #: Columns whose values are names that people type.
 NAME_COLUMNS = ("product_name", "business", "category", "subcategory", "brand")
 
 
+def canonical_spellings(typed: DataFrame, columns: Iterable[str] = NAME_COLUMNS) -> DataFrame:
+    """``spelling`` and canonical ``name`` of the distinct values that aren't canonical as written, as a written table."""
+    spellings = typed.select(F.explode(F.array(*columns)).alias("spelling")).where("spelling is not null").distinct()
+    return written(spellings.withColumn("name", canonical_name(F.col("spelling"))).where("name != spelling"), "canonical-spellings")
+
+
 def replaced_spellings(typed: DataFrame, columns: Iterable[str] = NAME_COLUMNS) -> DataFrame:
     """``column``, ``spelling`` and ``replacement`` of every spelling that isn't its name's usual one.
 
