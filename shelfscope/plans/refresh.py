@@ -6,8 +6,9 @@ that stops midway leaves the previous complete set readable, and a rerun on
 unchanged input publishes an identical set.
 
 Typed and clean sales are written first and read back, so every report scans
-the written (month-partitioned, column-pruned) table instead of repeating
-validation and cleaning, and lineage stays short.
+the written (column-pruned) table instead of repeating validation and cleaning,
+and lineage stays short. Typed sales are partitioned by month; clean sales are
+written as they are read from there, month after month, without another shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from shelfscope.config import DEFAULT_DRILLDOWN_BRANDS
 from shelfscope.plans import reports
 from shelfscope.sources.incremental import new_run_id
 from shelfscope.sources.margins import load_margin_tables, read_margin_tables, write_margin_tables
-from shelfscope.sources.sales import load_sales, read_typed_sales, write_by_month, write_sales
+from shelfscope.sources.sales import load_sales, read_typed_sales, write_sales
 from shelfscope.sources.tables import sales_sheet_rows, workbook_headers
 
 
@@ -44,7 +45,7 @@ def refresh(spark: SparkSession, folder: str, output: str,
     write_margin_tables(margins, f"{base}/margins")
     margins = read_margin_tables(spark, f"{base}/margins")
 
-    write_by_month(reports.clean_sales(typed), f"{base}/clean_sales")
+    _write(reports.clean_sales(typed), f"{base}/clean_sales")
     clean = read_typed_sales(spark, f"{base}/clean_sales")
 
     outputs = {

@@ -14,6 +14,9 @@ def test_refresh_writes_every_output_and_reruns_identically(spark, data_root, tm
     first = refresh.refresh(spark, folder, output)
     for name in OUTPUTS:
         refresh.read_output(spark, output, name, first).count()
+    # Typed sales are brought together by month; clean sales follow them without another shuffle.
+    folders = {p.parent.name for p in (tmp_path / "analysis/runs" / first).glob("*/month=*")}
+    assert folders == {"typed_sales"}
     card = refresh.read_output(spark, output, "brand_scorecard").collect()
     assert not compare_rows(card, jobs.run_brand_scorecard(spark, folder).collect(), rel=0.0)
     drill = refresh.read_output(spark, output, "product_drilldown").collect()
