@@ -25,12 +25,13 @@ def replaced_spellings(typed: DataFrame, columns: Iterable[str] = NAME_COLUMNS)
 
     Spellings of one column that differ only in case, spacing or Unicode form
     are one name. Its usual spelling is on the most rows; of equally common
-    ones it is the first in code-point order.
+    ones it is the first in code-point order. The counted spellings are written
+    first, so the sales are read once.
     """
     spelled = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("spelling")) for c in columns]))
-    spellings = (typed.select(spelled).where("spelling is not null")
-                 .groupBy("column", "spelling").agg(F.count("*").alias("rows"))
-                 .withColumn("name", canonical_name(F.col("spelling"))))
+    counted = (typed.select(spelled).where("spelling is not null")
+               .groupBy("column", "spelling").agg(F.count("*").alias("rows")))
+    spellings = written(counted.withColumn("name", canonical_name(F.col("spelling"))), "counted-spellings")
     usual = F.min(F.struct(-F.col("rows"), "spelling"))["spelling"].alias("replacement")
     names = spellings.groupBy("column", "name").agg(usual, F.count("*").alias("spellings")).where("spellings > 1")
     return (spellings.join(names, ["column", "name"]).where("spelling != replacement")

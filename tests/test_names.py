@@ -13,6 +13,8 @@ def test_names_take_their_most_common_spelling(spark):
     assert {tuple(r) for r in replaced.collect()} == {
         ("brand", "TEA  CO ", "Tea Co"), ("brand", "Teá Co", "Teá co"), ("business", "café", "caf\u00e9"),
         ("category", "a", "A"), ("category", "b", "B")}
+    # The sales were counted once; what follows reads the counts.
+    assert replaced.inputFiles() and all("counted-spellings" in f for f in replaced.inputFiles())
     harmonized = names.with_usual_spellings(sales, replaced)
     assert harmonized.schema == sales.schema
     assert [(r.brand, r.business, r.category) for r in harmonized.orderBy("amount").collect()] == [
