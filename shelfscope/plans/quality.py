@@ -21,6 +21,9 @@ _EXCLUDED_BUSINESS = EXCLUDED_VALUES["business"]
 #: Columns that tell one raw sheet row from another.
 ROW_DIGEST = ["digest", "second_digest"]
 
+#: Bits that mark which digests of rows repeat; with ten million of them, one other row in 14 is marked too.
+DIGEST_BITS = 1 << 27
+
 
 def _asc(*columns):
     return [F.asc_nulls_last(c) for c in columns]
@@ -122,19 +125,34 @@ def late_rows_from_monthly(monthly: DataFrame) -> DataFrame:
             .orderBy("source_file", "month"))
 
 
+def _with_repeated_digest(rows: DataFrame) -> DataFrame:
+    """The rows whose digest occurs more than once, and a few others.
+
+    Only digests are shuffled. Those that repeat set one bit each among
+    ``DIGEST_BITS``, 16 MB that go to every task however many rows there are;
+    a row stays if its bit is set.
+    """
+    marked = rows.withColumn("_digest", F.xxhash64(*SHEET_COLUMNS))
+    bit = F.col("_digest").bitwiseAND(F.lit(DIGEST_BITS - 1))
+    bucket, position = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    repeated = marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    bitmaps = (repeated.select(bucket.alias("_bucket"), position.alias("position")).repartition("_bucket")
+               .groupBy("_bucket").agg(F.bitmap_construct_agg("position").alias("_bitmap")))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (marked.join(F.broadcast(bitmaps), bucket == F.col("_bucket"))
+            .filter(F.getbit(byte, position.bitwiseAND(F.lit(7)).cast("int")) == 1).select(*rows.columns))
+
+
 def duplicate_sales_rows(typed: DataFrame) -> DataFrame:
     """Sheet rows occurring more than once, with copies and workbooks.
 
-    Grouping treats nulls as equal. Digests of rows are counted first, so that
-    only rows whose digest repeats are shuffled whole. Those are counted per
-    (row, workbook), combined map-side, so a group of copies that holds a large
-    share of all rows arrives as one partial count per task; the second
-    aggregation sums the copies and counts the workbooks.
+    Grouping treats nulls as equal. Hardly any rows but those that repeat are
+    shuffled whole. They are counted per (row, workbook), combined map-side, so
+    a group of copies that holds a large share of all rows arrives as one
+    partial count per task; the second aggregation sums the copies and counts
+    the workbooks.
     """
-    marked = typed.withColumn("_digest", F.xxhash64(*SHEET_COLUMNS))
-    repeated = (marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") >= 2).select("_digest"))
-    per_workbook = (marked.join(repeated, "_digest", "left_semi")
+    per_workbook = (_with_repeated_digest(typed)
                     .groupBy(*SHEET_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n")))
     return (per_workbook.groupBy(*SHEET_COLUMNS)
             .agg(F.sum("n").cast("long").alias("copies"),

@@ -87,3 +87,14 @@ def test_repeated_rows_across_workbooks(spark, zero):
     typed = typed_sales(spark, [{"source_file": "a", "amount": 0.0}, {"source_file": "b", "amount": zero},
                                 {"source_file": "b", "amount": 0.0}, {"ean": "1", "plu": None}, {"ean": None, "plu": "1"}])
     assert rows_of(quality.duplicate_sales_rows(typed), "amount", "copies", "workbooks") == [(0.0, 3, 2)]
+
+
+def test_rows_that_do_not_repeat_are_not_shuffled_whole(spark, monkeypatch):
+    rows = [{"source_file": "a.xlsx", "amount": float(i)} for i in range(2000)]
+    typed = typed_sales(spark, rows + [{"source_file": "b.xlsx", "amount": 7.0}] * 2)
+    found = quality.duplicate_sales_rows(typed)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(found, "amount", "copies", "workbooks") == [(7.0, 3, 2)]
+    # Rows that share a bit with repeated ones drop out in the end.
+    monkeypatch.setattr(quality, "DIGEST_BITS", 4)
+    assert rows_of(quality.duplicate_sales_rows(typed), "amount", "copies", "workbooks") == [(7.0, 3, 2)]
