@@ -146,13 +146,18 @@ def merge_redeliveries(typed: DataFrame) -> DataFrame:
 
     ``<name>_v2.xlsx`` delivers ``<name>.xlsx`` again. A row appears as often
     as in the one of the two that has it most often, so repeats inside a
-    workbook stay. A row's copies are made in runs of 4096, which bounds the
-    memory for one with very many.
+    workbook stay. Only rows of workbooks with a re-delivery are shuffled for
+    that. A row's copies are made in runs of 4096, which bounds the memory for
+    one with very many.
     """
     again = is_redelivery(F.col("source_file"))
     row = ["period", *TEXT_COLUMNS, "amount", "units"]
-    copies = (typed.withColumn("delivery", delivery_of(F.col("source_file"))).groupBy("delivery", *row)
+    delivery = delivery_of(F.col("source_file")).alias("delivery")
+    twice = typed.where(again).select(delivery_of(F.col("source_file")).alias("twice")).distinct().hint("broadcast")
+    delivered_twice = delivery_of(F.col("source_file")) == F.col("twice")
+    copies = (typed.join(twice, delivered_twice, "left_semi").groupBy(delivery, *row)
               .agg(F.greatest(F.count_if(again), F.count_if(~again)).alias("copies")))
     runs = copies.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / 4096))))
     left = F.least(F.lit(4096), F.col("copies") - F.col("run") * 4096).cast("int")
-    return runs.withColumn("copy", F.explode(F.array_repeat(F.lit(0), left))).select("delivery", *row)
+    merged = runs.withColumn("copy", F.explode(F.array_repeat(F.lit(0), left))).select("delivery", *row)
+    return typed.join(twice, delivered_twice, "left_anti").select(delivery, *row).unionByName(merged)

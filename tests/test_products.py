@@ -89,6 +89,16 @@ def test_repeated_rows_across_workbooks(spark, zero):
     assert rows_of(quality.duplicate_sales_rows(typed), "amount", "copies", "workbooks") == [(0.0, 3, 2)]
 
 
+def test_only_workbooks_delivered_twice_are_merged_row_by_row(spark):
+    typed = typed_sales(spark, [{"source_file": f, "brand": b} for f, b in [
+        ("a.xlsx", "x"), ("a.xlsx", "x"), ("a_v2.xlsx", "x"), ("b.xlsx", "x"), ("b.xlsx", "x"), ("c_v2.xlsx", "y")]])
+    merged = products.merge_redeliveries(typed)
+    assert sorted((r.delivery, r.brand) for r in merged.collect()) == [("a.xlsx", "x")] * 2 + [("b.xlsx", "x")] * 2 + [("c.xlsx", "y")]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # The rows of all other workbooks are left out before the shuffle, without being shuffled for that.
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_rows_that_do_not_repeat_are_not_shuffled_whole(spark, monkeypatch):
     rows = [{"source_file": "a.xlsx", "amount": float(i)} for i in range(2000)]
     typed = typed_sales(spark, rows + [{"source_file": "b.xlsx", "amount": 7.0}] * 2)
