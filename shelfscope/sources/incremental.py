@@ -53,18 +53,26 @@ def ingest_new_workbooks(spark: SparkSession, rows: DataFrame, headers: DataFram
 
     Returns the run id. The commit rows are written last; until then the
     run's data is invisible to :func:`read_ingested`.
+
+    The names of the new workbooks are looked up first, so that reading skips
+    what lies outside them. The list of committed workbooks, one name each,
+    goes to every task; the sales rows are not shuffled to be compared with it.
     """
     table = table.rstrip("/")
     run_id = run_id or new_run_id()
-    committed = _commits(spark, table).select("source_file").distinct()
-    pending = rows.join(committed, "source_file", "left_anti")
+    committed = F.broadcast(_commits(spark, table).select("source_file").distinct())
+    workbooks = rows.select("source_file").distinct().join(committed, "source_file", "left_anti").persist()
+    first, last = workbooks.agg(F.min("source_file"), F.max("source_file")).first()
+    name = F.col("source_file")
+    pending = (rows.where(name.isNull() | name.between(F.lit(first), F.lit(last)))
+               .join(committed, "source_file", "left_anti"))
     load = load_sales(pending, headers)
     write_by_month(load.typed, f"{table}/data/run={run_id}")
     load.quarantine.write.mode("overwrite").parquet(f"{table}/quarantine/run={run_id}")
-    (pending.select("source_file").distinct()
-     .withColumn("run_id", F.lit(run_id))
+    (workbooks.hint("rebalance").withColumn("run_id", F.lit(run_id))
      .withColumn("committed_at", F.localtimestamp())
      .write.mode("append").parquet(f"{table}/commits"))
+    workbooks.unpersist()
     return run_id
 
 

@@ -185,3 +185,24 @@ def test_half_visible_commits_never_double_rows(spark, tmp_path):
     assert [r.source_file for r in read_ingested(spark, table).collect()] == ["a.xlsx"]
     assert ingest_new_workbooks(spark, rows, headers, table) != run
     assert sorted(r.source_file for r in read_ingested(spark, table).collect()) == ["a.xlsx", "b.xlsx"]
+
+
+def test_new_workbooks_are_found_without_shuffling_the_sales(spark, tmp_path, monkeypatch):
+    from shelfscope.sources import incremental
+
+    plans = []
+
+    def load(pending, headers):
+        plans.append(pending._jdf.queryExecution().executedPlan().toString())
+        return load_sales(pending, headers)
+
+    monkeypatch.setattr(incremental, "load_sales", load)
+    names = ["a.xlsx", "b.xlsx", "c.xlsx"]
+    headers = headers_df(spark, {n: REQUIRED_HEADERS for n in names})
+    spark.createDataFrame([raw_row(n, "2024-05-01") for n in names], RAW_SCHEMA).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    for seen in (rows.where("source_file = 'a.xlsx'"), rows, rows):
+        incremental.ingest_new_workbooks(spark, seen, headers, str(tmp_path / "sales"))
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    assert "GreaterThanOrEqual(source_file,b.xlsx)" in plans[1]
+    assert sorted(r.source_file for r in incremental.read_ingested(spark, str(tmp_path / "sales")).collect()) == names
