@@ -51,19 +51,25 @@ def _flags(conditions: list[Column]) -> Column:
     return reduce(operator.add, [F.when(c, 1 << i).otherwise(0) for i, c in enumerate(conditions)])
 
 
-def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
+def distinct_sheet_rows(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct raw sheet rows per workbook with their number of ``copies``.
 
     A row is told from others by a digest of 128 bits, nulls (and NaN) being
     equal, and keeps its ``defects`` as bits; its texts are left behind, so
     that little is shuffled and kept. Counts merge by summing, so partial
     results of several batches combine into the result of their union.
+
+    Hardly any row repeats, so a task that combines what it reads keeps nearly
+    all of it in memory. With ``partitions``, digests are first dealt out to
+    so many tasks, which Spark doesn't merge into fewer.
     """
     # Hashing skips nulls, so the columns that are null are hashed too.
     nulls = _flags([F.col(c).isNull() for c in SHEET_COLUMNS])
     digest = [F.xxhash64(F.lit(seed), nulls, *SHEET_COLUMNS).alias(name) for seed, name in enumerate(ROW_DIGEST)]
-    return (rows.select("source_file", *digest, _flags(list(_defects().values())).alias("defects"), "received_at")
-            .groupBy("source_file", *ROW_DIGEST, "defects")
+    digests = rows.select("source_file", *digest, _flags(list(_defects().values())).alias("defects"), "received_at")
+    if partitions:
+        digests = digests.repartition(partitions, "source_file", *ROW_DIGEST)
+    return (digests.groupBy("source_file", *ROW_DIGEST, "defects")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at")))
 
 
@@ -71,10 +77,11 @@ def sales_quality_report(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Per delivered workbook: rows, loaded rows, rejections and defects.
 
     Rows are first reduced to distinct sheet rows per workbook with their
-    multiplicity (one shuffle, combined map-side); every count is then a sum
-    over those distinct rows, and repeated_rows is rows minus distinct rows.
+    multiplicity (one shuffle, of digests); every count is then a sum over
+    those distinct rows, and repeated_rows is rows minus distinct rows.
     """
-    return quality_from_distinct_rows(distinct_sheet_rows(rows), headers)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return quality_from_distinct_rows(distinct_sheet_rows(rows, partitions), headers)
 
 
 def quality_from_distinct_rows(distinct_rows: DataFrame, headers: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ def test_building_a_report_runs_no_job(spark, data_root, name):
             assert stage is None or stage.name.startswith("parquet at"), stage.name
 
 
+def test_quality_report_deals_rows_out_before_combining_them(spark, data_root):
+    plan = _plan(jobs.run_sales_quality_report(spark, f"{data_root}/sf0.001")).splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "REPARTITION_BY_NUM" in line)
+    combined = [i for i, line in enumerate(plan) if "HashAggregate" in line and "digest" in line]
+    assert combined and max(combined) < dealt
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     df = jobs.run_business_monthly_trend(spark, f"{data_root}/sf0.001")
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
